@@ -57,41 +57,45 @@ CLEAN_COLUMNS = [name for name, _ in CLEAN_SCHEMA]
 CLEAN_DDL = ", ".join(f"{n} {t}" for n, t in CLEAN_SCHEMA)
 
 
-def dedupe_lines(raw: DataFrame) -> DataFrame:
-    """Step 1: one line per repeat group, with missing-value tokens as NULL.
-
-    Lines are equal when their text columns match (NULLs equal) and their
-    numeric columns parse to the same value, or hold the same unparseable
-    text. Every member of a group cleans to the same line, so which one is
-    kept does not matter. The shuffle is a hash on the whole line, so no single
-    key can concentrate the work.
-    """
-    require_columns(raw)
-    cols = [nullify_tokens(c).alias(c) for c in BUSINESS_COLUMNS]
-    norm = raw.select(*cols)
-    keyed = norm.select(
-        "*",
-        *[
-            F.struct(parse_double(c).alias("v"), F.when(parse_double(c).isNull(), F.col(c)).alias("t")).alias(
-                f"_k_{c}"
-            )
-            for c in NUMERIC_COLUMNS
-        ],
-    )
-    keys = TEXT_COLUMNS + [f"_k_{c}" for c in NUMERIC_COLUMNS]
-    return keyed.dropDuplicates(keys).select(*BUSINESS_COLUMNS)
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Steps 2-4: typed date and numbers; drop bad dates and non-positive quantities."""
+def _typed_numbers() -> list[Column]:
+    """Typed values of the numeric columns (step 3 and the discount of step 7)."""
     disc = parse_double("discount")
-    wide_disc = parse_decimal("discount", 38, 10)
     clamped = (
         F.when(disc.isNull() | (disc < 0), F.lit(0))
         .when(disc > 1, F.lit(1))
-        .otherwise(wide_disc)
+        .otherwise(parse_decimal("discount", 38, 10))
         .cast("decimal(5,4)")
     )
+    return [
+        parse_decimal("quantity", 12, 3).alias("quantity"),
+        parse_decimal("unit_price", 14, 4).alias("unit_price"),
+        clamped.alias("discount"),
+        parse_decimal("cost", 14, 4).alias("cost"),
+    ]
+
+
+def dedupe_lines(raw: DataFrame) -> DataFrame:
+    """Step 1 (with step 3's parsing): one typed line per repeat group.
+
+    Lines are equal when their text columns match (missing-value tokens are
+    NULL and NULLs equal) and their numeric columns parse to the same value or
+    hold the same unparseable text. Every member of a group cleans to the same
+    line, so the typed values ride along as grouping keys: the de-duplication
+    is a plain hash aggregate with map-side combining, and its shuffle hashes
+    the whole line, so no single key can concentrate the work.
+    """
+    require_columns(raw)
+    norm = raw.select(*[nullify_tokens(c).alias(c) for c in BUSINESS_COLUMNS])
+    identity = []
+    for c in NUMERIC_COLUMNS:
+        num = parse_double(c)
+        identity += [num.alias(f"_num_{c}"), F.when(num.isNull(), F.col(c)).alias(f"_txt_{c}")]
+    typed = norm.select(*TEXT_COLUMNS, *identity, *_typed_numbers())
+    return typed.distinct().select(*TEXT_COLUMNS, "quantity", "unit_price", "discount", "cost")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Steps 2 and 4: parse the order date, drop bad dates and non-positive quantities."""
     return (
         lines.select(
             "order_id",
@@ -101,10 +105,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "product_name",
             "category",
             "region",
-            parse_decimal("quantity", 12, 3).alias("quantity"),
-            parse_decimal("unit_price", 14, 4).alias("unit_price"),
-            clamped.alias("discount"),
-            parse_decimal("cost", 14, 4).alias("cost"),
+            "quantity",
+            "unit_price",
+            "discount",
+            "cost",
         )
         .where(F.col("order_date").isNotNull())
         .where(F.col("quantity") > 0)
