@@ -48,3 +48,35 @@ def dense_number(
         name, (F.col("_before") + local + F.lit(1)).cast("bigint")
     )
     return numbered.drop("_part", "_pos", "_before")
+
+
+def running_total(
+    df: DataFrame,
+    order_by: list[Column | str],
+    weight: str,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = the sum of ``weight`` over all rows up to and including this one.
+
+    The order is global across all rows. As in :func:`dense_number`, rows are
+    range-partitioned and checkpointed; each partition's total comes from a
+    per-partition aggregate (one row per partition, broadcast), and the sum
+    inside a partition is a window over that partition alone.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fixed = cut_lineage(df.repartitionByRange(parts, *order_by).withColumn("_part", F.spark_partition_id()))
+    sizes = fixed.groupBy("_part").agg(F.sum(weight).alias("_w"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    inside = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        fixed.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_before") + F.sum(weight).over(inside))
+        .drop("_part", "_before")
+    )

@@ -122,3 +122,46 @@ def null_profile(raw: DataFrame) -> DataFrame:
     return counts.unpivot([], BUSINESS_COLUMNS, "column_name", "null_count").select(
         F.lower("column_name").alias("column_name"), F.col("null_count").cast("bigint")
     )
+
+
+_TOKENS = "('', 'NA', 'N/A', 'null', 'NaN')"
+_NUM = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+
+
+def _duck_null(c: str) -> str:
+    return f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END"
+
+
+def _duck_num(c: str) -> str:
+    v = _duck_null(c)
+    return f"CASE WHEN regexp_full_match({v}, {_NUM}) THEN TRY_CAST(trim({v}, E' \\t\\n\\r\\f\\v') AS DOUBLE) END"
+
+
+# DuckDB SQL stating the quality report over a relation named raw_order_lines.
+QUALITY_REPORT_SQL = f"""
+WITH n AS (
+    SELECT {', '.join(f'{_duck_null(c)} AS {c}' for c in TEXT_COLUMNS)},
+           {', '.join(f'{_duck_num(c)} AS {c}_v' for c in NUMERIC_COLUMNS)},
+           {', '.join(f'CASE WHEN {_duck_num(c)} IS NULL THEN {_duck_null(c)} END AS {c}_t' for c in NUMERIC_COLUMNS)},
+           ({' OR '.join(f'{_duck_null(c)} IS NULL' for c in BUSINESS_COLUMNS)}) AS missing
+    FROM raw_order_lines),
+c AS (
+    SELECT count(*) AS total_records,
+           count_if(missing) AS rows_with_missing_values,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (missing) FROM n)) AS duplicate_records,
+           count_if(quantity_v <= 0) AS invalid_quantities,
+           count_if(unit_price_v <= 0) AS invalid_unit_prices,
+           count_if(discount_v < 0 OR discount_v > 1) AS invalid_discounts,
+           count_if(order_date IS NULL OR NOT regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    OR try_strptime(order_date, '%Y-%m-%d') IS NULL) AS invalid_dates
+    FROM n)
+SELECT *, CASE WHEN rows_with_missing_values + duplicate_records + invalid_quantities + invalid_unit_prices
+                    + invalid_discounts + invalid_dates = 0 THEN 'PASSED' ELSE 'WARNINGS_FOUND' END AS overall_status
+FROM c
+"""
+
+# DuckDB SQL stating the null profile over raw_order_lines.
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({_duck_null(c)} IS NULL) AS null_count FROM raw_order_lines"
+    for c in BUSINESS_COLUMNS
+)

@@ -234,3 +234,35 @@ def star_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB SQL stating the dimensions over a relation named cleaned_sales.
+DIM_CUSTOMER_SQL = """
+SELECT row_number() OVER (ORDER BY min(order_date), customer_id) AS customer_key, customer_id
+FROM cleaned_sales WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+DIM_REGION_SQL = """
+SELECT row_number() OVER (ORDER BY min(order_date), region) AS region_key, region AS region_name
+FROM cleaned_sales WHERE region IS NOT NULL GROUP BY region
+"""
+
+DIM_PRODUCT_SQL = """
+WITH f AS (
+    SELECT product_id, min(order_date) AS first_date FROM cleaned_sales
+    WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT row_number() OVER (ORDER BY f.first_date, f.product_id) AS product_key,
+       f.product_id, l.product_name, l.category, l.cost
+FROM f JOIN first_line l USING (product_id)
+"""
+
+DIM_DATE_SQL = """
+WITH days AS (
+    SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS d
+    FROM cleaned_sales)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+       strftime(d, '%B') AS month_name, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+       CAST(isodow(d) - 1 AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name
+FROM days
+"""

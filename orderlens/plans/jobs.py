@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import periods, reports
+from orderlens.operators import exploration, periods, reports, slicing
 from orderlens.operators.cleaning import CLEAN_COLUMNS
 from orderlens.operators.quality import null_profile, quality_report
 from orderlens.operators.star import dim_customer as build_dim_customer
@@ -127,3 +127,13 @@ region_mom = _over_cleaned(periods.region_mom)
 def sales_measures_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard sales measures grouped by region and category."""
     return reports.sales_measures(cleaned_sales(spark, data_dir), ["region", "category"])
+
+
+def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines of one year, two categories and a product-code search."""
+    return slicing.slice_sales(cleaned_sales(spark, data_dir), **slicing.EXAMPLE_SLICE)
+
+
+column_overview = _over_cleaned(exploration.column_overview)
+describe_measures = _over_cleaned(exploration.describe_measures)
+approx_measure_quartiles = _over_cleaned(exploration.approx_measure_quartiles)
