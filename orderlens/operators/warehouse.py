@@ -69,3 +69,41 @@ def require_clean_star(tables: dict[str, DataFrame]) -> DataFrame:
         msg = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken)
         raise StarIntegrityError(f"star violates its rules: {msg}")
     return audit
+
+
+def flatten_star(tables: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows with their natural keys and product attributes, as sales lines.
+
+    Category, name and cost come from the product dimension (each product's
+    first line). The dimension joins are equi-joins on surrogate keys; the
+    small ones are broadcast by adaptive execution once their size is known.
+    """
+    from pyspark.sql import functions as F
+
+    f = tables["fact_sales"]
+    d = tables["dim_date"].select("date_key", F.col("full_date").alias("order_date"))
+    c = tables["dim_customer"]
+    p = tables["dim_product"].select("product_key", "product_id", "product_name", "category")
+    r = tables["dim_region"].select("region_key", F.col("region_name").alias("region"))
+    joined = (
+        f.join(d, "date_key", "left")
+        .join(c, "customer_key", "left")
+        .join(p, "product_key", "left")
+        .join(r, "region_key", "left")
+    )
+    return joined.select(
+        "order_id",
+        "order_date",
+        "customer_id",
+        "product_id",
+        "product_name",
+        "category",
+        "region",
+        F.col("quantity").cast("decimal(12,3)").alias("quantity"),
+        "unit_price",
+        "discount",
+        "cost",
+        "sales",
+        "profit",
+        "profit_margin",
+    )
