@@ -94,21 +94,38 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
     return typed.distinct().select(*TEXT_COLUMNS, "quantity", "unit_price", "discount", "cost")
 
 
+def line_key(raw: DataFrame) -> DataFrame:
+    """Add ``_line_key``, a SHA-256 of the line's repeat identity, to a raw feed.
+
+    Two lines get the same key exactly when the repeat rule calls them equal,
+    so incremental jobs can de-duplicate against history with an equi-join on
+    one fixed-width column.
+    """
+    identity = [nullify_tokens(c).alias(c) for c in TEXT_COLUMNS]
+    for c in NUMERIC_COLUMNS:
+        t = nullify_tokens(c)
+        num = parse_double(t)
+        identity += [num.alias(f"{c}_v"), F.when(num.isNull(), t).alias(f"{c}_t")]
+    return raw.withColumn("_line_key", F.sha2(F.to_json(F.struct(*identity)), 256))
+
+
+def keyed_clean_lines(raw: DataFrame) -> DataFrame:
+    """Typed lines with their ``_line_key``, one per key, after steps 1-4 and 7-9.
+
+    Prices are not yet imputed: a NULL ``unit_price`` stays NULL. Sales
+    measures are added for priced lines.
+    """
+    norm = line_key(raw).select("_line_key", *[nullify_tokens(c).alias(c) for c in BUSINESS_COLUMNS])
+    typed = norm.select("_line_key", *TEXT_COLUMNS, *_typed_numbers()).distinct()
+    parsed = parse_lines(typed)
+    return add_line_measures(standardize_labels(parsed))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Steps 2 and 4: parse the order date, drop bad dates and non-positive quantities."""
     return (
         lines.select(
-            "order_id",
-            parse_iso_date("order_date").alias("order_date"),
-            "customer_id",
-            "product_id",
-            "product_name",
-            "category",
-            "region",
-            "quantity",
-            "unit_price",
-            "discount",
-            "cost",
+            *[parse_iso_date("order_date").alias("order_date") if c == "order_date" else F.col(c) for c in lines.columns]
         )
         .where(F.col("order_date").isNotNull())
         .where(F.col("quantity") > 0)

@@ -165,3 +165,29 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count_if({_duck_null(c)} IS NULL) AS null_count FROM raw_order_lines"
     for c in BUSINESS_COLUMNS
 )
+
+# DuckDB SQL stating quality counts per UTC arrival day over raw_order_lines.
+QUALITY_BY_ARRIVAL_SQL = f"""
+WITH n AS (
+    SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_date, received_at,
+           {', '.join(f'{_duck_null(c)} AS {c}' for c in TEXT_COLUMNS)},
+           {', '.join(f'{_duck_num(c)} AS {c}_v' for c in NUMERIC_COLUMNS)},
+           {', '.join(f'CASE WHEN {_duck_num(c)} IS NULL THEN {_duck_null(c)} END AS {c}_t' for c in NUMERIC_COLUMNS)},
+           ({' OR '.join(f'{_duck_null(c)} IS NULL' for c in BUSINESS_COLUMNS)}) AS missing
+    FROM raw_order_lines),
+firsts AS (
+    SELECT CAST(timezone('UTC', min(received_at)) AS DATE) AS arrival_date, count(*) AS k FROM n
+    GROUP BY {', '.join(TEXT_COLUMNS)}, {', '.join(f'{c}_v, {c}_t' for c in NUMERIC_COLUMNS)}),
+first_days AS (SELECT arrival_date, sum(k) AS firsts FROM (SELECT arrival_date, 1 AS k FROM firsts) GROUP BY 1),
+c AS (
+    SELECT arrival_date, count(*) AS total_records, count_if(missing) AS rows_with_missing_values,
+           count_if(quantity_v <= 0) AS invalid_quantities, count_if(unit_price_v <= 0) AS invalid_unit_prices,
+           count_if(discount_v < 0 OR discount_v > 1) AS invalid_discounts,
+           count_if(order_date IS NULL OR NOT regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    OR try_strptime(order_date, '%Y-%m-%d') IS NULL) AS invalid_dates
+    FROM n GROUP BY arrival_date)
+SELECT c.arrival_date, total_records, rows_with_missing_values,
+       total_records - COALESCE(f.firsts, 0) AS duplicate_records,
+       invalid_quantities, invalid_unit_prices, invalid_discounts, invalid_dates
+FROM c LEFT JOIN first_days f USING (arrival_date)
+"""

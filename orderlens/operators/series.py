@@ -134,3 +134,11 @@ SELECT *, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS I
        COALESCE(stddev_samp(demand) OVER {w} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), 0.0) AS rolling_std_7
 FROM s
 """
+
+
+# DuckDB SQL stating daily totals on days with lines, over cleaned_sales.
+ACTIVE_DAYS_SQL = """
+SELECT order_date, CAST(sum(quantity) AS DOUBLE) AS demand, CAST(sum(sales) AS DECIMAL(28,2)) AS sales,
+       CAST(avg(unit_price) AS DOUBLE) AS avg_price
+FROM cleaned_sales GROUP BY order_date
+"""
