@@ -57,3 +57,13 @@ def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts per arrival day of the feed."""
     return quality_view(spark, process_feed(spark, data_dir))
+
+
+def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the arriving feed into the star batch by batch; return the fact joined back to its dimensions."""
+    from orderlens.streaming.star_refresh import run_star_refresh, star_as_lines, star_tables
+
+    source, glob = feed_source(spark, data_dir)
+    state = stream_state_dir(spark, source, glob) + "-star"
+    run_star_refresh(spark, source, state, glob)
+    return star_as_lines(star_tables(spark, state))

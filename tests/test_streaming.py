@@ -74,3 +74,31 @@ def test_stream_matches_batch_with_restart(spark, odd_dir):
     got = {r.arrival_date: r.duplicate_records for r in qv.collect()}
     for r in expected.collect():
         assert got[r.d] == r.dups
+
+
+def test_incremental_star_equals_full_rebuild(spark, odd_dir):
+    from orderlens.operators.warehouse import build_star
+    from orderlens.streaming.star_refresh import run_star_refresh, star_as_lines, star_tables
+
+    drops, _ = _drops(spark, odd_dir, 4)
+    state = tempfile.mkdtemp(prefix="star-state-")
+    src = _stage(drops, 2)
+    run_star_refresh(spark, src, state, max_files_per_trigger=1)
+    for i in range(3, 5):
+        folder = f"{drops}/part-{i:03d}"
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".parquet"):
+                os.symlink(f"{folder}/{name}", f"{src}/drop-{i:03d}.parquet")
+    run_star_refresh(spark, src, state, max_files_per_trigger=2)
+    inc = star_tables(spark, state)
+
+    full = build_star(clean_sales(read_raw_feed(spark, os.path.join(odd_dir, "raw_order_lines.parquet"))))
+    assert_same_rows(rows_of(star_as_lines(inc)), rows_of(star_as_lines(full)))
+    assert_same_rows(
+        rows_of(inc["dim_product"].drop("product_key")), rows_of(full["dim_product"].drop("product_key"))
+    )
+    # keys are unique and dense enough to be stable: one key per natural id
+    for dim, nat in [("dim_customer", "customer_id"), ("dim_product", "product_id"), ("dim_region", "region_name")]:
+        t = inc[dim]
+        assert t.select(nat).distinct().count() == t.count()
+        assert t.select(t.columns[0]).distinct().count() == t.count()
