@@ -59,11 +59,15 @@ def audit_star(tables: dict[str, DataFrame]) -> DataFrame:
 def require_clean_star(tables: dict[str, DataFrame]) -> DataFrame:
     """Run the audit and return it; raise :class:`StarIntegrityError` listing broken rules.
 
-    NULL order ids, costs and profits are allowed in the fact, as the cleaned
-    lines carry them; every other rule must hold.
+    Cleaning lets NULL order ids, product names, costs (and so profits and
+    margins) and product ids through, so those NULLs are reported but not
+    fatal; every other rule must hold.
     """
     audit = star_integrity(tables)
-    allowed = ["not_null:order_id", "not_null:cost", "not_null:profit", "not_null:product_key"]
+    allowed = [
+        "not_null:order_id", "not_null:cost", "not_null:profit", "not_null:profit_margin",
+        "not_null:product_key", "not_null:product_name",
+    ]
     broken = audit.where((audit.violations > 0) & ~audit.rule.isin(allowed)).collect()
     if broken:
         msg = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken)
