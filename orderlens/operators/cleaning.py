@@ -224,13 +224,19 @@ def add_line_measures(lines: DataFrame) -> DataFrame:
     return with_profit.withColumn("profit_margin", line_margin(F.col("profit"), F.col("sales")))
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, stage_path: str | None = None) -> DataFrame:
     """Raw feed to cleaned sales lines (see the module docstring for the steps).
 
     Returns the fourteen columns of ``CLEAN_SCHEMA``. The result is unordered;
-    sort at the sink when an order is wanted.
+    sort at the sink when an order is wanted. With ``stage_path`` the
+    de-duplicated typed lines are written there once (Parquet) and both the
+    median histogram and the output read that table, instead of each
+    repeating the de-duplication shuffle; the caller owns the folder.
     """
     lines = parse_lines(dedupe_lines(raw))
+    if stage_path:
+        lines.write.mode("overwrite").parquet(stage_path)
+        lines = raw.sparkSession.read.parquet(stage_path)
     priced = impute_prices(lines)
     labelled = standardize_labels(priced)
     return add_line_measures(labelled).select(

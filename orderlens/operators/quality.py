@@ -80,28 +80,41 @@ def quality_report(raw: DataFrame) -> DataFrame:
     Columns: total_records, rows_with_missing_values, duplicate_records,
     invalid_quantities, invalid_unit_prices, invalid_discounts, invalid_dates,
     overall_status ('PASSED' when all six counts are 0, else 'WARNINGS_FOUND').
+
+    Every check depends only on a line's identity (its normalised values), so
+    the feed is grouped once by identity, with map-side combining, and the
+    counts are weighted sums over the groups: one shuffle in all.
     """
     require_columns(raw)
-    flagged = line_checks(raw).select(
-        F.struct(*line_identity()).alias("_line"),
-        "_missing",
-        "_bad_quantity",
-        "_bad_price",
-        "_bad_discount",
-        "_bad_date",
+    groups = (
+        line_checks(raw)
+        .groupBy(*line_identity())
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max("_missing").alias("_missing"),
+            F.max("_bad_quantity").alias("_bad_quantity"),
+            F.max("_bad_price").alias("_bad_price"),
+            F.max("_bad_discount").alias("_bad_discount"),
+            F.max("_bad_date").alias("_bad_date"),
+        )
     )
-    agg = flagged.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.coalesce(F.sum("_missing"), F.lit(0)).cast("bigint").alias("rows_with_missing_values"),
-        (F.count(F.lit(1)) - F.count_distinct("_line")).cast("bigint").alias("duplicate_records"),
-        F.coalesce(F.sum("_bad_quantity"), F.lit(0)).cast("bigint").alias("invalid_quantities"),
-        F.coalesce(F.sum("_bad_price"), F.lit(0)).cast("bigint").alias("invalid_unit_prices"),
-        F.coalesce(F.sum("_bad_discount"), F.lit(0)).cast("bigint").alias("invalid_discounts"),
-        F.coalesce(F.sum("_bad_date"), F.lit(0)).cast("bigint").alias("invalid_dates"),
+    n = F.col("_n")
+
+    def weighted(flag: str) -> Column:
+        return F.coalesce(F.sum(F.col(flag) * n), F.lit(0)).cast("bigint")
+
+    agg = groups.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("total_records"),
+        weighted("_missing").alias("rows_with_missing_values"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("duplicate_records"),
+        weighted("_bad_quantity").alias("invalid_quantities"),
+        weighted("_bad_price").alias("invalid_unit_prices"),
+        weighted("_bad_discount").alias("invalid_discounts"),
+        weighted("_bad_date").alias("invalid_dates"),
     )
     clean = reduce(lambda a, b: a & b, [F.col(c) == 0 for c in QUALITY_COUNT_COLUMNS])
     return agg.select(
-        F.col("total_records").cast("bigint"),
+        "total_records",
         *QUALITY_COUNT_COLUMNS,
         F.when(clean, "PASSED").otherwise("WARNINGS_FOUND").alias("overall_status"),
     )

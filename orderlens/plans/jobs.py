@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import exploration, periods, reports, slicing
-from orderlens.operators.cleaning import CLEAN_COLUMNS
 from orderlens.operators.quality import null_profile, quality_report
 from orderlens.operators.star import dim_customer as build_dim_customer
 from orderlens.operators.star import dim_date as build_dim_date
@@ -37,15 +36,13 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_and_save_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the feed, write the cleaned lines as Parquet and as a dated CSV export.
+    """Clean the feed into the Parquet hub and write a dated CSV export of it.
 
-    The Parquet copy is the hub later jobs can read; the CSV (dates as
-    ``yyyy-MM-dd``, sorted by date) replaces the previous export.
+    The hub is what later jobs read; the CSV (dates as ``yyyy-MM-dd``, sorted
+    by date) replaces the previous export.
     """
     out = work_dir(spark)
-    cleaned = cleaned_sales(spark, data_dir)
-    cleaned.write.mode("overwrite").parquet(f"{out}/cleaned_sales")
-    hub = spark.read.parquet(f"{out}/cleaned_sales").select(*CLEAN_COLUMNS)
+    hub = cleaned_sales(spark, data_dir)
     write_csv(hub, f"{out}/exports/cleaned_sales_csv", sort_by=["order_date"])
     return hub
 

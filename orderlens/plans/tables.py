@@ -1,10 +1,20 @@
-"""Locating and reading the shop's tables in a data folder."""
+"""Locating and reading the shop's tables in a data folder.
+
+Cleaned lines are the hub every report reads. They are written once per
+version of the raw feed as Parquet in the work folder (sorted by order date
+inside each file, so date predicates skip row groups) and every later job
+scans that table instead of re-running the cleaning.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators.cleaning import clean_sales
+from orderlens.operators.cleaning import CLEAN_COLUMNS, clean_sales
+from orderlens.session import work_dir
 from orderlens.sources import read_model_predictions, read_raw_feed, read_stock_levels
 
 RAW_FEED = "raw_order_lines"
@@ -21,9 +31,49 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_feed(spark, table_path(data_dir, RAW_FEED))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: names, sizes and modification times."""
+    p, fs = _fs(spark, path)
+    files = fs.listFiles(p, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sales lines derived from the raw feed."""
-    return clean_sales(raw_feed(spark, data_dir))
+    """Cleaned sales lines of the feed in ``data_dir``, from the written hub table.
+
+    The hub is (re)built when no hub exists for the current version of the
+    feed's files.
+    """
+    raw_path = table_path(data_dir, RAW_FEED)
+    hub = f"{work_dir(spark)}/hub/cleaned-{input_fingerprint(spark, raw_path)}"
+    if not _exists(spark, f"{hub}/_SUCCESS"):
+        stage = f"{hub}-stage-{uuid.uuid4().hex[:8]}"
+        cleaned = clean_sales(read_raw_feed(spark, raw_path), stage_path=stage)
+        cleaned.sortWithinPartitions("order_date").write.mode("overwrite").parquet(hub)
+        _remove(spark, stage)
+    return spark.read.parquet(hub).select(*CLEAN_COLUMNS)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module created during the current run."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
 
 
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:

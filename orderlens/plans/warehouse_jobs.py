@@ -86,7 +86,8 @@ def run_sql_example(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly batch: profile, clean, star, exports, forecast and recommendations.
 
-    Cleaned lines are written once and every later step reads that table.
+    Cleaned lines are written once (the hub table) and every later step reads
+    that table.
     Returns one row per output written.
     """
     from orderlens.operators import forecast as fc
@@ -102,8 +103,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     quality_report(raw).write.mode("overwrite").parquet(f"{out}/output/quality_report")
     written.append(("quality_report", f"{out}/output/quality_report", 1))
 
-    cleaned_sales(spark, data_dir).write.mode("overwrite").parquet(f"{out}/cleaned_sales")
-    sales = spark.read.parquet(f"{out}/cleaned_sales")
+    sales = cleaned_sales(spark, data_dir)
     write_csv(sales, f"{out}/output/cleaned_sales", sort_by=["order_date"])
     written.append(("cleaned_sales", f"{out}/output/cleaned_sales", sales.count()))
 

@@ -52,6 +52,19 @@ def as_text_feed(df: DataFrame) -> DataFrame:
     return df.select(*cols, *rest)
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer partitions than that.
+
+    A feed held in a few large files (or a single Parquet row group) would
+    otherwise run all per-line parsing in a few tasks. At scale the scan
+    already has far more splits than slots and nothing is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the order-line feed at ``path`` as text columns bound by name.
 
@@ -64,4 +77,4 @@ def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
         df = spark.read.parquet(path)
     else:
         raise ValueError(f"unsupported feed format: {fmt}")
-    return as_text_feed(df)
+    return spread_input(as_text_feed(df))
