@@ -167,3 +167,57 @@ def run_reports(
             status.append((name, "error", None, f"{type(exc).__name__}: {exc}"[:500]))
     table = spark.createDataFrame(status, "report string, status string, rows bigint, error string")
     return results, table
+
+
+# DuckDB SQL stating the saved reports, over cleaned_sales and its first_line
+# relation (each product's first line), through the star's view of the lines.
+_FLAT = """WITH star_flat AS (
+    SELECT l.order_id, l.order_date, l.customer_id, l.product_id, f.product_name, f.category, l.region,
+           CAST(trunc(l.quantity) AS DECIMAL(12,3)) AS quantity, l.sales, l.profit
+    FROM cleaned_sales l LEFT JOIN first_line f USING (product_id))
+"""
+
+
+def _pct(num: str, den: str) -> str:
+    return f"round(CAST({num} AS DOUBLE) / NULLIF(CAST({den} AS DOUBLE), 0) * 100.0 * 100) / 100"
+
+
+SAVED_REPORT_SQL = {
+    "total_revenue": _FLAT + "SELECT sum(sales) AS total_revenue FROM star_flat",
+    "total_profit": _FLAT + "SELECT sum(profit) AS total_profit FROM star_flat",
+    "total_orders": _FLAT + "SELECT count(DISTINCT order_id) AS total_orders FROM star_flat",
+    "total_units_sold": _FLAT + "SELECT sum(quantity) AS total_units_sold FROM star_flat",
+    "avg_order_value": _FLAT
+    + "SELECT round(CAST(sum(sales) AS DOUBLE) / NULLIF(CAST(count(DISTINCT order_id) AS DOUBLE), 0) * 100) / 100"
+    " AS avg_order_value FROM star_flat",
+    "overall_margin": _FLAT + f"SELECT {_pct('sum(profit)', 'sum(sales)')} AS profit_margin_pct FROM star_flat",
+    "monthly_revenue": _FLAT
+    + "SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,"
+    " strftime(min(order_date), '%B') AS month_name, sum(sales) AS monthly_revenue FROM star_flat GROUP BY 1, 2",
+    "monthly_profit": _FLAT
+    + "SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,"
+    " strftime(min(order_date), '%B') AS month_name, sum(profit) AS monthly_profit FROM star_flat GROUP BY 1, 2",
+    "category_revenue": _FLAT + "SELECT category, sum(sales) AS total_revenue FROM star_flat GROUP BY category",
+    "category_profit": _FLAT
+    + f"SELECT category, sum(profit) AS total_profit, {_pct('sum(profit)', 'sum(sales)')} AS profit_margin_pct"
+    " FROM star_flat GROUP BY category",
+    "top10_products": _FLAT
+    + "SELECT product_id, any_value(product_name) AS product_name, any_value(category) AS category,"
+    " sum(quantity) AS total_units, sum(sales) AS total_revenue, sum(profit) AS total_profit"
+    " FROM star_flat WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY total_revenue DESC, product_id LIMIT 10",
+    "bottom10_products": _FLAT
+    + "SELECT product_id, any_value(product_name) AS product_name, any_value(category) AS category,"
+    " sum(quantity) AS total_units, sum(sales) AS total_revenue, sum(profit) AS total_profit"
+    " FROM star_flat WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY total_revenue ASC, product_id LIMIT 10",
+    "top10_customers": _FLAT
+    + "SELECT customer_id, count(DISTINCT order_id) AS total_orders, sum(quantity) AS total_items_bought,"
+    " sum(sales) AS total_spend, sum(profit) AS profit_generated FROM star_flat GROUP BY customer_id"
+    " ORDER BY total_spend DESC, customer_id LIMIT 10",
+    "region_revenue_share": _FLAT
+    + "SELECT region AS region_name, sum(sales) AS total_revenue,"
+    f" {_pct('sum(sales)', '(SELECT sum(sales) FROM star_flat)')} AS revenue_share_pct"
+    " FROM star_flat GROUP BY region",
+    "region_profit": _FLAT
+    + f"SELECT region AS region_name, sum(profit) AS total_profit, {_pct('sum(profit)', 'sum(sales)')}"
+    " AS profit_margin_pct FROM star_flat GROUP BY region",
+}

@@ -53,6 +53,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def hub_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the cleaned-lines hub for the current version of the feed."""
+    raw_path = table_path(data_dir, RAW_FEED)
+    return f"{work_dir(spark)}/hub/cleaned-{input_fingerprint(spark, raw_path)}"
+
+
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales lines of the feed in ``data_dir``, from the written hub table.
 
@@ -60,7 +66,7 @@ def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     feed's files.
     """
     raw_path = table_path(data_dir, RAW_FEED)
-    hub = f"{work_dir(spark)}/hub/cleaned-{input_fingerprint(spark, raw_path)}"
+    hub = hub_path(spark, data_dir)
     if not _exists(spark, f"{hub}/_SUCCESS"):
         stage = f"{hub}-stage-{uuid.uuid4().hex[:8]}"
         cleaned = clean_sales(read_raw_feed(spark, raw_path), stage_path=stage)
@@ -76,6 +82,16 @@ def _remove(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def shared_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The star built from the hub, written once per version of the feed and then reused."""
+    from orderlens.operators.warehouse import read_star, write_star
+
+    folder = hub_path(spark, data_dir).replace("/hub/cleaned-", "/hub/star-")
+    if _exists(spark, f"{folder}/fact_sales/_SUCCESS"):
+        return read_star(spark, folder)
+    return write_star(cleaned_sales(spark, data_dir), folder)
+
+
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock snapshot."""
     return read_stock_levels(spark, table_path(data_dir, STOCK_LEVELS))

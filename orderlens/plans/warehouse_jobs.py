@@ -9,7 +9,8 @@ from orderlens.operators import reports
 from orderlens.operators.quality import quality_report
 from orderlens.operators.saved_reports import run_reports
 from orderlens.operators.warehouse import flatten_star, read_star, write_star
-from orderlens.plans.tables import cleaned_sales, raw_feed
+from orderlens.operators import saved_reports as sr
+from orderlens.plans.tables import cleaned_sales, raw_feed, shared_star
 from orderlens.session import work_dir
 from orderlens.sources.files import write_csv
 
@@ -40,15 +41,13 @@ def export_summaries_from_star(star: dict[str, DataFrame], folder: str) -> DataF
 def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star for the feed and write the monthly, category, customer and region summaries."""
     out = work_dir(spark)
-    star = write_star(cleaned_sales(spark, data_dir), f"{out}/star")
-    return export_summaries_from_star(star, f"{out}/exports")
+    return export_summaries_from_star(shared_star(spark, data_dir), f"{out}/exports")
 
 
 def run_saved_reports(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     """Run the saved reports over one shared star; returns one status row per report."""
     out = work_dir(spark)
-    star = write_star(cleaned_sales(spark, data_dir), f"{out}/star")
-    _, status = run_reports(flatten_star(star), f"{out}/reports", names)
+    _, status = run_reports(flatten_star(shared_star(spark, data_dir)), f"{out}/reports", names)
     return status
 
 
@@ -78,9 +77,7 @@ GROUP BY r.region_name
 
 def run_sql_example(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star for the feed and answer the region-by-year question for 2024."""
-    out = work_dir(spark)
-    star = write_star(cleaned_sales(spark, data_dir), f"{out}/star")
-    return run_sql(spark, REGION_YEAR_SQL, star, {"year": 2024})
+    return run_sql(spark, REGION_YEAR_SQL, shared_star(spark, data_dir), {"year": 2024})
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +172,7 @@ def jdbc_star_sync(spark: SparkSession, data_dir: str, num_partitions: int = 8)
         "org.apache.derby.iapi.jdbc.AutoloadedDriver" if url.startswith("jdbc:derby:") else None
     )
     props = {"driver": driver} if driver else {}
-    star = write_star(cleaned_sales(spark, data_dir), f"{out}/star")
+    star = shared_star(spark, data_dir)
     write_tables_jdbc(star, url, props)
     back = {
         name: read_table_jdbc(spark, url, name, STAR_KEYS[name], num_partitions, props) for name in star
@@ -183,6 +180,32 @@ def jdbc_star_sync(spark: SparkSession, data_dir: str, num_partitions: int = 8)
     return back["fact_sales"]
 
 
+def _saved(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(flatten_star(shared_star(spark, data_dir)))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = f"Saved report over the star: {fn.__name__.replace('_', ' ')}."
+    return job
+
+
+total_revenue = _saved(sr.total_revenue)
+total_profit = _saved(sr.total_profit)
+total_orders = _saved(sr.total_orders)
+total_units_sold = _saved(sr.total_units_sold)
+avg_order_value = _saved(sr.avg_order_value)
+overall_margin = _saved(sr.overall_margin)
+monthly_revenue = _saved(sr.monthly_revenue)
+monthly_profit = _saved(sr.monthly_profit)
+category_revenue = _saved(sr.category_revenue)
+category_profit = _saved(sr.category_profit)
+top10_products = _saved(sr.top10_products)
+bottom10_products = _saved(sr.bottom10_products)
+top10_customers = _saved(sr.top10_customers)
+region_revenue_share = _saved(sr.region_revenue_share)
+region_profit = _saved(sr.region_profit)
+
+
 __all__ = [
     "export_summaries",
     "full_run",
