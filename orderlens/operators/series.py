@@ -48,16 +48,39 @@ def daily_demand(sales: DataFrame, keys: list[str] | None = None) -> DataFrame:
     lo = sales.agg(F.min("order_date")).scalar()
     hi = sales.agg(F.max("order_date")).scalar()
     days = F.explode(F.sequence(lo, hi, F.expr("interval 1 day"))).alias("order_date")
-    if keys:
-        grid = lines.select(*keys).distinct().select(*keys, days)
-    else:
+    zero_sales = F.lit(0).cast("decimal(28,2)")
+    if not keys:
         grid = sales.sparkSession.range(1).select(days)
-    return grid.join(totals, keys + ["order_date"], "left").select(
+        return grid.join(totals, "order_date", "left").select(
+            "order_date",
+            F.coalesce("demand", F.lit(0.0)).alias("demand"),
+            F.coalesce("sales", zero_sales).cast("decimal(28,2)").alias("sales"),
+            F.coalesce("avg_price", F.lit(0.0)).alias("avg_price"),
+        )
+    # Each entity's active days (at most one per calendar day, whatever the
+    # line volume) are gathered into a map after one shuffle of the already
+    # aggregated totals by the keys, into an explicit number of partitions so
+    # adaptive execution does not size them by the small pre-explode data.
+    # The dense day sequence is then exploded in place: no join, and windows
+    # partitioned by the keys need no further shuffle.
+    parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_entity = (
+        totals.repartition(parts, *keys)
+        .groupBy(*keys)
+        .agg(
+            F.map_from_entries(
+                F.collect_list(F.struct("order_date", F.struct("demand", "sales", "avg_price")))
+            ).alias("_active")
+        )
+    )
+    dense = per_entity.select(*keys, days, "_active")
+    hit = F.try_element_at(F.col("_active"), F.col("order_date"))
+    return dense.select(
         *keys,
         "order_date",
-        F.coalesce("demand", F.lit(0.0)).alias("demand"),
-        F.coalesce("sales", F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("sales"),
-        F.coalesce("avg_price", F.lit(0.0)).alias("avg_price"),
+        F.coalesce(hit["demand"], F.lit(0.0)).alias("demand"),
+        F.coalesce(hit["sales"], zero_sales).cast("decimal(28,2)").alias("sales"),
+        F.coalesce(hit["avg_price"], F.lit(0.0)).alias("avg_price"),
     )
 
 
