@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import round_half_even
 from orderlens.operators.models import MOVING_AVERAGE, predict
-from orderlens.operators.series import HISTORY_DAYS, LAGS, ROLLING_MEANS, ROLLING_STD, calendar_features
+from orderlens.operators.series import (
+    FEATURE_COLUMNS,
+    HISTORY_DAYS,
+    LAGS,
+    ROLLING_MEANS,
+    ROLLING_STD,
+    calendar_features,
+)
 from orderlens.session import cut_lineage
 
 STATE_DAYS = HISTORY_DAYS + 1
@@ -61,12 +68,90 @@ def _sample_std(arr: Column) -> Column:
     return F.when(F.size(arr) >= 2, F.sqrt(ss / (F.size(arr) - 1))).otherwise(F.lit(0.0))
 
 
+def feature_values(hist: Column, day: Column) -> dict[str, Column]:
+    """The fourteen features of ``day`` given the demands of the days before it, by name."""
+    dow = F.weekday(day)
+    values = {
+        "year": F.year(day).cast("double"),
+        "month": F.month(day).cast("double"),
+        "week": F.weekofyear(day).cast("double"),
+        "quarter": F.quarter(day).cast("double"),
+        "day_of_week": dow.cast("double"),
+        "is_weekend": F.when(dow >= 5, 1.0).otherwise(0.0),
+    }
+    for k in LAGS:
+        values[f"lag_{k}"] = F.try_element_at(hist, F.lit(-k))
+    for k in ROLLING_MEANS:
+        values[f"rolling_mean_{k}"] = _mean(_tail(hist, k))
+    values[f"rolling_std_{ROLLING_STD}"] = _sample_std(_tail(hist, ROLLING_STD))
+    return values
+
+
 def features_from_history(hist: Column, day: Column) -> list[Column]:
-    """The fourteen features of ``day`` given the demands of the days before it."""
-    lags = [F.try_element_at(hist, F.lit(-k)).alias(f"lag_{k}") for k in LAGS]
-    means = [_mean(_tail(hist, k)).alias(f"rolling_mean_{k}") for k in ROLLING_MEANS]
-    std = _sample_std(_tail(hist, ROLLING_STD)).alias(f"rolling_std_{ROLLING_STD}")
-    return calendar_features(day) + lags + means + [std]
+    """The fourteen features of ``day`` as named columns (calendar parts as integers)."""
+    values = feature_values(hist, day)
+    calendar = calendar_features(day)
+    rest = [values[name].alias(name) for name in values if name.startswith(("lag_", "rolling_"))]
+    return calendar + rest
+
+
+def linear_predictor_column(model) -> Callable[[dict[str, Column]], Column]:
+    """The fitted linear model as a Column expression of the features (NULL counts as 0).
+
+    The fourteen coefficients and the intercept become literals, so a forecast
+    step needs no model call.
+    """
+    coefs = [float(c) for c in model.coefficients.toArray()]
+    intercept = float(model.intercept)
+
+    def predict(features: dict[str, Column]) -> Column:
+        total = F.lit(intercept)
+        for name, c in zip(FEATURE_COLUMNS, coefs):
+            total = total + F.lit(c) * F.coalesce(features[name], F.lit(0.0))
+        return total
+
+    return predict
+
+
+def fold_forecast(
+    series: DataFrame,
+    predict: Callable[[dict[str, Column]], Column],
+    keys: list[str] | None = None,
+    horizon: int = 30,
+    target: str = "demand",
+    feature_offset: int = 0,
+) -> DataFrame:
+    """Recursive forecast of a model expressible as a Column: all steps in one projection.
+
+    An ``aggregate`` over ``sequence(1, horizon)`` carries each series' recent
+    demands; every step computes the day's features from them, predicts,
+    rounds to 2 places, floors at 0 and appends. Returns ``*keys, order_date,
+    step, predicted_demand``.
+    """
+    keys = keys or []
+    state = forecast_state(series, keys, target)
+    init = F.struct(F.col("_hist").alias("h"), F.array().cast("array<double>").alias("out"))
+
+    def advance(acc, i):
+        day = F.date_add(F.col("_last"), i)
+        if feature_offset:
+            known = F.slice(acc["h"], 1, F.size(acc["h"]) - feature_offset)
+            feat_day = F.date_sub(day, feature_offset)
+        else:
+            known, feat_day = acc["h"], day
+        p = _settle(predict(feature_values(known, feat_day)))
+        grown = F.concat(acc["h"], F.array(p))
+        return F.struct(_tail(grown, STATE_DAYS).alias("h"), F.concat(acc["out"], F.array(p)).alias("out"))
+
+    folded = state.select(
+        *keys, "_last", F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, advance)["out"].alias("_preds")
+    )
+    return folded.select(*keys, "_last", F.posexplode("_preds").alias("_pos", "predicted_demand")).select(
+        *keys,
+        F.date_add("_last", F.col("_pos") + 1).alias("order_date"),
+        (F.col("_pos") + 1).cast("int").alias("step"),
+        "predicted_demand",
+    )
 
 
 def _settle(raw: Column) -> Column:
@@ -201,6 +286,8 @@ def combine_history(
 
 __all__ = [
     "MOVING_AVERAGE",
+    "fold_forecast",
+    "linear_predictor_column",
     "combine_history",
     "features_from_history",
     "forecast_state",

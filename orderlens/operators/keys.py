@@ -2,10 +2,10 @@
 
 A global ``row_number()`` over an unpartitioned window moves every row into one
 task. Here rows are range-partitioned on the ordering columns (balanced by
-sampling), sorted inside each partition, and checkpointed so the partition
-layout is fixed. Each row's number is then the count of rows in earlier
-partitions, a table with one row per partition broadcast to every task, plus
-its position inside its own partition.
+sampling), sorted inside each partition, and each row's partition and position
+are recorded in a staged Parquet table. Each row's number is then the count of
+rows in earlier partitions, a table with one row per partition broadcast to
+every task, plus its position inside its own partition.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import cut_lineage
+from orderlens.session import stage_table
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -37,7 +37,7 @@ def dense_number(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    fixed = cut_lineage(ordered)
+    fixed = stage_table(ordered, "dense-number")
     sizes = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -60,13 +60,15 @@ def running_total(
     """Add ``name`` = the sum of ``weight`` over all rows up to and including this one.
 
     The order is global across all rows. As in :func:`dense_number`, rows are
-    range-partitioned and checkpointed; each partition's total comes from a
+    range-partitioned and staged; each partition's total comes from a
     per-partition aggregate (one row per partition, broadcast), and the sum
     inside a partition is a window over that partition alone.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fixed = cut_lineage(df.repartitionByRange(parts, *order_by).withColumn("_part", F.spark_partition_id()))
+    fixed = stage_table(
+        df.repartitionByRange(parts, *order_by).withColumn("_part", F.spark_partition_id()), "running-total"
+    )
     sizes = fixed.groupBy("_part").agg(F.sum(weight).alias("_w"))
     offsets = sizes.select(
         "_part",

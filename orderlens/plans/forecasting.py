@@ -131,13 +131,19 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 # Forecasts ----------------------------------------------------------------------
 
 
+def champion_forecast(series: DataFrame, name: str, linear, forest, keys: list[str], horizon: int) -> DataFrame:
+    """Recursive forecast with the named model: one-projection folds for the
+    moving average and the linear model, per-step ``transform`` for the forest."""
+    if name == m.MOVING_AVERAGE:
+        return fc.moving_average_fold(series, keys, horizon)
+    if name == m.LINEAR_REGRESSION:
+        return fc.fold_forecast(series, fc.linear_predictor_column(linear), keys, horizon)
+    return fc.recursive_forecast(series, fc.model_predictor(forest), keys, horizon)
+
+
 def _champion_forecast(run: ModelRun, horizon: int) -> tuple[DataFrame, str, float]:
     best = run.leaderboard.where(F.col("rank") == 1).first()
-    if best.model == m.MOVING_AVERAGE:
-        future = fc.moving_average_fold(run.series, horizon=horizon)
-    else:
-        model = run.linear if best.model == m.LINEAR_REGRESSION else run.forest
-        future = fc.recursive_forecast(run.series, fc.model_predictor(model), horizon=horizon)
+    future = champion_forecast(run.series, best.model, run.linear, run.forest, [], horizon)
     return fc.with_bands(future, F.lit(float(best.rmse))), best.model, float(best.rmse)
 
 
@@ -244,18 +250,10 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = H
     board = cut_lineage(m.model_leaderboard(m.forecast_metrics(preds, keys=keys), keys=keys))
     champs = board.where(F.col("rank") == 1).select("product_id", "model", "rmse")
     parts = []
-    runners = {
-        m.MOVING_AVERAGE: None,
-        m.LINEAR_REGRESSION: fc.model_predictor(linear),
-        m.RANDOM_FOREST: fc.model_predictor(forest),
-    }
-    for name, predictor in runners.items():
+    for name in m.MODEL_ORDER:
         chosen = champs.where(F.col("model") == name).select("product_id", "rmse")
         sub = series.join(chosen.select("product_id"), "product_id", "left_semi")
-        if predictor is None:
-            future = fc.moving_average_fold(sub, keys, horizon)
-        else:
-            future = fc.recursive_forecast(sub, predictor, keys, horizon)
+        future = champion_forecast(sub, name, linear, forest, keys, horizon)
         banded = fc.with_bands(future.join(chosen, "product_id"), F.col("rmse"))
         parts.append(banded.select(
             "product_id", "order_date", "predicted_demand", "lower_bound", "upper_bound", F.lit(name).alias("model_used")

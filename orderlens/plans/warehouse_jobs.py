@@ -91,7 +91,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from orderlens.operators import inventory as inv
     from orderlens.operators import models as m
     from orderlens.operators.series import daily_demand, feature_matrix
-    from orderlens.plans.forecasting import HORIZON
+    from orderlens.plans.forecasting import HORIZON, champion_forecast
     from orderlens.plans.tables import stock_levels
 
     out = work_dir(spark)
@@ -125,11 +125,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     board = m.model_leaderboard(m.forecast_metrics(preds, keys=[]), keys=[])
     board.write.mode("overwrite").parquet(f"{out}/output/model_comparison")
     best = spark.read.parquet(f"{out}/output/model_comparison").where(F.col("rank") == 1).first()
-    if best.model == m.MOVING_AVERAGE:
-        future = fc.moving_average_fold(series, horizon=HORIZON)
-    else:
-        model = linear if best.model == m.LINEAR_REGRESSION else forest
-        future = fc.recursive_forecast(series, fc.model_predictor(model), horizon=HORIZON)
+    future = champion_forecast(series, best.model, linear, forest, [], HORIZON)
     combined = fc.combine_history(series, fc.with_bands(future, F.lit(float(best.rmse))), best.model, HORIZON)
     combined.write.mode("overwrite").parquet(f"{out}/forecast_results")
     combined = spark.read.parquet(f"{out}/forecast_results")

@@ -271,3 +271,18 @@ def test_dense_numbering_survives_repartitioning(spark):
         out = dense_number(df.repartition(parts), ["v"], "k", num_partitions=parts)
         got = sorted((r.v, r.k) for r in out.collect())
         assert got == [(v, v + 1) for v in range(1000)]
+
+
+def test_linear_fold_equals_stepwise_transform(spark):
+    rng = np.random.default_rng(3)
+    start = dt.date(2023, 1, 1)
+    demand = 40 + 5 * np.cos(np.arange(400) / 9.0) + rng.normal(0, 2, 400)
+    series = spark.createDataFrame([(start + dt.timedelta(days=i), float(v)) for i, v in enumerate(demand)],
+                                   "order_date date, demand double")
+    split = m.chronological_split(feature_matrix(series))
+    model = m.fit_linear(split.where("split = 'train'"))
+    fold = {r.step: r.predicted_demand for r in fc.fold_forecast(series, fc.linear_predictor_column(model), horizon=12).collect()}
+    steps = {r.step: r.predicted_demand for r in fc.recursive_forecast(series, fc.model_predictor(model), horizon=12).collect()}
+    assert fold.keys() == steps.keys()
+    for k in fold:
+        assert fold[k] == pytest.approx(steps[k], abs=0.011)
