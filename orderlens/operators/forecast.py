@@ -297,3 +297,39 @@ __all__ = [
     "recursive_forecast",
     "with_bands",
 ]
+
+
+def moving_average_forecast_sql(series_sql: str, key: str | None, horizon: int = 30) -> str:
+    """DuckDB SQL stating the recursive moving-average forecast of a daily series statement."""
+    k = key or "'all'"
+    part = f"PARTITION BY {key} " if key else ""
+    return f"""
+WITH RECURSIVE s AS ({series_sql}),
+last_day AS (SELECT max(order_date) AS d FROM s),
+recent AS (
+    SELECT {k} AS sid, list(demand ORDER BY order_date) AS w
+    FROM (SELECT *, row_number() OVER ({part}ORDER BY order_date DESC) AS rn FROM s) WHERE rn <= 7
+    GROUP BY ALL),
+steps AS (
+    SELECT sid, 0 AS step, w, CAST(NULL AS DOUBLE) AS p FROM recent
+    UNION ALL
+    SELECT sid, step + 1, list_append(list_slice(w, 2, 7), np),  np
+    FROM (SELECT sid, step, w, greatest(round_even(list_sum(w) / len(w) * 100.0, 0) / 100.0, 0.0) AS np FROM steps)
+    WHERE step < {horizon})
+SELECT sid, CAST((SELECT d FROM last_day) + step * INTERVAL 1 DAY AS DATE) AS order_date,
+       CAST(step AS INTEGER) AS step, p AS predicted_demand
+FROM steps WHERE step > 0
+"""
+
+
+def banded_moving_average_forecast_sql(series_sql: str, backtest_sql: str, horizon: int = 30) -> str:
+    """DuckDB SQL stating the company moving-average forecast with bands from its backtest RMSE."""
+    return f"""
+WITH f AS ({moving_average_forecast_sql(series_sql, None, horizon)}),
+b AS ({backtest_sql}),
+r AS (SELECT round_even(sqrt(avg((y_pred - y_true) * (y_pred - y_true))) * 100.0, 0) / 100.0 AS rmse FROM b)
+SELECT order_date, step, predicted_demand,
+       greatest(round_even((predicted_demand - 1.96 * rmse) * 100.0, 0) / 100.0, 0.0) AS lower_bound,
+       round_even((predicted_demand + 1.96 * rmse) * 100.0, 0) / 100.0 AS upper_bound
+FROM f, r
+"""

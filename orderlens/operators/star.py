@@ -142,7 +142,9 @@ def fact_sales(
     p = products.select("product_id", "product_key")
     r = regions.select(F.col("region_name").alias("region"), "region_key")
     joined = sales.join(c, "customer_id", "left").join(p, "product_id", "left").join(r, "region", "left")
-    order = [F.col(n).asc_nulls_first() for n in sales.columns]
+    order = [F.col("order_date").asc_nulls_first()] + [
+        F.col(n).asc_nulls_first() for n in sales.columns if n != "order_date"
+    ]
     numbered = dense_number(joined, order, "sale_id")
     d = F.col("order_date")
     return numbered.select(
@@ -266,3 +268,20 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
        CAST(isodow(d) - 1 AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name
 FROM days
 """
+
+
+# DuckDB SQL stating the fact table over cleaned_sales (with the dimension statements above).
+FACT_SALES_SQL = f"""
+WITH dc AS ({DIM_CUSTOMER_SQL}), dp AS ({DIM_PRODUCT_SQL}), dr AS ({DIM_REGION_SQL})
+SELECT row_number() OVER (ORDER BY l.order_date, l.order_id NULLS FIRST, l.customer_id NULLS FIRST,
+           l.product_id NULLS FIRST, l.product_name NULLS FIRST, l.category NULLS FIRST, l.region NULLS FIRST,
+           l.quantity NULLS FIRST, l.unit_price NULLS FIRST, l.discount NULLS FIRST, l.cost NULLS FIRST,
+           l.sales NULLS FIRST, l.profit NULLS FIRST, l.profit_margin NULLS FIRST) AS sale_id,
+       l.order_id, CAST(strftime(l.order_date, '%Y%m%d') AS INTEGER) AS date_key,
+       dc.customer_key, dp.product_key, dr.region_key, CAST(trunc(l.quantity) AS INTEGER) AS quantity,
+       l.unit_price, l.discount, l.cost, l.sales, l.profit, l.profit_margin
+FROM cleaned_sales l
+LEFT JOIN dc ON dc.customer_id = l.customer_id
+LEFT JOIN dp ON dp.product_id = l.product_id
+LEFT JOIN dr ON dr.region_name = l.region
+"""
