@@ -40,6 +40,11 @@ FEED_SCHEMA = ", ".join(f"{c} string" for c in BUSINESS_COLUMNS) + ", received_a
 CLEAN_COLUMNS = [n for n, _ in CLEAN_SCHEMA]
 
 
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def _read(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
@@ -74,7 +79,7 @@ class FeedStreamProcessor:
     # quality -----------------------------------------------------------------
 
     def _quality(self, batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date("received_at").alias("arrival_date")
+        day = utc_day("received_at").alias("arrival_date")
         checks = line_checks(batch).groupBy(day).agg(
             F.count(F.lit(1)).alias("total_records"),
             F.sum("_missing").alias("rows_with_missing_values"),
@@ -242,7 +247,7 @@ def quality_view(spark: SparkSession, state_dir: str) -> DataFrame:
     firsts = (
         keys.groupBy("_line_key")
         .agg(F.min("first_received_at").alias("t"))
-        .groupBy(F.to_date("t").alias("arrival_date"))
+        .groupBy(utc_day("t").alias("arrival_date"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
     )
     joined = counts.join(firsts, "arrival_date", "left")
