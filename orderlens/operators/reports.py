@@ -9,6 +9,8 @@ is product-grain and never sees a skewed line-level key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,8 +171,16 @@ def half_year_growth(sales: DataFrame) -> DataFrame:
     (product, half) totals before meeting the product attributes.
     """
     lines = product_lines(sales)
-    latest = lines.agg(F.max(F.year("order_date"))).scalar()
-    this_year = lines.where(F.year("order_date") == latest)
+    # The latest year is fetched as one value so the year becomes a literal
+    # date range the scan can push down.
+    latest = lines.agg(F.max("order_date")).first()[0]
+    if latest is None:
+        this_year = lines.limit(0)
+    else:
+        this_year = lines.where(
+            (F.col("order_date") >= F.lit(dt.date(latest.year, 1, 1)))
+            & (F.col("order_date") <= F.lit(dt.date(latest.year, 12, 31)))
+        )
     per_product = this_year.groupBy("product_id").agg(
         F.sum(F.when(F.month("order_date") <= 6, F.col("sales"))).alias("h1"),
         F.sum(F.when(F.month("order_date") > 6, F.col("sales"))).alias("h2"),
