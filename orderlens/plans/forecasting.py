@@ -131,32 +131,46 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 # Forecasts ----------------------------------------------------------------------
 
 
-def champion_forecast(series: DataFrame, name: str, linear, forest, keys: list[str], horizon: int) -> DataFrame:
+def champion_forecast(
+    series: DataFrame, name: str, linear, forest, keys: list[str], horizon: int, feature_offset: int = 0
+) -> DataFrame:
     """Recursive forecast with the named model: one-projection folds for the
-    moving average and the linear model, per-step ``transform`` for the forest."""
-    if name == m.MOVING_AVERAGE:
+    moving average and the linear model, per-step ``transform`` for the forest.
+
+    ``feature_offset=1`` predicts each day from the previous day's features
+    (the last existing row), instead of the day's own.
+    """
+    if name == m.MOVING_AVERAGE and not feature_offset:
         return fc.moving_average_fold(series, keys, horizon)
+    if name == m.MOVING_AVERAGE:
+        return fc.fold_forecast(
+            series, lambda f: F.coalesce(f["rolling_mean_7"], F.lit(0.0)), keys, horizon, feature_offset=feature_offset
+        )
     if name == m.LINEAR_REGRESSION:
-        return fc.fold_forecast(series, fc.linear_predictor_column(linear), keys, horizon)
-    return fc.recursive_forecast(series, fc.model_predictor(forest), keys, horizon)
+        return fc.fold_forecast(
+            series, fc.linear_predictor_column(linear), keys, horizon, feature_offset=feature_offset
+        )
+    return fc.recursive_forecast(series, fc.model_predictor(forest), keys, horizon, feature_offset=feature_offset)
 
 
-def _champion_forecast(run: ModelRun, horizon: int) -> tuple[DataFrame, str, float]:
+def _champion_forecast(run: ModelRun, horizon: int, feature_offset: int = 0) -> tuple[DataFrame, str, float]:
     best = run.leaderboard.where(F.col("rank") == 1).first()
-    future = champion_forecast(run.series, best.model, run.linear, run.forest, [], horizon)
+    future = champion_forecast(run.series, best.model, run.linear, run.forest, [], horizon, feature_offset)
     return fc.with_bands(future, F.lit(float(best.rmse))), best.model, float(best.rmse)
 
 
-def demand_forecast_table(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> tuple[DataFrame, ModelRun]:
+def demand_forecast_table(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, feature_offset: int = 0
+) -> tuple[DataFrame, ModelRun]:
     run = run_company_models(spark, data_dir)
-    future, name, _ = _champion_forecast(run, horizon)
+    future, name, _ = _champion_forecast(run, horizon, feature_offset)
     combined = fc.combine_history(run.series, future, name, horizon)
     return cut_lineage(combined), run
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON, feature_offset: int = 0) -> DataFrame:
     """History and a recursive champion forecast, written to the output and export folders."""
-    combined, _ = demand_forecast_table(spark, data_dir, horizon)
+    combined, _ = demand_forecast_table(spark, data_dir, horizon, feature_offset)
     out = work_dir(spark)
     write_csv(combined, f"{out}/output/forecast_results", sort_by=["order_date"])
     write_csv(combined, f"{out}/exports/forecast_results", sort_by=["order_date"])

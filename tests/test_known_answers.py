@@ -286,3 +286,12 @@ def test_linear_fold_equals_stepwise_transform(spark):
     assert fold.keys() == steps.keys()
     for k in fold:
         assert fold[k] == pytest.approx(steps[k], abs=0.011)
+
+
+def test_fold_offset_matches_stepwise_offset(spark):
+    series = _series(spark)
+    fold = fc.fold_forecast(series, lambda f: F.coalesce(f["rolling_mean_7"], F.lit(0.0)), horizon=3, feature_offset=1)
+    steps = fc.recursive_forecast(series, fc.moving_average_predictor, horizon=3, feature_offset=1)
+    a = [r.predicted_demand for r in fold.orderBy("step").collect()]
+    b = [r.predicted_demand for r in steps.orderBy("step").collect()]
+    assert a == b and a[0] == 56.0
