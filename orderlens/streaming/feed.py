@@ -9,16 +9,23 @@ together with the stream's checkpoint).
 
 State tables
 ------------
-``lines``    first-seen typed lines (one per repeat key), with sales measures
-             when priced.
-``imputed``  versions of the lines without a price: each batch rewrites the
-             lines of the products it touched, filled with the product's
-             current median; the newest version per product is current.
+``lines``    first-seen priced lines (one per repeat key), with sales measures.
+``unpriced`` first-seen lines without a price.
+``prices``   per-batch counts of (product, price) among first-seen lines: the
+             histogram the price medians come from.
+``imputed``  versions of the unpriced lines: each batch rewrites the lines of
+             the products it touched, filled with the product's current
+             median; the newest version per product is current.
 ``daily``    additive per-day deltas of units, revenue, price sum and line
              count (new lines, new imputed versions, minus superseded ones).
 ``quality``  per arrival day partial counts of each quality rule.
 ``keys``     the earliest arrival per repeat key seen in each batch.
 
+Repeats are removed before cleaning by the stream's own ``dropDuplicates``
+on the line key, whose state is kept with the stream's checkpoint, so a batch
+only looks up its own keys. Per batch, the job then reads only small state:
+the histogram and unpriced lines of the products it touched.
+
 Read side
 ---------
 :func:`cleaned_view`, :func:`daily_view` and :func:`quality_view` combine the
@@ -68,10 +75,14 @@ class FeedStreamProcessor:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Quality partials of a batch of raw lines (repeats included)."""
+        self._quality(batch, batch_id)
+
+    def process_first_seen(self, batch: DataFrame, batch_id: int) -> None:
+        """Clean a batch of first-seen lines and update the derived state."""
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            self._quality(batch, batch_id)
             self._clean(spark, batch, batch_id)
         finally:
             batch.unpersist()
@@ -95,16 +106,35 @@ class FeedStreamProcessor:
     # cleaning and daily deltas -----------------------------------------------
 
     def _clean(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        candidates = keyed_clean_lines(batch)
-        seen = _read(spark, self.path("lines"), before=batch_id)
-        fresh = candidates if seen is None else candidates.join(seen.select("_line_key"), "_line_key", "left_anti")
-        self._write(fresh, "lines", batch_id)
-        fresh = spark.read.parquet(f"{self.path('lines')}/batch_id={batch_id}")
-        lines = spark.read.parquet(self.path("lines")).where(F.col("batch_id") <= batch_id)
-
-        touched = fresh.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-        unpriced = lines.where(F.col("unit_price").isNull()).join(touched, "product_id", "left_semi")
-        medians = _medians(lines.join(touched, "product_id", "left_semi"))
+        fresh = keyed_clean_lines(batch)
+        priced = fresh.where(F.col("unit_price").isNotNull())
+        self._write(priced, "lines", batch_id)
+        self._write(fresh.where(F.col("unit_price").isNull()), "unpriced", batch_id)
+        self._write(
+            priced.where(F.col("product_id").isNotNull())
+            .groupBy("product_id", "unit_price")
+            .agg(F.count(F.lit(1)).alias("n")),
+            "prices",
+            batch_id,
+        )
+        priced = spark.read.parquet(f"{self.path('lines')}/batch_id={batch_id}")
+        new_unpriced = spark.read.parquet(f"{self.path('unpriced')}/batch_id={batch_id}")
+
+        touched = (
+            priced.select("product_id").unionByName(new_unpriced.select("product_id"))
+            .where(F.col("product_id").isNotNull())
+            .distinct()
+        )
+        unpriced = spark.read.parquet(self.path("unpriced")).where(F.col("batch_id") <= batch_id)
+        unpriced = unpriced.join(touched, "product_id", "left_semi")
+        hist = (
+            spark.read.parquet(self.path("prices"))
+            .where(F.col("batch_id") <= batch_id)
+            .join(touched, "product_id", "left_semi")
+            .groupBy("product_id", "unit_price")
+            .agg(F.sum("n").alias("n"))
+        )
+        medians = _medians(hist)
         filled = unpriced.drop("unit_price").join(medians, "product_id", "left").withColumnRenamed(
             "median_price", "unit_price"
         )
@@ -116,14 +146,11 @@ class FeedStreamProcessor:
 
         # Previous imputed versions of the touched products, now superseded.
         older = _read(spark, self.path("imputed"), before=batch_id)
+        parts = [_day_delta(priced, 1), _day_delta(current, 1)]
         if older is not None:
             older = older.join(touched, "product_id", "left_semi")
             latest = older.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
-            superseded = older.join(latest, ["product_id", "batch_id"])
-        priced_new = fresh.where(F.col("unit_price").isNotNull())
-        parts = [_day_delta(priced_new, 1), _day_delta(current, 1)]
-        if older is not None:
-            parts.append(_day_delta(superseded, -1))
+            parts.append(_day_delta(older.join(latest, ["product_id", "batch_id"]), -1))
         delta = parts[0]
         for p in parts[1:]:
             delta = delta.unionByName(p)
@@ -131,12 +158,8 @@ class FeedStreamProcessor:
         self._write(daily, "daily", batch_id)
 
 
-def _medians(lines: DataFrame) -> DataFrame:
-    hist = (
-        lines.where(F.col("unit_price").isNotNull())
-        .groupBy("product_id", "unit_price")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def _medians(hist: DataFrame) -> DataFrame:
+    """Median price per product from a histogram ``product_id, unit_price, n``."""
     w = Window.partitionBy("product_id").orderBy("unit_price")
     ranked = hist.select(
         "product_id",
@@ -169,34 +192,64 @@ def _day_delta(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep de-duplication state in RocksDB unless the session chose a provider.
+
+    The set of seen line keys grows with the feed; RocksDB keeps it on local
+    disk with changelog checkpoints instead of in executor memory. A stream
+    records its provider in its checkpoint, so restarts keep using it.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
+def _start(stream: DataFrame, handler, checkpoint: str) -> None:
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def feed_stream(spark: SparkSession, source: str, file_glob: str | None, max_files_per_trigger: int | None):
+    """The raw feed under ``source`` as a streaming DataFrame."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def run_feed_stream(
     spark: SparkSession,
     source: str,
     state_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    processor: FeedStreamProcessor | None = None,
 ) -> FeedStreamProcessor:
     """Process every file that has arrived under ``source`` and stop.
 
     ``source`` is a folder of drop files (Parquet with the feed's columns);
-    ``file_glob`` narrows it to matching names. Progress is kept in
-    ``state_dir/_checkpoint``, so calling again processes only new files, and
-    a run stopped half-way resumes from its last committed batch.
+    ``file_glob`` narrows it to matching names. Two streaming queries run over
+    it: one counts quality on every raw line, the other removes repeats with
+    ``dropDuplicates`` on the line key and cleans the first-seen lines.
+    Progress and de-duplication state are kept under ``state_dir``, so calling
+    again processes only new files, and a run stopped half-way resumes from
+    its last committed batch.
     """
-    proc = FeedStreamProcessor(state_dir)
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(proc.process)
-        .option("checkpointLocation", f"{proc.state_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    proc = processor or FeedStreamProcessor(state_dir)
+    use_disk_backed_state(spark)
+    _start(feed_stream(spark, source, file_glob, max_files_per_trigger), proc.process, f"{proc.state_dir}/_checkpoint_raw")
+    first_seen = line_key(feed_stream(spark, source, file_glob, max_files_per_trigger)).dropDuplicates(["_line_key"])
+    _start(first_seen, proc.process_first_seen, f"{proc.state_dir}/_checkpoint_clean")
     return proc
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.keys import dense_number
 from orderlens.operators.star import product_attributes
-from orderlens.streaming.feed import FEED_SCHEMA, FeedStreamProcessor, _read, cleaned_view
+from orderlens.streaming.feed import FeedStreamProcessor, _read, cleaned_view, run_feed_stream
 
 DIMENSIONS = {
     "dim_customer": ("customer_key", "customer_id", "customer_id"),
@@ -38,8 +38,8 @@ FACT_VALUES = ["order_id", "quantity", "unit_price", "discount", "cost", "sales"
 class StarRefreshProcessor(FeedStreamProcessor):
     """Keeps the cleaned-line state and the star current, one micro-batch at a time."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
+    def process_first_seen(self, batch: DataFrame, batch_id: int) -> None:
+        super().process_first_seen(batch, batch_id)
         self._star(batch.sparkSession, batch_id)
 
     def _star(self, spark: SparkSession, batch_id: int) -> None:
@@ -88,19 +88,7 @@ def run_star_refresh(
 ) -> StarRefreshProcessor:
     """Merge every arrived drop file into the star under ``state_dir`` and stop."""
     proc = StarRefreshProcessor(state_dir)
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(proc.process)
-        .option("checkpointLocation", f"{proc.state_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_feed_stream(spark, source, state_dir, file_glob, max_files_per_trigger, processor=proc)
     return proc
 
 
