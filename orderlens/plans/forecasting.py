@@ -67,21 +67,45 @@ def company_split(spark: SparkSession, data_dir: str, test_ratio: float = 0.20)
 def run_company_models(spark: SparkSession, data_dir: str, test_ratio: float = 0.20) -> ModelRun:
     """Fit the linear and forest models on the training days and score all three on the test days.
 
-    The series and split are checkpointed once and shared by every fit.
+    The series, split, predictions and fitted models are written next to the
+    cleaned-lines hub, once per version of the feed and split ratio; later
+    jobs over the same feed load them instead of fitting again.
     """
-    series = cut_lineage(daily_demand(spark, data_dir))
-    split = cut_lineage(m.chronological_split(build_feature_matrix(series), test_ratio))
-    train = split.where(F.col("split") == "train")
-    linear = m.fit_linear(train)
-    forest = m.fit_forest(train)
-    preds = (
-        m.moving_average_backtest(split)
-        .unionByName(m.model_backtest(linear, m.LINEAR_REGRESSION, split))
-        .unionByName(m.model_backtest(forest, m.RANDOM_FOREST, split))
+    from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
+
+    from orderlens.plans.tables import _exists, hub_path
+
+    folder = f"{hub_path(spark, data_dir)}-models-{int(round(test_ratio * 1000))}"
+    if not _exists(spark, f"{folder}/leaderboard/_SUCCESS"):
+        series = daily_demand(spark, data_dir)
+        series.write.mode("overwrite").parquet(f"{folder}/series")
+        series = spark.read.parquet(f"{folder}/series")
+        m.chronological_split(build_feature_matrix(series), test_ratio).write.mode("overwrite").parquet(
+            f"{folder}/split"
+        )
+        split = spark.read.parquet(f"{folder}/split")
+        train = split.where(F.col("split") == "train")
+        m.fit_linear(train).write().overwrite().save(f"{folder}/linear")
+        m.fit_forest(train).write().overwrite().save(f"{folder}/forest")
+        linear = LinearRegressionModel.load(f"{folder}/linear")
+        forest = RandomForestRegressionModel.load(f"{folder}/forest")
+        preds = (
+            m.moving_average_backtest(split)
+            .unionByName(m.model_backtest(linear, m.LINEAR_REGRESSION, split))
+            .unionByName(m.model_backtest(forest, m.RANDOM_FOREST, split))
+        )
+        preds.write.mode("overwrite").parquet(f"{folder}/predictions")
+        preds = spark.read.parquet(f"{folder}/predictions")
+        board = m.model_leaderboard(m.forecast_metrics(preds, keys=[]), keys=[])
+        board.write.mode("overwrite").parquet(f"{folder}/leaderboard")
+    return ModelRun(
+        spark.read.parquet(f"{folder}/series"),
+        spark.read.parquet(f"{folder}/split"),
+        LinearRegressionModel.load(f"{folder}/linear"),
+        RandomForestRegressionModel.load(f"{folder}/forest"),
+        spark.read.parquet(f"{folder}/predictions"),
+        spark.read.parquet(f"{folder}/leaderboard"),
     )
-    preds = cut_lineage(preds)
-    board = m.model_leaderboard(m.forecast_metrics(preds, keys=[]), keys=[])
-    return ModelRun(series, split, linear, forest, preds, cut_lineage(board))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,9 +89,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from orderlens.operators import forecast as fc
     from orderlens.operators import inventory as inv
-    from orderlens.operators import models as m
-    from orderlens.operators.series import daily_demand, feature_matrix
-    from orderlens.plans.forecasting import HORIZON, champion_forecast
+    from orderlens.plans.forecasting import HORIZON, champion_forecast, run_company_models
     from orderlens.plans.tables import stock_levels
 
     out = work_dir(spark)
@@ -109,23 +107,11 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for row in export_summaries_from_star(star, f"{out}/exports").collect():
         written.append((row.output, row.path, row.rows))
 
-    series = daily_demand(sales)
-    series.write.mode("overwrite").parquet(f"{out}/daily_demand")
-    series = spark.read.parquet(f"{out}/daily_demand")
-    split = m.chronological_split(feature_matrix(series))
-    split.write.mode("overwrite").parquet(f"{out}/feature_split")
-    split = spark.read.parquet(f"{out}/feature_split")
-    train = split.where(F.col("split") == "train")
-    linear, forest = m.fit_linear(train), m.fit_forest(train)
-    preds = (
-        m.moving_average_backtest(split)
-        .unionByName(m.model_backtest(linear, m.LINEAR_REGRESSION, split))
-        .unionByName(m.model_backtest(forest, m.RANDOM_FOREST, split))
-    )
-    board = m.model_leaderboard(m.forecast_metrics(preds, keys=[]), keys=[])
-    board.write.mode("overwrite").parquet(f"{out}/output/model_comparison")
-    best = spark.read.parquet(f"{out}/output/model_comparison").where(F.col("rank") == 1).first()
-    future = champion_forecast(series, best.model, linear, forest, [], HORIZON)
+    run = run_company_models(spark, data_dir)
+    run.leaderboard.write.mode("overwrite").parquet(f"{out}/output/model_comparison")
+    best = run.leaderboard.where(F.col("rank") == 1).first()
+    series = run.series
+    future = champion_forecast(series, best.model, run.linear, run.forest, [], HORIZON)
     combined = fc.combine_history(series, fc.with_bands(future, F.lit(float(best.rmse))), best.model, HORIZON)
     combined.write.mode("overwrite").parquet(f"{out}/forecast_results")
     combined = spark.read.parquet(f"{out}/forecast_results")
