@@ -80,20 +80,30 @@ def flatten_star(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with their natural keys and product attributes, as sales lines.
 
     Category, name and cost come from the product dimension (each product's
-    first line). The dimension joins are equi-joins on surrogate keys; the
-    small ones are broadcast by adaptive execution once their size is known.
+    first line). Natural values are resolved for the distinct
+    (customer, product, region) key combinations, and the fact meets them in
+    one NULL-safe join; the date dimension, one row per calendar day of the
+    span, is broadcast.
     """
     f = tables["fact_sales"]
     d = tables["dim_date"].select("date_key", F.col("full_date").alias("order_date"))
     c = tables["dim_customer"]
     p = tables["dim_product"].select("product_key", "product_id", "product_name", "category")
     r = tables["dim_region"].select("region_key", F.col("region_name").alias("region"))
-    joined = (
-        f.join(d, "date_key", "left")
+    keys = ["customer_key", "product_key", "region_key"]
+    combos = (
+        f.select(*keys).distinct()
         .join(c, "customer_key", "left")
         .join(p, "product_key", "left")
         .join(r, "region_key", "left")
+        .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "customer_id", "product_id", "product_name",
+                "category", "region")
     )
+    match = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        match = cond if match is None else match & cond
+    joined = f.join(F.broadcast(d), "date_key", "left").join(combos, match, "left")
     return joined.select(
         "order_id",
         "order_date",
