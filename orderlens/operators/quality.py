@@ -160,11 +160,11 @@ WITH n AS (
     FROM raw_order_lines),
 c AS (
     SELECT count(*) AS total_records,
-           count_if(missing) AS rows_with_missing_values,
+           count_if(COALESCE(missing, false)) AS rows_with_missing_values,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (missing) FROM n)) AS duplicate_records,
-           count_if(quantity_v <= 0) AS invalid_quantities,
-           count_if(unit_price_v <= 0) AS invalid_unit_prices,
-           count_if(discount_v < 0 OR discount_v > 1) AS invalid_discounts,
+           count_if(COALESCE(quantity_v <= 0, false)) AS invalid_quantities,
+           count_if(COALESCE(unit_price_v <= 0, false)) AS invalid_unit_prices,
+           count_if(COALESCE(discount_v < 0 OR discount_v > 1, false)) AS invalid_discounts,
            count_if(order_date IS NULL OR NOT regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                     OR try_strptime(order_date, '%Y-%m-%d') IS NULL) AS invalid_dates
     FROM n)
@@ -193,9 +193,9 @@ firsts AS (
     GROUP BY {', '.join(TEXT_COLUMNS)}, {', '.join(f'{c}_v, {c}_t' for c in NUMERIC_COLUMNS)}),
 first_days AS (SELECT arrival_date, sum(k) AS firsts FROM (SELECT arrival_date, 1 AS k FROM firsts) GROUP BY 1),
 c AS (
-    SELECT arrival_date, count(*) AS total_records, count_if(missing) AS rows_with_missing_values,
-           count_if(quantity_v <= 0) AS invalid_quantities, count_if(unit_price_v <= 0) AS invalid_unit_prices,
-           count_if(discount_v < 0 OR discount_v > 1) AS invalid_discounts,
+    SELECT arrival_date, count(*) AS total_records, count_if(COALESCE(missing, false)) AS rows_with_missing_values,
+           count_if(COALESCE(quantity_v <= 0, false)) AS invalid_quantities, count_if(COALESCE(unit_price_v <= 0, false)) AS invalid_unit_prices,
+           count_if(COALESCE(discount_v < 0 OR discount_v > 1, false)) AS invalid_discounts,
            count_if(order_date IS NULL OR NOT regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                     OR try_strptime(order_date, '%Y-%m-%d') IS NULL) AS invalid_dates
     FROM n GROUP BY arrival_date)

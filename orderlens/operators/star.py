@@ -297,3 +297,44 @@ LEFT JOIN dc ON dc.customer_id = l.customer_id
 LEFT JOIN dp ON dp.product_id = l.product_id
 LEFT JOIN dr ON dr.region_name = l.region
 """
+
+
+def _audit_sql() -> str:
+    columns = {
+        "dim_customer": ["customer_key", "customer_id"],
+        "dim_product": ["product_key", "product_id", "product_name", "category", "cost"],
+        "dim_region": ["region_key", "region_name"],
+        "dim_date": DIM_DATE_COLUMNS,
+        "fact_sales": [n for n, _ in FACT_COLUMNS],
+    }
+    unique = {
+        "dim_customer": ["customer_key", "customer_id"],
+        "dim_product": ["product_key", "product_id"],
+        "dim_region": ["region_key", "region_name"],
+        "dim_date": ["date_key"],
+        "fact_sales": ["sale_id"],
+    }
+    parts = []
+    for t, cols in columns.items():
+        for col in cols:
+            parts.append(f"SELECT '{t}' AS table_name, 'not_null:{col}' AS rule, count_if({col} IS NULL) AS violations FROM {t}")
+        for col in unique[t]:
+            parts.append(
+                f"SELECT '{t}', 'unique:{col}', COALESCE(sum(n - 1), 0) FROM "
+                f"(SELECT count(*) AS n FROM {t} WHERE {col} IS NOT NULL GROUP BY {col})"
+            )
+    for col, dim in [("date_key", "dim_date"), ("customer_key", "dim_customer"), ("product_key", "dim_product"),
+                     ("region_key", "dim_region")]:
+        parts.append(
+            f"SELECT 'fact_sales', 'foreign_key:{col}', count(*) FROM fact_sales f "
+            f"WHERE f.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{col} = f.{col})"
+        )
+    return (
+        f"WITH dim_customer AS ({DIM_CUSTOMER_SQL}), dim_product AS ({DIM_PRODUCT_SQL}), "
+        f"dim_region AS ({DIM_REGION_SQL}), dim_date AS ({DIM_DATE_SQL}), fact_sales AS ({FACT_SALES_SQL}) "
+        + " UNION ALL ".join(parts)
+    )
+
+
+# DuckDB SQL stating the integrity audit of the star built from cleaned_sales.
+STAR_INTEGRITY_SQL = _audit_sql()
