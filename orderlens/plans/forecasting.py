@@ -27,10 +27,12 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily series for every product over the global date range."""
     return build_daily_demand(cleaned_sales(spark, data_dir), ["product_id"])
 
 
 def daily_demand_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily series for every region over the global date range."""
     return build_daily_demand(cleaned_sales(spark, data_dir), ["region"])
 
 
@@ -60,6 +62,7 @@ class ModelRun:
 
 
 def company_split(spark: SparkSession, data_dir: str, test_ratio: float = 0.20) -> DataFrame:
+    """Company feature days labelled train or test (with features)."""
     features = build_feature_matrix(daily_demand(spark, data_dir))
     return m.chronological_split(features, test_ratio)
 
@@ -114,22 +117,26 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_average_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving-average baseline predictions on the company test days."""
     return m.moving_average_backtest(company_split(spark, data_dir))
 
 
 def linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares model fitted on the training days, predicting the test days."""
     split = cut_lineage(company_split(spark, data_dir))
     model = m.fit_linear(split.where(F.col("split") == "train"))
     return m.model_backtest(model, m.LINEAR_REGRESSION, split)
 
 
 def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest fitted on the training days, predicting the test days."""
     split = cut_lineage(company_split(spark, data_dir))
     model = m.fit_forest(split.where(F.col("split") == "train"))
     return m.model_backtest(model, m.RANDOM_FOREST, split)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importances of the fourteen features in the fitted forest."""
     split = cut_lineage(company_split(spark, data_dir))
     model = m.fit_forest(split.where(F.col("split") == "train"))
     return m.feature_importances(model, spark)
@@ -149,6 +156,7 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models of every series ranked by backtest accuracy, champion marked."""
     return m.model_leaderboard(m.forecast_metrics(model_predictions(spark, data_dir)))
 
 
@@ -186,6 +194,7 @@ def _champion_forecast(run: ModelRun, horizon: int, feature_offset: int = 0) ->
 def demand_forecast_table(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON, feature_offset: int = 0
 ) -> tuple[DataFrame, ModelRun]:
+    """History and champion forecast rows (not written), with the model run."""
     run = run_company_models(spark, data_dir)
     future, name, _ = _champion_forecast(run, horizon, feature_offset)
     combined = fc.combine_history(run.series, future, name, horizon)

@@ -51,22 +51,27 @@ def clean_and_save_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension of the cleaned lines: one key per customer id, in order of first sale."""
     return build_dim_customer(cleaned_sales(spark, data_dir))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: attributes from each product's first line, keys in order of first sale."""
     return build_dim_product(cleaned_sales(spark, data_dir))
 
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region dimension: one key per cleaned region name, in order of first sale."""
     return build_dim_region(cleaned_sales(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension: every day from the first to the last order date."""
     return build_dim_date(cleaned_sales(spark, data_dir))
 
 
 def star_folder(spark: SparkSession) -> str:
+    """Folder the star-building job writes to."""
     return f"{work_dir(spark)}/star"
 
 

@@ -33,11 +33,13 @@ def feed_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
 
 
 def stream_state_dir(spark: SparkSession, source: str, glob: str | None) -> str:
+    """State folder of the feed stream over ``source`` (one per source and filter)."""
     tag = hashlib.sha1(f"{source}|{glob}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/streams/feed-{tag}"
 
 
 def process_feed(spark: SparkSession, data_dir: str) -> str:
+    """Process every arrived file of the feed in ``data_dir``; return the state folder."""
     source, glob = feed_source(spark, data_dir)
     state = stream_state_dir(spark, source, glob)
     run_feed_stream(spark, source, state, glob)
