@@ -68,13 +68,34 @@ def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_path = table_path(data_dir, RAW_FEED)
     hub = hub_path(spark, data_dir)
     if not _exists(spark, f"{hub}/_SUCCESS"):
-        stage = f"{hub}-stage-{uuid.uuid4().hex[:8]}"
+        run_id = uuid.uuid4().hex[:8]
+        stage, pending = f"{hub}-stage-{run_id}", f"{hub}-pending-{run_id}"
         cleaned = clean_sales(read_raw_feed(spark, raw_path), stage_path=stage)
-        cleaned.sortWithinPartitions("order_date").write.mode("overwrite").parquet(hub)
+        cleaned.sortWithinPartitions("order_date").write.mode("overwrite").parquet(pending)
         _remove(spark, stage)
+        _publish(spark, pending, hub)
     return spark.read.parquet(hub).select(*CLEAN_COLUMNS)
 
 
+def _publish(spark: SparkSession, pending: str, final: str) -> None:
+    """Move a finished table into place; readers never see a half-written hub.
+
+    If another run published the same hub first, this run's copy is removed.
+    """
+    src, fs = _fs(spark, pending)
+    dst, _ = _fs(spark, final)
+    if fs.exists(dst) and fs.exists(_fs(spark, f"{final}/_SUCCESS")[0]):
+        fs.delete(src, True)
+        return
+    if fs.exists(dst):
+        fs.delete(dst, True)
+    parent = dst.getParent()
+    if not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish {pending} as {final}")
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created during the current run."""
     p, fs = _fs(spark, path)
