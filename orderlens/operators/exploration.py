@@ -34,6 +34,11 @@ def column_overview(sales: DataFrame) -> DataFrame:
     )
 
 
+def preview(sales: DataFrame, rows: int = 5) -> DataFrame:
+    """The first ``rows`` lines in date order, for a look at the data beside the overview."""
+    return sales.orderBy("order_date", *[c for c in sales.columns if c != "order_date"]).limit(rows)
+
+
 def _long_measures(sales: DataFrame) -> DataFrame:
     values = sales.select(*[F.col(m).cast("double").alias(m) for m in MEASURES])
     return values.unpivot([], MEASURES, "measure", "value").where(F.col("value").isNotNull())

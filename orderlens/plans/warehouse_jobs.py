@@ -99,7 +99,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     written.append(("quality_report", f"{out}/output/quality_report", 1))
 
     sales = cleaned_sales(spark, data_dir)
-    write_csv(sales, f"{out}/output/cleaned_sales", sort_by=["order_date"])
+    write_csv(sales, f"{out}/output/cleaned_sales")
     written.append(("cleaned_sales", f"{out}/output/cleaned_sales", sales.count()))
 
     star = write_star(sales, f"{out}/star")
