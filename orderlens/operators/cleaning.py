@@ -148,6 +148,16 @@ def product_price_medians(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .join(wanted, "product_id", "left_semi")
     )
+    return medians_from_histogram(hist)
+
+
+def medians_from_histogram(hist: DataFrame) -> DataFrame:
+    """Median price per product from counts ``product_id, unit_price, n``.
+
+    A running count over each product's distinct prices locates the one or
+    two middle prices; an even count takes their mean, in decimal. The window
+    holds one row per distinct price of a product.
+    """
     w = Window.partitionBy("product_id").orderBy("unit_price")
     # 1-based ranks of the two middle values; equal when the count is odd.
     lo = F.floor((F.col("total") + 1) / 2)

@@ -35,11 +35,17 @@ into batches or on the order files were processed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from orderlens.operators.cleaning import CLEAN_SCHEMA, add_line_measures, keyed_clean_lines, line_key
+from orderlens.operators.cleaning import (
+    CLEAN_SCHEMA,
+    add_line_measures,
+    keyed_clean_lines,
+    line_key,
+    medians_from_histogram,
+)
 from orderlens.operators.quality import QUALITY_COUNT_COLUMNS, line_checks
 from orderlens.sources.feed import BUSINESS_COLUMNS
 
@@ -134,7 +140,7 @@ class FeedStreamProcessor:
             .groupBy("product_id", "unit_price")
             .agg(F.sum("n").alias("n"))
         )
-        medians = _medians(hist)
+        medians = medians_from_histogram(hist)
         filled = unpriced.drop("unit_price").join(medians, "product_id", "left").withColumnRenamed(
             "median_price", "unit_price"
         )
@@ -158,29 +164,6 @@ class FeedStreamProcessor:
         self._write(daily, "daily", batch_id)
 
 
-def _medians(hist: DataFrame) -> DataFrame:
-    """Median price per product from a histogram ``product_id, unit_price, n``."""
-    w = Window.partitionBy("product_id").orderBy("unit_price")
-    ranked = hist.select(
-        "product_id",
-        "unit_price",
-        "n",
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
-        F.sum("n").over(Window.partitionBy("product_id")).alias("total"),
-    )
-    lo = F.floor((F.col("total") + 1) / 2)
-    hi = F.floor(F.col("total") / 2) + 1
-    prev = F.col("upto") - F.col("n")
-    picks = ranked.select(
-        "product_id",
-        F.when((prev < lo) & (lo <= F.col("upto")), F.col("unit_price")).alias("lo_p"),
-        F.when((prev < hi) & (hi <= F.col("upto")), F.col("unit_price")).alias("hi_p"),
-    )
-    return picks.groupBy("product_id").agg(
-        ((F.max("lo_p") + F.max("hi_p")) / 2).cast("decimal(14,4)").alias("median_price")
-    )
-
-
 def _day_delta(rows: DataFrame, sign: int) -> DataFrame:
     kept = rows.where(F.col("unit_price") > 0)
     s = F.lit(sign)
