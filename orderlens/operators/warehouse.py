@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.star import dim_customer, dim_date, dim_product, dim_region, fact_sales, star_integrity
+from orderlens.session import drop_scratch_since, scratch_mark
 
 STAR_TABLES = ["dim_customer", "dim_product", "dim_region", "dim_date", "fact_sales"]
 
@@ -36,6 +37,7 @@ def write_star(sales: DataFrame, folder: str) -> dict[str, DataFrame]:
     year so date-bounded reports prune files. Returns the written tables.
     """
     spark = sales.sparkSession
+    mark = scratch_mark()
     written: dict[str, DataFrame] = {}
     builders = {"dim_customer": dim_customer, "dim_product": dim_product, "dim_region": dim_region, "dim_date": dim_date}
     for name, build in builders.items():
@@ -44,6 +46,7 @@ def write_star(sales: DataFrame, folder: str) -> dict[str, DataFrame]:
     fact = fact_sales(sales, written["dim_customer"], written["dim_product"], written["dim_region"])
     fact.write.mode("overwrite").parquet(f"{folder}/fact_sales")
     written["fact_sales"] = spark.read.parquet(f"{folder}/fact_sales")
+    drop_scratch_since(spark, mark)
     return written
 
 

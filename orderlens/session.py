@@ -47,9 +47,35 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/orderlens"
 
 
+# Scratch folders created by this process, in creation order.
+_SCRATCH: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the work folder for one intermediate table."""
-    return f"{work_dir(spark)}/scratch/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/scratch/{name}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH.append(path)
+    return path
+
+
+def scratch_mark() -> int:
+    """A marker for :func:`drop_scratch_since`."""
+    return len(_SCRATCH)
+
+
+def drop_scratch_since(spark: SparkSession, mark: int) -> None:
+    """Delete the scratch folders this process created after ``mark``.
+
+    Call it once every table read from those folders has been written out.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in _SCRATCH[mark:]:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
+    del _SCRATCH[mark:]
 
 
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
