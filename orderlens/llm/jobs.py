@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.llm.exact_dedup import find_copies
+from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.packing import pack_documents
+from orderlens.llm.quality_rules import judge_quality, train_quality_model
+from orderlens.llm.source_mix import mix_sources
 from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.word_bpe import encoding_digests
 
@@ -34,3 +39,38 @@ def word_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as matrices of packed 2048-token sequences."""
     return pack_documents(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"), seq_len=2048)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document from a model of those that aren't held out.
+
+    A quarter of the documents, chosen by a checksum of their id, is held out
+    of training, so that accuracy can be measured on them.
+    """
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_language_model(docs.where(~held_out))
+    predicted = identify_language(docs, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the quality rules, with a classifier fitted on the labels table."""
+    docs = documents(spark, data_dir)
+    return judge_quality(docs, train_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+
+
+def mixed_document_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of all sources takes."""
+    spans, sizes = mix_sources(documents(spark, data_dir))
+    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return (
+        sizes.join(taken, "doc_id", "left")
+        .withColumn("taken", F.coalesce("taken", F.lit(0)))
+        .select("doc_id", "size", "source_size", "target", "taken")
+    )
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the copy of its text that stays."""
+    return find_copies(documents(spark, data_dir))
