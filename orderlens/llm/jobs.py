@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.exact_dedup import find_copies
+from orderlens.llm.jaccard_join import similar_components
 from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.quality_rules import judge_quality, train_quality_model
@@ -74,3 +75,8 @@ def mixed_document_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays."""
     return find_copies(documents(spark, data_dir))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their four-word runs."""
+    return similar_components(documents(spark, data_dir), width=4, percent=85)
