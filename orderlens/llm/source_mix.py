@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.features import PLACES, spread
 from orderlens.llm.texts import WORD_PATTERN, text_or_empty
 from orderlens.operators.keys import running_total
+from orderlens.session import stage_table
 
 SHARD_SLOTS = 1 << 16
 
@@ -129,7 +130,7 @@ def mix_sources(
     row per source; their number must be one that a list of weights can have.
     """
     spark = docs.sparkSession
-    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    sized = stage_table(docs.select("doc_id", "source", word_count().alias("size")), "mix-sizes")
     placed = running_total(sized, [F.col("source").asc_nulls_last(), F.col("doc_id"), F.col("size")], "size", "end")
 
     found = {r["source"]: r["size"] for r in placed.groupBy("source").agg(F.sum("size").alias("size")).collect()}
@@ -204,4 +205,5 @@ def draw_slots(docs: DataFrame, plan: MixPlan) -> DataFrame:
                     }
                 )
 
-    return numbered.mapInArrow(fill, "shard bigint, slot bigint, number int, block bigint")
+    # Spark guesses the size of these rows from that of the few draws, and would broadcast them.
+    return numbered.mapInArrow(fill, "shard bigint, slot bigint, number int, block bigint").hint("merge")
