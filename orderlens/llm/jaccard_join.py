@@ -7,9 +7,11 @@ part holds at most one of these differences. Each part is cut into thirds, and
 at least two of its thirds are then the same in both sets. Every pair of thirds
 is hashed to one signature, so similar sets always share one.
 
-The sets that share signatures with the same smallest set form a group. Groups
-are compared exactly, with their n-grams as columns of a matrix; large ones in
-blocks. Only links that tie components together are written, never all pairs.
+Most signatures belong to few sets. Their pairs are candidates if small profiles
+of the two sets don't rule them out. The sets of a frequent signature form a
+group around the smallest of them instead. Groups are compared exactly, with
+their n-grams as columns of a matrix; large ones in blocks. Only links that tie
+components together are written, never all pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,10 @@ from orderlens.session import stage_table
 _THIRDS = 3
 #: Sizes of the largest and smallest set of a band differ by about this factor.
 _BAND = 1.5
+#: Sets with one signature up to which all of their pairs are candidates.
+FEW = 8
+#: Parts of the domain that a set's profile counts.
+PROFILE = 128
 #: Elements that the sets of one block may have together.
 BLOCK_ELEMENTS = 1 << 20
 
@@ -90,28 +97,39 @@ class Signatures:
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, the size of its set, and a 128-bit hash of the set (null if it is empty)."""
+    """``doc_id``, its set's size, a 128-bit hash of the set (null if it is empty), and its profile.
+
+    The profile counts the set's elements in each of ``PROFILE`` parts of the
+    domain, up to 255. Two sets differ by at least as much as their profiles.
+    """
 
     def measure(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in source:
-            rows = []
+            sizes, highs, lows, profiles = [], [], [], []
             for text in each_string(batch.column("text")):
                 own = shingler.shingles(text)
-                high, low = (int((spread(own + place)).sum(dtype=np.uint64).view(np.int64)) for place in PLACES[:2])
-                rows.append((len(own), high, low) if len(own) else (0, None, None))
-            sizes, highs, lows = zip(*rows, strict=True) if rows else ((), (), ())
-            columns = {"n_shingles": sizes, "high": highs, "low": lows}
-            arrays = {name: pa.array(own, pa.int64()) for name, own in columns.items()}
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | arrays)
-
-    return docs.mapInArrow(measure, "doc_id bigint, n_shingles bigint, high bigint, low bigint")
-
-
-def candidate_stars(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Distinct pairs ``(center, doc_id)``: two sets with a common signature, ``center`` its smallest id.
-
-    A task sends the signatures of equal sets once.
+                high, low = (int(spread(own + place).sum(dtype=np.uint64).view(np.int64)) for place in PLACES[:2])
+                sizes.append(len(own))
+                highs.append(high if len(own) else None)
+                lows.append(low if len(own) else None)
+                parts = np.bincount((own % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
+                profiles.append(np.minimum(parts, 255).astype(np.uint8).tobytes())
+            whole = {"n_shingles": sizes, "high": highs, "low": lows}
+            arrays = {name: pa.array(own, pa.int64()) for name, own in whole.items()}
+            columns = {"doc_id": batch.column("doc_id")} | arrays | {"profile": pa.array(profiles, pa.binary())}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.mapInArrow(measure, "doc_id bigint, n_shingles bigint, high bigint, low bigint, profile binary")
+
+
+def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``center``, ``doc_id`` and ``grouped`` for sets with a common signature.
+
+    Up to ``FEW`` sets with one signature give all their pairs. Of more sets
+    each is paired with the smallest id alone, as one group to be compared
+    together, and ``grouped`` is true. A task sends the signatures of equal
+    sets once.
     """
 
     def sign(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +138,7 @@ def candidate_stars(docs: DataFrame, width: int, percent: int) -> DataFrame:
             ids, found = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), each_string(batch.column("text"))):
                 own = shingler.shingles(text)
-                if not len(own) or (mark := hash(own.tobytes())) in seen:
+                if not len(own) or (mark := xxhash.xxh3_128_digest(own.tobytes())) in seen:
                     continue
                 seen.add(mark)
                 ids.append(doc_id)
@@ -134,23 +152,65 @@ def candidate_stars(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     }
                 )
 
-    def tie(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by signature and id, so a signature's first row is its centre."""
-        last = center = None
+    def pair(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by signature and id. The last ``FEW`` rows are carried into the next batch."""
+        signature, doc_id, place, center = (np.empty(0, np.int64) for _ in range(4))
         for batch in source:
-            signature, doc_id = batch.column("signature").to_numpy(), batch.column("doc_id").to_numpy()
-            if not len(signature):
-                continue
-            first = np.append(signature[0] != last, signature[1:] != signature[:-1])
-            began = np.maximum.accumulate(np.where(first, np.arange(len(first)), -1))
-            centers = np.where(began < 0, 0 if center is None else center, doc_id[began])
-            last, center = signature[-1], centers[-1]
-            pairs = np.unique(np.stack([centers, doc_id])[:, centers != doc_id], axis=1)
-            yield pa.RecordBatch.from_pydict({"center": pairs[0], "doc_id": pairs[1]})
+            old = len(signature)
+            signature = np.append(signature, batch.column("signature").to_numpy())
+            doc_id = np.append(doc_id, batch.column("doc_id").to_numpy())
+            row = np.arange(len(signature))
+            first = np.append(True, signature[1:] != signature[:-1])
+            start = np.maximum.accumulate(np.where(first, row, 0))
+            if old:  # the carried rows may begin inside a run of one signature
+                carried = signature == signature[0]
+                place = np.where(carried, place[0] + row, row - start)
+                center = np.where(carried, center[0], doc_id[start])
+            else:
+                place, center = row - start, doc_id[start]
+            pairs = []
+            for back in range(1, FEW):
+                later = row[max(old, back) :]
+                later = later[signature[later] == signature[later - back]]
+                pairs.append(np.stack([doc_id[later - back], doc_id[later], np.zeros(len(later), np.int64)]))
+            many = row[old:][place[old:] >= FEW]
+            begun = many[place[many] == FEW]
+            many = np.concatenate([many, *(begun - back for back in range(1, FEW))])
+            pairs.append(np.stack([center[many], doc_id[many], np.ones(len(many), np.int64)]))
+            found = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            yield pa.RecordBatch.from_pydict({"center": found[0], "doc_id": found[1], "grouped": found[2] == 1})
+            signature, doc_id, place, center = (own[-FEW:] for own in (signature, doc_id, place, center))
 
     signed = docs.mapInArrow(sign, "signature bigint, doc_id bigint")
     by_signature = signed.repartition(F.col("signature")).sortWithinPartitions("signature", "doc_id")
-    return by_signature.mapInArrow(tie, "center bigint, doc_id bigint").distinct()
+    pairs = by_signature.mapInArrow(pair, "center bigint, doc_id bigint, grouped boolean")
+    return pairs.groupBy("center", "doc_id").agg(F.max("grouped").alias("grouped"))
+
+
+def drop_unlike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs(center, node, grouped)`` without those whose profiles prove that they aren't similar.
+
+    Pairs of a group stay, as their members must be compared with each other too.
+    """
+
+    def check(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            if not batch.num_rows:
+                continue
+            a, b = (
+                np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
+                for name in ("center_profile", "node_profile")
+            )
+            apart = np.abs(a - b).sum(axis=1)
+            sizes = batch.column("center_size").to_numpy() + batch.column("node_size").to_numpy()
+            close = (100 + percent) * apart <= (100 - percent) * sizes
+            keep = pa.array(close | batch.column("grouped").to_numpy(zero_copy_only=False))
+            yield batch.select(["center", "node"]).filter(keep)
+
+    def side(name: str) -> DataFrame:
+        return sets.selectExpr(f"node as {name}", f"profile as {name}_profile", f"n_shingles as {name}_size")
+
+    return pairs.join(side("center"), "center").join(side("node"), "node").mapInArrow(check, "center bigint, node bigint")
 
 
 def similar(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> np.ndarray:
@@ -236,27 +296,30 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     sized = stage_table(shingle_sets(docs, width), "shingle-sets")
     first = sized.where("high is not null").groupBy("high", "low").agg(F.min("doc_id").alias("node"))
     nodes = stage_table(
-        sized.join(first, ["high", "low"], "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")),
+        sized.join(first, ["high", "low"], "left").select(
+            "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"), "profile"
+        ),
         "shingle-nodes",
     )
 
     def node_of(name: str) -> DataFrame:
         return nodes.select(F.col("doc_id").alias(name), F.col("node").alias(f"{name}_node")).distinct()
 
-    stars = (
-        candidate_stars(docs, width, percent)
+    pairs = (
+        candidate_pairs(docs, width, percent)
         .join(node_of("center"), "center")
         .withColumnRenamed("doc_id", "member")
         .join(node_of("member"), "member")
-        .select(F.col("center_node").alias("center"), F.col("member_node").alias("node"))
-        .where("center != node")
-        .distinct()
+        .where("center_node != member_node")
+        .groupBy(F.col("center_node").alias("center"), F.col("member_node").alias("node"))
+        .agg(F.max("grouped").alias("grouped"))
     )
-    stars = stage_table(stars, "similar-stars")
+    sets = nodes.where("doc_id = node").select("node", "n_shingles", "profile").dropDuplicates(["node"])
+    stars = stage_table(drop_unlike(pairs, sets, percent), "similar-stars")
     members = stars.union(stars.select("center", F.col("center").alias("node")).distinct())
 
     texts = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
-    sizes = nodes.where("doc_id = node").select("node", "n_shingles").distinct()
+    sizes = sets.select("node", "n_shingles")
     texts = stage_table(texts.withColumnRenamed("doc_id", "node").join(sizes, "node"), "similar-texts")
     members = members.join(texts.select("node", "n_shingles"), "node")
     blocks = members.groupBy("center").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
