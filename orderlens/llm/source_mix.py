@@ -10,6 +10,7 @@ joined by block number. Only numbers are shuffled, never texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -207,3 +208,34 @@ def draw_slots(docs: DataFrame, plan: MixPlan) -> DataFrame:
 
     # Spark guesses the size of these rows from that of the few draws, and would broadcast them.
     return numbered.mapInArrow(fill, "shard bigint, slot bigint, number int, block bigint").hint("merge")
+
+
+def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The texts of ``spans`` cut out of ``docs``, one row per span, with the columns of ``docs``.
+
+    White space between the words of a span stays as it is. ``n_chars``, where
+    ``docs`` has it, becomes the length of the piece.
+    """
+    word = re.compile(WORD_PATTERN)
+
+    def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for start in range(0, batch.num_rows, 500):
+                some = batch.slice(start, 500)
+                pieces, rows = [], []
+                for row, (text, takes) in enumerate(zip(some.column("text").to_pylist(), some.column("_spans").to_pylist())):
+                    bounds = [m.span() for m in word.finditer(text)]
+                    pieces += [text[bounds[t["first"]][0] : bounds[t["first"] + t["n"] - 1][1]] for t in takes]
+                    rows += [row] * len(takes)
+                own = some.take(pa.array(rows, pa.int32()))
+                columns = {name: own.column(name) for name in names} | {"text": pa.array(pieces, pa.string())}
+                if "n_chars" in names:
+                    columns["n_chars"] = pa.array(map(len, pieces), own.column("n_chars").type)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    names = docs.columns
+    spans = spans.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("shard", "slot", F.col("first_word").alias("first"), F.col("n_words").alias("n"))))
+        .alias("_spans")
+    )
+    return docs.where("text is not null").join(spans.hint("merge"), "doc_id").select(*names, "_spans").mapInArrow(cut, docs.schema)
