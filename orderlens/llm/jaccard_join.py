@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,13 @@ from orderlens.session import stage_table
 
 _THIRDS = 3
 #: Sizes of the largest and smallest set of a band differ by about this factor.
-_BAND = 1.5
+_BAND = 1.25
 #: Sets with one signature up to which all of their pairs are candidates.
 FEW = 8
 #: Parts of the domain that a set's profile counts.
 PROFILE = 128
+#: Sets of a group up to which profiles are compared before texts are fetched.
+SCREENED = 4096
 #: Elements that the sets of one block may have together.
 BLOCK_ELEMENTS = 1 << 20
 
@@ -187,30 +189,53 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return pairs.groupBy("center", "doc_id").agg(F.max("grouped").alias("grouped"))
 
 
+def may_be_similar(profiles: np.ndarray, sizes: np.ndarray, rows: slice, percent: int) -> np.ndarray:
+    """Whether each set of ``rows`` can be similar to each of all sets, by their profiles."""
+    apart = np.zeros((len(profiles[rows]), len(profiles)), np.int32)
+    for part in range(PROFILE):
+        apart += np.abs(profiles[rows, part][:, None] - profiles[:, part])
+    return (100 + percent) * apart <= (100 - percent) * (sizes[rows][:, None] + sizes)
+
+
 def drop_unlike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs(center, node, grouped)`` without those whose profiles prove that they aren't similar.
+    """The members ``(center, node)`` of each group that may be similar to another member.
 
-    Pairs of a group stay, as their members must be compared with each other too.
+    ``pairs`` has ``center``, ``node`` and ``grouped``. A pair that isn't part
+    of a frequent signature's group stands for itself. The centre is a member
+    of its own group. Groups of more than ``SCREENED`` sets stay as they are.
     """
 
     def check(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            if not batch.num_rows:
+        """Rows come sorted by group, so each group is in memory for itself."""
+        rows = (row for batch in source for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        kept: list[tuple[int, int]] = []
+        for (center, _), group in groupby(rows, key=lambda row: row[:2]):
+            members = list(islice(group, SCREENED + 1))
+            if len(members) > SCREENED:
+                for member in chain(members, group):
+                    kept.append((center, member[2]))
+                    if len(kept) > 50_000:
+                        yield _pairs(kept, "center", "node")
+                        kept = []
                 continue
-            a, b = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
-                for name in ("center_profile", "node_profile")
-            )
-            apart = np.abs(a - b).sum(axis=1)
-            sizes = batch.column("center_size").to_numpy() + batch.column("node_size").to_numpy()
-            close = (100 + percent) * apart <= (100 - percent) * sizes
-            keep = pa.array(close | batch.column("grouped").to_numpy(zero_copy_only=False))
-            yield batch.select(["center", "node"]).filter(keep)
-
-    def side(name: str) -> DataFrame:
-        return sets.selectExpr(f"node as {name}", f"profile as {name}_profile", f"n_shingles as {name}_size")
-
-    return pairs.join(side("center"), "center").join(side("node"), "node").mapInArrow(check, "center bigint, node bigint")
+            sizes = np.array([member[3] for member in members])
+            profiles = np.frombuffer(b"".join(member[4] for member in members), np.uint8)
+            profiles = profiles.reshape(-1, PROFILE).astype(np.int32)
+            for start in range(0, len(members), 256):
+                some = slice(start, start + 256)
+                company = may_be_similar(profiles, sizes, some, percent).sum(axis=1) > 1  # each is like itself
+                kept += [(center, members[start + i][2]) for i in np.flatnonzero(company).tolist()]
+            if len(kept) > 50_000:
+                yield _pairs(kept, "center", "node")
+                kept = []
+        yield _pairs(kept, "center", "node")
+
+    # A single pair is a group under its node's name; the sets of a centre's frequent signatures are one under -1.
+    groups = pairs.select("center", F.when(F.col("grouped"), -1).otherwise(F.col("node")).alias("name"), "node")
+    groups = groups.union(groups.select("center", "name", F.col("center").alias("node")).distinct())
+    keyed = groups.join(sets, "node").select("center", "name", "node", "n_shingles", "profile")
+    sorted_groups = keyed.repartition("center", "name").sortWithinPartitions("center", "name")
+    return sorted_groups.mapInArrow(check, "center bigint, node bigint").distinct()
 
 
 def similar(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> np.ndarray:
@@ -266,16 +291,15 @@ def compare_blocks(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatc
                 left, right = np.nonzero(similar(sets, asked, percent))
                 edges += {(ids[asked[a]], components[b]) for a, b in zip(left.tolist(), right.tolist(), strict=True)}
             if len(edges) > 10_000:
-                yield _edges(edges)
+                yield _pairs(edges, "a", "b")
                 edges = []
-        yield _edges(edges)
+        yield _pairs(edges, "a", "b")
 
     return compare
 
 
-def _edges(edges: list[tuple[int, int]]) -> pa.RecordBatch:
-    pairs = np.array(edges, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
+def _pairs(rows: list[tuple[int, int]], *names: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(dict(zip(names, np.array(rows, np.int64).reshape(-1, 2).T, strict=True)))
 
 
 def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -315,8 +339,7 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         .agg(F.max("grouped").alias("grouped"))
     )
     sets = nodes.where("doc_id = node").select("node", "n_shingles", "profile").dropDuplicates(["node"])
-    stars = stage_table(drop_unlike(pairs, sets, percent), "similar-stars")
-    members = stars.union(stars.select("center", F.col("center").alias("node")).distinct())
+    members = stage_table(drop_unlike(pairs, sets, percent), "similar-stars")
 
     texts = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
     sizes = sets.select("node", "n_shingles")
