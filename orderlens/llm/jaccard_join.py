@@ -80,7 +80,7 @@ class Signatures:
     def _in_band(self, elements: np.ndarray, band: int) -> np.ndarray:
         differences = (100 - self.percent) * 2 * self.most[band] // (100 + self.percent)
         needed = differences // 2 + 1
-        spare = needed // 10
+        spare = needed // 8
         parts = needed + spare
         mixed = spread(elements + np.uint64(band))
         place = ((mixed >> np.uint64(32)) * np.uint64(parts * _THIRDS)) >> np.uint64(32)
@@ -92,10 +92,12 @@ class Signatures:
         others = third.sum(axis=1, keepdims=True, dtype=np.uint64) - third
         number = np.arange(parts * _THIRDS, dtype=np.uint64).reshape(parts, _THIRDS) + np.uint64(band << 40)
         signatures = spread(others * PLACES[0] + number * PLACES[1])
-        # At least spare + 1 parts agree. Pairs of thirds with under two elements say little,
-        # and can be left out as long as no more than the spare parts have any.
-        telling = count.sum(axis=1, keepdims=True) - count >= 2
-        return signatures.ravel() if (~telling).any(axis=1).sum() > spare else signatures[telling]
+        # At least spare + 1 parts agree. Pairs of thirds with few elements say little, and go
+        # as long as they spoil no more than the spare parts: of two sets, the one with the
+        # higher limit has an agreeing part that is above the limits of both.
+        size = count.sum(axis=1, keepdims=True) - count
+        limit = np.partition(size.min(axis=1), spare)[spare]
+        return signatures[size >= limit]
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
