@@ -23,9 +23,9 @@ def is_number_text(col: Column | str) -> Column:
 
 
 def parse_double(col: Column | str) -> Column:
-    """Parse text to double; NULL when it is not a number."""
+    """Parse text to double; NULL when it is not a number. Negative zero becomes zero."""
     c = _col(col)
-    return F.when(is_number_text(c), c.try_cast("double"))
+    return F.when(is_number_text(c), c.try_cast("double") + F.lit(0.0))
 
 
 def parse_decimal(col: Column | str, precision: int, scale: int) -> Column:

@@ -184,11 +184,12 @@ def impute_prices(lines: DataFrame) -> DataFrame:
     """Steps 5-6: fill NULL prices with the product median, then drop bad prices.
 
     Only the lines without a price meet the medians in a join; priced lines,
-    the vast majority, pass straight through without a shuffle.
+    the vast majority, pass straight through without a shuffle. A line whose
+    product is unknown or never had a price can't get one, and is dropped.
     """
     medians = product_price_medians(lines)
     unpriced = lines.where(F.col("unit_price").isNull())
-    filled = unpriced.join(medians, "product_id", "left").select(
+    filled = unpriced.join(medians, "product_id").select(
         *[F.col("median_price").alias(c) if c == "unit_price" else F.col(c) for c in lines.columns]
     )
     priced = lines.where(F.col("unit_price").isNotNull())

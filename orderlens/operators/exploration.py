@@ -44,6 +44,12 @@ def _long_measures(sales: DataFrame) -> DataFrame:
     return values.unpivot([], MEASURES, "measure", "value").where(F.col("value").isNotNull())
 
 
+def _every_measure(described: DataFrame) -> DataFrame:
+    """``described`` with a row for each of the seven measures; one without values has count 0."""
+    names = described.sparkSession.createDataFrame([(m,) for m in MEASURES], "measure string")
+    return names.join(described, "measure", "left").fillna(0, subset=["count"])
+
+
 def exact_quantiles(long: DataFrame, probs: list[float] = QUARTILES) -> DataFrame:
     """Exact quantiles per ``measure`` by linear interpolation between order statistics.
 
@@ -100,7 +106,7 @@ def describe_measures(sales: DataFrame) -> DataFrame:
     quarts = exact_quantiles(long)
     joined = stats.join(quarts, "measure", "left")
     r = [round_half_even(c, 2).alias(c) for c in ["mean", "std", "min", "p25", "p50", "p75", "max"]]
-    return joined.select("measure", "count", *r)
+    return _every_measure(joined.select("measure", "count", *r))
 
 
 def approx_measure_quartiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -115,13 +121,8 @@ def approx_measure_quartiles(sales: DataFrame, accuracy: int = 10000) -> DataFra
         F.count(F.lit(1)).cast("bigint").alias("count"),
         F.percentile_approx("value", QUARTILES, accuracy).alias("_q"),
     )
-    return agg.select(
-        "measure",
-        "count",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
-    )
+    quartiles = [F.col("_q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75"])]
+    return _every_measure(agg.select("measure", "count", *quartiles))
 
 
 def _measure_union(body: str) -> str:

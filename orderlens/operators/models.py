@@ -103,12 +103,7 @@ def moving_average_backtest(split: DataFrame, keys: list[str] | None = None, tar
         test = test.join(tail_mean(split, keys, target=target), keys, "left")
     else:
         test = test.withColumn("_tail_mean", tail_mean(split, keys, target=target).select("_tail_mean").scalar())
-    # The trailing 7-day mean is the prediction; a table without that column
-    # (or with it entirely NULL) falls back to yesterday's value.
-    feature = "rolling_mean_7"
-    if feature not in test.columns or split.where(F.col(feature).isNotNull()).limit(1).count() == 0:
-        feature = "lag_1"
-    pred = F.greatest(F.coalesce(F.col(feature), F.col("_tail_mean"), F.lit(0.0)), F.lit(0.0))
+    pred = F.greatest(F.coalesce("rolling_mean_7", "_tail_mean", F.lit(0.0)), F.lit(0.0))
     return test.select(
         *keys, F.lit(MOVING_AVERAGE).alias("model"), "order_date", F.col(target).alias("y_true"), pred.alias("y_pred")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import orders, pct, pct_2, ratio_or_zero
@@ -368,38 +368,20 @@ def sales_measures(sales: DataFrame, by: list[str], where=None) -> DataFrame:
     )
 
 
-def approx_order_counts(sales: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_order_counts(sales: DataFrame, precision: int = 14) -> DataFrame:
     """Approximate distinct orders and customers per region and month, exact revenue.
 
-    HyperLogLog++ sketches merge map-side, so the cost does not grow with the
-    number of distinct ids in a group. A sketch can be off by one id in a very
-    small group (two ids sharing a register), which is a large relative error
-    there; groups whose estimate is under ``exact_below`` are therefore counted
-    exactly. Only their lines take part in the exact count, so the work of the
-    large groups, where the volume is, stays approximate.
+    Every group has one sketch of ``2 ** precision`` registers at most, merged
+    map-side, so the cost doesn't grow with the number of distinct ids. Small
+    sketches are sparse and practically exact.
     """
     d = F.col("order_date")
-    group = ["region", "year", "month"]
-    keyed = sales.select(
-        "region", F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"),
-        "order_id", "customer_id", "sales",
-    )
-    approx = keyed.groupBy(*group).agg(
-        F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
+
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(precision))).cast("bigint")
+
+    return sales.groupBy("region", F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month")).agg(
+        distinct("order_id").alias("approx_orders"),
+        distinct("customer_id").alias("approx_customers"),
         F.sum("sales").alias("revenue"),
     )
-    small = approx.where(
-        (F.col("approx_orders") < exact_below) | (F.col("approx_customers") < exact_below)
-    ).select(*group)
-    exact = (
-        keyed.join(small, group, "left_semi")
-        .groupBy(*group)
-        .agg(orders().cast("bigint").alias("_o"), F.count_distinct("customer_id").cast("bigint").alias("_c"))
-    )
-    return approx.join(exact, group, "left").select(
-        *group,
-        F.coalesce("_o", "approx_orders").alias("approx_orders"),
-        F.coalesce("_c", "approx_customers").alias("approx_customers"),
-        "revenue",
-    )
