@@ -40,6 +40,8 @@ FEW = 8
 PROFILE = 128
 #: Sets of a group up to which profiles are compared before texts are fetched.
 SCREENED = 4096
+#: Differences of profiles that are worked out at once, few enough for a processor's cache.
+PROFILE_CELLS = 1 << 18
 #: Elements that the sets of one block may have together.
 BLOCK_ELEMENTS = 1 << 20
 
@@ -193,9 +195,8 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def may_be_similar(profiles: np.ndarray, sizes: np.ndarray, rows: slice, percent: int) -> np.ndarray:
     """Whether each set of ``rows`` can be similar to each of all sets, by their profiles."""
-    apart = np.zeros((len(profiles[rows]), len(profiles)), np.int32)
-    for part in range(PROFILE):
-        apart += np.abs(profiles[rows, part][:, None] - profiles[:, part])
+    # 128 differences of at most 255 stay within 16 bits.
+    apart = np.abs(profiles[rows, None] - profiles).sum(axis=2, dtype=np.int16).astype(np.int64)
     return (100 + percent) * apart <= (100 - percent) * (sizes[rows][:, None] + sizes)
 
 
@@ -222,9 +223,10 @@ def drop_unlike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 continue
             sizes = np.array([member[3] for member in members])
             profiles = np.frombuffer(b"".join(member[4] for member in members), np.uint8)
-            profiles = profiles.reshape(-1, PROFILE).astype(np.int32)
-            for start in range(0, len(members), 256):
-                some = slice(start, start + 256)
+            profiles = profiles.reshape(-1, PROFILE).astype(np.int16)
+            step = max(1, PROFILE_CELLS // profiles.size)
+            for start in range(0, len(members), step):
+                some = slice(start, start + step)
                 company = may_be_similar(profiles, sizes, some, percent).sum(axis=1) > 1  # each is like itself
                 kept += [(center, members[start + i][2]) for i in np.flatnonzero(company).tolist()]
             if len(kept) > 50_000:
