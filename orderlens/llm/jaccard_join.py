@@ -42,6 +42,8 @@ PROFILE = 128
 SCREENED = 4096
 #: Differences of profiles that are worked out at once, few enough for a processor's cache.
 PROFILE_CELLS = 1 << 18
+#: Bits of the map that screens texts by id, 16 MB in all, and of each of its rows.
+SCREEN_BITS, SCREEN_ROW_BITS = 1 << 27, 1 << 15
 #: Elements that the sets of one block may have together.
 BLOCK_ELEMENTS = 1 << 20
 
@@ -242,6 +244,23 @@ def drop_unlike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sorted_groups.mapInArrow(check, "center bigint, node bigint").distinct()
 
 
+def screen_by_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids(doc_id)``, and maybe some others.
+
+    It saves a following join the shuffle of most texts. The ids are marked in a
+    bit map that is broadcast, at most ``SCREEN_BITS`` however many there are. With
+    very many ids more of the other rows pass; none that is wanted is lost.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(SCREEN_BITS))
+    row = F.floor(place / SCREEN_ROW_BITS).alias("map_row")
+    bit = (place % SCREEN_ROW_BITS).alias("map_bit")
+    marked = ids.select(row, bit).repartition("map_row").groupBy("map_row")
+    bit_map = marked.agg(F.bitmap_construct_agg("map_bit").alias("map_bits"))
+    byte = F.conv(F.hex(F.expr("substring(map_bits, int(map_bit div 8) + 1, 1)")), 16, 10).cast("bigint")
+    placed = docs.select("*", row, bit).join(F.broadcast(bit_map), "map_row")
+    return placed.where(F.getbit(byte, (F.col("map_bit") % 8).cast("int")) == 1).select(docs.columns)
+
+
 def similar(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> np.ndarray:
     """Whether each set of ``rows`` (positions) is similar to each of all ``sets``, as a matrix."""
     sizes = np.array([len(own) for own in sets])
@@ -345,7 +364,8 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     sets = nodes.where("doc_id = node").select("node", "n_shingles", "profile").dropDuplicates(["node"])
     members = stage_table(drop_unlike(pairs, sets, percent), "similar-stars")
 
-    texts = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    wanted = members.select(F.col("node").alias("doc_id"))
+    texts = screen_by_id(docs, wanted).join(wanted.distinct(), "doc_id").dropDuplicates(["doc_id"])
     sizes = sets.select("node", "n_shingles")
     texts = stage_table(texts.withColumnRenamed("doc_id", "node").join(sizes, "node"), "similar-texts")
     members = members.join(texts.select("node", "n_shingles"), "node")

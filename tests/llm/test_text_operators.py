@@ -15,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from orderlens.llm.exact_dedup import find_copies, grow_directory
-from orderlens.llm.jaccard_join import similar_components
+from orderlens.llm.jaccard_join import screen_by_id, similar_components
 from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.packing import best_fit_decreasing, pack_documents
 from orderlens.llm.preferences import format_preferences
@@ -131,6 +131,16 @@ def test_similar_texts_against_all_pairs(spark, width, percent):
     assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == list(zip(map(len, sets), label))
 
 
+def test_similar_texts_are_screened_by_id(spark):
+    docs = spark.range(-20_000, 20_000).selectExpr("id as doc_id", "'a' as text")
+    wanted = docs.where("doc_id % 7 = 0").select("doc_id")
+    passed = {row.doc_id for row in screen_by_id(docs, wanted).collect()}
+    asked = {i for i in range(-20_000, 20_000) if i % 7 == 0}
+    assert asked <= passed
+    assert len(passed - asked) < 100
+    assert screen_by_id(docs, wanted.limit(0)).count() == 0
+
+
 def test_sources_get_their_shares(spark):
     texts = [" ".join(words(i, 40 + i)) for i in range(90)] + [None, ""]
     sources = [(None,) if i % 9 == 0 else ("big",) if i % 3 else ("small",) for i in range(92)]
