@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.cleaning import CLEAN_COLUMNS
 from orderlens.operators.star import dim_customer, dim_date, dim_product, dim_region, fact_sales, star_integrity
 from orderlens.session import drop_scratch_since, scratch_mark
 
@@ -33,8 +36,7 @@ def write_star(sales: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the star under ``folder`` (one Parquet table each, replacing old ones).
 
     Dimensions are written first and the fact is keyed from the written
-    dimensions, so keys are fixed once on disk. The fact is partitioned by
-    year so date-bounded reports prune files. Returns the written tables.
+    dimensions, so keys are fixed once on disk. Returns the written tables.
     """
     spark = sales.sparkSession
     mark = scratch_mark()
@@ -79,47 +81,24 @@ def require_clean_star(tables: dict[str, DataFrame]) -> DataFrame:
     return audit
 
 
-def flatten_star(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows with their natural keys and product attributes, as sales lines.
+def flatten_star(
+    tables: dict[str, DataFrame], dimensions: Sequence[str] = ("date", "customer", "product", "region")
+) -> DataFrame:
+    """Fact rows as sales lines, with the natural columns of the named ``dimensions``.
 
-    Category, name and cost come from the product dimension (each product's
-    first line). Natural values are resolved for the distinct
-    (customer, product, region) key combinations, and the fact meets them in
-    one NULL-safe join; the date dimension, one row per calendar day of the
-    span, is broadcast.
+    Category and name come from the product dimension (each product's first
+    line). Each dimension is one join on its surrogate key, and a report names
+    only those it needs: without any, the fact is read without a join.
     """
-    f = tables["fact_sales"]
-    d = tables["dim_date"].select("date_key", F.col("full_date").alias("order_date"))
-    c = tables["dim_customer"]
-    p = tables["dim_product"].select("product_key", "product_id", "product_name", "category")
-    r = tables["dim_region"].select("region_key", F.col("region_name").alias("region"))
-    keys = ["customer_key", "product_key", "region_key"]
-    combos = (
-        f.select(*keys).distinct()
-        .join(c, "customer_key", "left")
-        .join(p, "product_key", "left")
-        .join(r, "region_key", "left")
-        .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "customer_id", "product_id", "product_name",
-                "category", "region")
-    )
-    match = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        match = cond if match is None else match & cond
-    joined = f.join(F.broadcast(d), "date_key", "left").join(combos, match, "left")
-    return joined.select(
-        "order_id",
-        "order_date",
-        "customer_id",
-        "product_id",
-        "product_name",
-        "category",
-        "region",
-        F.col("quantity").cast("decimal(12,3)").alias("quantity"),
-        "unit_price",
-        "discount",
-        "cost",
-        "sales",
-        "profit",
-        "profit_margin",
-    )
+    lines = tables["fact_sales"]
+    attributes = {
+        "date": ("date_key", [F.col("full_date").alias("order_date")]),
+        "customer": ("customer_key", ["customer_id"]),
+        "product": ("product_key", ["product_id", "product_name", "category"]),
+        "region": ("region_key", [F.col("region_name").alias("region")]),
+    }
+    for name in dimensions:
+        key, columns = attributes[name]
+        lines = lines.join(tables[f"dim_{name}"].select(key, *columns), key, "left")
+    lines = lines.withColumn("quantity", F.col("quantity").cast("decimal(12,3)"))
+    return lines.select(*[c for c in CLEAN_COLUMNS if c in lines.columns])

@@ -162,9 +162,9 @@ def jdbc_star_sync(spark: SparkSession, data_dir: str, num_partitions: int = 8)
     return back["fact_sales"]
 
 
-def _saved(fn):
+def _saved(fn, *dimensions: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(flatten_star(shared_star(spark, data_dir)))
+        return fn(flatten_star(shared_star(spark, data_dir), dimensions))
 
     job.__name__ = fn.__name__
     job.__doc__ = f"Saved report over the star: {fn.__name__.replace('_', ' ')}."
@@ -177,15 +177,15 @@ total_orders = _saved(sr.total_orders)
 total_units_sold = _saved(sr.total_units_sold)
 avg_order_value = _saved(sr.avg_order_value)
 overall_margin = _saved(sr.overall_margin)
-monthly_revenue = _saved(sr.monthly_revenue)
-monthly_profit = _saved(sr.monthly_profit)
-category_revenue = _saved(sr.category_revenue)
-category_profit = _saved(sr.category_profit)
-top10_products = _saved(sr.top10_products)
-bottom10_products = _saved(sr.bottom10_products)
-top10_customers = _saved(sr.top10_customers)
-region_revenue_share = _saved(sr.region_revenue_share)
-region_profit = _saved(sr.region_profit)
+monthly_revenue = _saved(sr.monthly_revenue, "date")
+monthly_profit = _saved(sr.monthly_profit, "date")
+category_revenue = _saved(sr.category_revenue, "product")
+category_profit = _saved(sr.category_profit, "product")
+top10_products = _saved(sr.top10_products, "product")
+bottom10_products = _saved(sr.bottom10_products, "product")
+top10_customers = _saved(sr.top10_customers, "customer")
+region_revenue_share = _saved(sr.region_revenue_share, "region")
+region_profit = _saved(sr.region_profit, "region")
 
 
 __all__ = [

@@ -38,6 +38,17 @@ def test_fact_rows_equal_cleaned_rows(small):
     assert_same_rows(rows_of(flatten_star(star).select(*cols)), rows_of(expected))
 
 
+def test_reports_join_only_their_dimensions(small):
+    _, star, _ = small
+    every = flatten_star(star)
+    for name, dimensions in [("total_revenue", []), ("monthly_profit", ["date"]), ("category_profit", ["product"]),
+                             ("top10_customers", ["customer"]), ("region_revenue_share", ["region"])]:
+        report = SAVED_REPORTS[name]
+        assert_same_rows(rows_of(report(flatten_star(star, dimensions))), rows_of(report(every)))
+    plan = SAVED_REPORTS["total_revenue"](flatten_star(star, []))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_audit_counts_only_allowed_nulls(small):
     _, star, folder = small
     audit = {(r.table_name, r.rule): r.violations for r in require_clean_star(read_star(star["fact_sales"].sparkSession, folder)).collect()}
