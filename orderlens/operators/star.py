@@ -135,25 +135,15 @@ def fact_sales(
 
     ``sale_id`` numbers lines by order_date, then every other cleaned column
     ascending with NULLs first. Quantity is truncated toward zero to an
-    integer. Keys are first resolved for the distinct (customer, product,
-    region) combinations, a set far smaller than the lines and built with
-    map-side de-duplication; the lines then meet that set in a single join
-    (NULL-safe, so a line without a product keeps its other keys). The fact is
-    shuffled once for its keys instead of once per dimension; adaptive
-    execution broadcasts small sides and splits a hot combination.
+    integer. Each dimension is one join on its natural key, and a line without
+    a product keeps its other keys. Adaptive execution broadcasts the small
+    dimensions and splits a key that holds many of the lines.
     """
-    c = customers.select("customer_id", "customer_key")
-    p = products.select("product_id", "product_key")
-    r = regions.select(F.col("region_name").alias("region"), "region_key")
-    natural = ["customer_id", "product_id", "region"]
-    combos = sales.select(*natural).distinct()
-    keyed = combos.join(c, "customer_id", "left").join(p, "product_id", "left").join(r, "region", "left")
-    keyed = keyed.select(*[F.col(n).alias(f"_k_{n}") for n in natural], "customer_key", "product_key", "region_key")
-    match = None
-    for n in natural:
-        cond = F.col(n).eqNullSafe(F.col(f"_k_{n}"))
-        match = cond if match is None else match & cond
-    joined = sales.join(keyed, match, "left").drop(*[f"_k_{n}" for n in natural])
+    joined = (
+        sales.join(regions.select(F.col("region_name").alias("region"), "region_key"), "region", "left")
+        .join(products.select("product_id", "product_key"), "product_id", "left")
+        .join(customers.select("customer_id", "customer_key"), "customer_id", "left")
+    )
     order = [F.col("order_date").asc_nulls_first()] + [
         F.col(n).asc_nulls_first() for n in sales.columns if n != "order_date"
     ]
