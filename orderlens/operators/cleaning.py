@@ -57,6 +57,11 @@ CLEAN_COLUMNS = [name for name, _ in CLEAN_SCHEMA]
 CLEAN_DDL = ", ".join(f"{n} {t}" for n, t in CLEAN_SCHEMA)
 
 
+# Part of the name under which cleaned lines are published. Raise it with every
+# change to the rules, so that reports don't read lines cleaned by older ones.
+RULES_VERSION = "2"
+
+
 def _typed_numbers() -> list[Column]:
     """Typed values of the numeric columns (step 3 and the discount of step 7)."""
     disc = parse_double("discount")

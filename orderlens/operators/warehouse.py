@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import CLEAN_COLUMNS
 from orderlens.operators.star import dim_customer, dim_date, dim_product, dim_region, fact_sales, star_integrity
-from orderlens.session import drop_scratch_since, scratch_mark
+from orderlens.session import job_scratch
 
 STAR_TABLES = ["dim_customer", "dim_product", "dim_region", "dim_date", "fact_sales"]
 
@@ -39,16 +39,15 @@ def write_star(sales: DataFrame, folder: str) -> dict[str, DataFrame]:
     dimensions, so keys are fixed once on disk. Returns the written tables.
     """
     spark = sales.sparkSession
-    mark = scratch_mark()
     written: dict[str, DataFrame] = {}
     builders = {"dim_customer": dim_customer, "dim_product": dim_product, "dim_region": dim_region, "dim_date": dim_date}
-    for name, build in builders.items():
-        build(sales).write.mode("overwrite").parquet(f"{folder}/{name}")
-        written[name] = spark.read.parquet(f"{folder}/{name}")
-    fact = fact_sales(sales, written["dim_customer"], written["dim_product"], written["dim_region"])
-    fact.write.mode("overwrite").parquet(f"{folder}/fact_sales")
+    with job_scratch(spark):
+        for name, build in builders.items():
+            build(sales).write.mode("overwrite").parquet(f"{folder}/{name}")
+            written[name] = spark.read.parquet(f"{folder}/{name}")
+        fact = fact_sales(sales, written["dim_customer"], written["dim_product"], written["dim_region"])
+        fact.write.mode("overwrite").parquet(f"{folder}/fact_sales")
     written["fact_sales"] = spark.read.parquet(f"{folder}/fact_sales")
-    drop_scratch_since(spark, mark)
     return written
 
 
@@ -63,13 +62,17 @@ def audit_star(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def require_clean_star(tables: dict[str, DataFrame]) -> DataFrame:
-    """Run the audit and return it; raise :class:`StarIntegrityError` listing broken rules.
+    """Run the audit and return it; see :func:`require_clean_audit`."""
+    return require_clean_audit(star_integrity(tables))
+
+
+def require_clean_audit(audit: DataFrame) -> DataFrame:
+    """Return the audit; raise :class:`StarIntegrityError` listing broken rules.
 
     Cleaning lets NULL order ids, product names, costs (and so profits and
     margins) and product ids through, so those NULLs are reported but not
     fatal; every other rule must hold.
     """
-    audit = star_integrity(tables)
     allowed = [
         "not_null:order_id", "not_null:cost", "not_null:profit", "not_null:profit_margin",
         "not_null:product_key", "not_null:product_name",

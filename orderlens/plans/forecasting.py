@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from orderlens.operators import forecast as fc
 from orderlens.operators import models as m
 from orderlens.operators.series import daily_demand as build_daily_demand
 from orderlens.operators.series import feature_matrix as build_feature_matrix
-from orderlens.plans.tables import cleaned_sales, model_predictions
+from orderlens.plans.tables import cleaned_sales, model_predictions, published_group
 from orderlens.session import cut_lineage, work_dir
 from orderlens.sources.files import write_csv
+from orderlens.storage import latest_version, publish_version
 
 HORIZON = 30
 
@@ -67,40 +69,42 @@ def company_split(spark: SparkSession, data_dir: str, test_ratio: float = 0.20)
     return m.chronological_split(features, test_ratio)
 
 
-def run_company_models(spark: SparkSession, data_dir: str, test_ratio: float = 0.20) -> ModelRun:
-    """Fit the linear and forest models on the training days and score all three on the test days.
+def fit_company_models(spark: SparkSession, data_dir: str, test_ratio: float = 0.20) -> ModelRun:
+    """Fit the linear and forest models on the training days, score all three on the test days, publish the run."""
 
-    The series, split, predictions and fitted models are written next to the
-    cleaned-lines hub, once per version of the feed and split ratio; later
-    jobs over the same feed load them instead of fitting again.
-    """
-    from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
-
-    from orderlens.plans.tables import _exists, hub_path
-
-    folder = f"{hub_path(spark, data_dir)}-models-{int(round(test_ratio * 1000))}"
-    if not _exists(spark, f"{folder}/leaderboard/_SUCCESS"):
-        series = daily_demand(spark, data_dir)
-        series.write.mode("overwrite").parquet(f"{folder}/series")
-        series = spark.read.parquet(f"{folder}/series")
-        m.chronological_split(build_feature_matrix(series), test_ratio).write.mode("overwrite").parquet(
-            f"{folder}/split"
-        )
+    def write(folder: str) -> None:
+        daily_demand(spark, data_dir).write.parquet(f"{folder}/series")
+        features = build_feature_matrix(spark.read.parquet(f"{folder}/series"))
+        m.chronological_split(features, test_ratio).write.parquet(f"{folder}/split")
         split = spark.read.parquet(f"{folder}/split")
-        train = split.where(F.col("split") == "train")
-        m.fit_linear(train).write().overwrite().save(f"{folder}/linear")
-        m.fit_forest(train).write().overwrite().save(f"{folder}/forest")
-        linear = LinearRegressionModel.load(f"{folder}/linear")
-        forest = RandomForestRegressionModel.load(f"{folder}/forest")
+        train = split.where(F.col("split") == "train").cache()
+        linear, forest = m.fit_linear(train), m.fit_forest(train)
+        train.unpersist()
+        linear.save(f"{folder}/linear")
+        forest.save(f"{folder}/forest")
         preds = (
             m.moving_average_backtest(split)
             .unionByName(m.model_backtest(linear, m.LINEAR_REGRESSION, split))
             .unionByName(m.model_backtest(forest, m.RANDOM_FOREST, split))
         )
-        preds.write.mode("overwrite").parquet(f"{folder}/predictions")
+        preds.write.parquet(f"{folder}/predictions")
         preds = spark.read.parquet(f"{folder}/predictions")
-        board = m.model_leaderboard(m.forecast_metrics(preds, keys=[]), keys=[])
-        board.write.mode("overwrite").parquet(f"{folder}/leaderboard")
+        m.model_leaderboard(m.forecast_metrics(preds, keys=[]), keys=[]).write.parquet(f"{folder}/leaderboard")
+
+    return _read_run(spark, publish_version(spark, _model_group(spark, data_dir, test_ratio), write))
+
+
+def company_models(spark: SparkSession, data_dir: str, test_ratio: float = 0.20) -> ModelRun:
+    """The published model run of the feed, fitted now if there is none."""
+    version = latest_version(spark, _model_group(spark, data_dir, test_ratio))
+    return _read_run(spark, version) if version else fit_company_models(spark, data_dir, test_ratio)
+
+
+def _model_group(spark: SparkSession, data_dir: str, test_ratio: float) -> str:
+    return published_group(spark, data_dir, f"models-{round(test_ratio * 1000)}")
+
+
+def _read_run(spark: SparkSession, folder: str) -> ModelRun:
     return ModelRun(
         spark.read.parquet(f"{folder}/series"),
         spark.read.parquet(f"{folder}/split"),
@@ -144,7 +148,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models ranked on the company test days; rank 1 is the champion."""
-    return run_company_models(spark, data_dir).leaderboard.orderBy("rank")
+    return fit_company_models(spark, data_dir).leaderboard.orderBy("rank")
 
 
 # Backtest accuracy over supplied predictions ---------------------------------
@@ -192,18 +196,19 @@ def _champion_forecast(run: ModelRun, horizon: int, feature_offset: int = 0) ->
 
 
 def demand_forecast_table(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON, feature_offset: int = 0
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, feature_offset: int = 0, run: ModelRun | None = None
 ) -> tuple[DataFrame, ModelRun]:
-    """History and champion forecast rows (not written), with the model run."""
-    run = run_company_models(spark, data_dir)
+    """History and champion forecast rows (not written) of the given or else the published model run."""
+    run = run or company_models(spark, data_dir)
     future, name, _ = _champion_forecast(run, horizon, feature_offset)
     combined = fc.combine_history(run.series, future, name, horizon)
     return cut_lineage(combined), run
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON, feature_offset: int = 0) -> DataFrame:
-    """History and a recursive champion forecast, written to the output and export folders."""
-    combined, _ = demand_forecast_table(spark, data_dir, horizon, feature_offset)
+    """Choose the champion anew; its forecast after the history, written to the output and export folders."""
+    run = fit_company_models(spark, data_dir)
+    combined, _ = demand_forecast_table(spark, data_dir, horizon, feature_offset, run)
     out = work_dir(spark)
     write_csv(combined, f"{out}/output/forecast_results", sort_by=["order_date"])
     write_csv(combined, f"{out}/exports/forecast_results", sort_by=["order_date"])

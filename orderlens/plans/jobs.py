@@ -16,8 +16,8 @@ from orderlens.operators.star import dim_customer as build_dim_customer
 from orderlens.operators.star import dim_date as build_dim_date
 from orderlens.operators.star import dim_product as build_dim_product
 from orderlens.operators.star import dim_region as build_dim_region
-from orderlens.operators.warehouse import audit_star, write_star
-from orderlens.plans.tables import cleaned_sales, raw_feed
+from orderlens.operators.warehouse import audit_star
+from orderlens.plans.tables import cleaned_sales, publish_cleaned_sales, publish_star, raw_feed, shared_star
 from orderlens.session import work_dir
 from orderlens.sources.files import write_csv
 
@@ -36,16 +36,16 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_and_save_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the feed into the Parquet hub and write a dated CSV export of it.
+    """Clean the feed, publish the lines and write a dated CSV export of them.
 
-    The hub is what later jobs read; the CSV (dates as ``yyyy-MM-dd``, each
+    The published lines are what later jobs read; the CSV (dates as ``yyyy-MM-dd``, each
     file in date order) replaces the previous export.
     """
     out = work_dir(spark)
-    hub = cleaned_sales(spark, data_dir)
+    hub = publish_cleaned_sales(spark, data_dir)
     # Each hub file is already sorted by date; a global order would cost a
     # full shuffle of the cleaned lines for no reader's benefit.
-    write_csv(hub, f"{out}/exports/cleaned_sales_csv")
+    write_csv(hub, f"{out}/exports/cleaned_sales")
     return hub
 
 
@@ -72,22 +72,14 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dim_date(cleaned_sales(spark, data_dir))
 
 
-def star_folder(spark: SparkSession) -> str:
-    """Folder the star-building job writes to."""
-    return f"{work_dir(spark)}/star"
-
-
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five star tables (replacing earlier ones), audit them, return the fact."""
-    tables = write_star(cleaned_sales(spark, data_dir), star_folder(spark))
-    audit_star(tables).write.mode("overwrite").parquet(f"{star_folder(spark)}_audit")
-    return tables["fact_sales"]
+    """Clean the feed, publish its five star tables once their rules hold, return the fact."""
+    return publish_star(spark, data_dir, publish_cleaned_sales(spark, data_dir))["fact_sales"]
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star for the feed and count violations of its rules."""
-    tables = write_star(cleaned_sales(spark, data_dir), star_folder(spark))
-    return audit_star(tables)
+    """Count violations of the star's rules over the published star of the feed."""
+    return audit_star(shared_star(spark, data_dir))
 
 
 # Reports ----------------------------------------------------------------------

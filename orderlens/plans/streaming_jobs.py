@@ -2,8 +2,7 @@
 
 Each job runs the feed stream until every arrived file is processed
 (``availableNow``), then returns the current view of its state. State lives in
-the work folder, one state folder per source, so a second call resumes and
-only processes new files.
+the work folder, so a second call resumes and only processes new files.
 """
 
 from __future__ import annotations
@@ -12,29 +11,30 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans.tables import RAW_FEED, table_path
+from orderlens.operators import cleaning
+from orderlens.plans.tables import RAW_FEED, input_fingerprint, table_path
 from orderlens.session import work_dir
+from orderlens.storage import is_folder
 from orderlens.streaming.feed import cleaned_view, daily_view, quality_view, run_feed_stream
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def feed_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
     """The folder to stream and the file-name filter for the feed of ``data_dir``."""
     path = table_path(data_dir, RAW_FEED)
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return path, None
     return data_dir.rstrip("/"), f"{RAW_FEED}.parquet"
 
 
 def stream_state_dir(spark: SparkSession, source: str, glob: str | None) -> str:
-    """State folder of the feed stream over ``source`` (one per source and filter)."""
-    tag = hashlib.sha1(f"{source}|{glob}".encode()).hexdigest()[:16]
+    """State folder of the feed stream over ``source``.
+
+    A folder of drops has one, and only new files are processed. A table in a
+    single file has one per version of that file: when it is written anew, the
+    stream starts over.
+    """
+    version = input_fingerprint(spark, f"{source}/{glob}") if glob else ""
+    tag = hashlib.sha1(f"{source}|{glob}|{version}|{cleaning.RULES_VERSION}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/streams/feed-{tag}"
 
 

@@ -1,21 +1,24 @@
-"""Locating and reading the shop's tables in a data folder.
+"""Locating, reading and publishing the shop's tables.
 
-Cleaned lines are the hub every report reads. They are written once per
-version of the raw feed as Parquet in the work folder (sorted by order date
-inside each file, so date predicates skip row groups) and every later job
-scans that table instead of re-running the cleaning.
+Cleaned lines are the hub every report reads. ``publish_cleaned_sales`` cleans
+the feed and publishes the lines as Parquet in the work folder (sorted by order
+date inside each file, so date predicates skip row groups). Reports read the
+newest published lines of the same feed files and cleaning rules, and publish
+them first where there are none. The star is published the same way.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators import cleaning
 from orderlens.operators.cleaning import CLEAN_COLUMNS, clean_sales
-from orderlens.session import work_dir
+from orderlens.operators.warehouse import audit_star, read_star, require_clean_audit, write_star
+from orderlens.session import job_scratch, scratch_path, work_dir
 from orderlens.sources import read_model_predictions, read_raw_feed, read_stock_levels
+from orderlens.storage import exists, file_system, latest_version, publish_version
 
 RAW_FEED = "raw_order_lines"
 STOCK_LEVELS = "stock_levels"
@@ -26,20 +29,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order-line feed, business columns as text."""
-    return read_raw_feed(spark, table_path(data_dir, RAW_FEED))
+def input_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of an input: the Parquet table, or else the CSV file or folder of drops."""
+    parquet = table_path(data_dir, name)
+    drops = f"{data_dir.rstrip('/')}/{name}.csv"
+    if not exists(spark, parquet) and exists(spark, drops):
+        return drops, "csv"
+    return parquet, "parquet"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order-line feed, business columns as text."""
+    return read_raw_feed(spark, *input_table(spark, data_dir, RAW_FEED))
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files under ``path``: names, sizes and modification times."""
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     files = fs.listFiles(p, True)
     parts = []
     while files.hasNext():
@@ -48,74 +54,53 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
+def published_group(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of the published versions of ``name`` for these feed files and cleaning rules."""
+    path, _ = input_table(spark, data_dir, RAW_FEED)
+    return f"{work_dir(spark)}/published/{name}-{input_fingerprint(spark, path)}-r{cleaning.RULES_VERSION}"
+
+
+def publish_cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the feed, publish the lines and return them."""
+    group = published_group(spark, data_dir, "cleaned")
 
+    def write(folder: str) -> None:
+        with job_scratch(spark):
+            cleaned = clean_sales(raw_feed(spark, data_dir), stage_path=scratch_path(spark, "deduped"))
+            cleaned.sortWithinPartitions("order_date").write.parquet(f"{folder}/lines")
 
-def hub_path(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the cleaned-lines hub for the current version of the feed."""
-    raw_path = table_path(data_dir, RAW_FEED)
-    return f"{work_dir(spark)}/hub/cleaned-{input_fingerprint(spark, raw_path)}"
+    return spark.read.parquet(f"{publish_version(spark, group, write)}/lines").select(*CLEAN_COLUMNS)
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sales lines of the feed in ``data_dir``, from the written hub table.
-
-    The hub is (re)built when no hub exists for the current version of the
-    feed's files.
-    """
-    raw_path = table_path(data_dir, RAW_FEED)
-    hub = hub_path(spark, data_dir)
-    if not _exists(spark, f"{hub}/_SUCCESS"):
-        run_id = uuid.uuid4().hex[:8]
-        stage, pending = f"{hub}-stage-{run_id}", f"{hub}-pending-{run_id}"
-        cleaned = clean_sales(read_raw_feed(spark, raw_path), stage_path=stage)
-        cleaned.sortWithinPartitions("order_date").write.mode("overwrite").parquet(pending)
-        _remove(spark, stage)
-        _publish(spark, pending, hub)
-    return spark.read.parquet(hub).select(*CLEAN_COLUMNS)
-
-
-def _publish(spark: SparkSession, pending: str, final: str) -> None:
-    """Move a finished table into place; readers never see a half-written hub.
-
-    If another run published the same hub first, this run's copy is removed.
-    """
-    src, fs = _fs(spark, pending)
-    dst, _ = _fs(spark, final)
-    if fs.exists(dst) and fs.exists(_fs(spark, f"{final}/_SUCCESS")[0]):
-        fs.delete(src, True)
-        return
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    parent = dst.getParent()
-    if not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {pending} as {final}")
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created during the current run."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    """The published cleaned lines of the feed, published now if there are none."""
+    version = latest_version(spark, published_group(spark, data_dir, "cleaned"))
+    if version is None:
+        return publish_cleaned_sales(spark, data_dir)
+    return spark.read.parquet(f"{version}/lines").select(*CLEAN_COLUMNS)
 
 
-def shared_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The star built from the hub, written once per version of the feed and then reused."""
-    from orderlens.operators.warehouse import read_star, write_star
+def publish_star(spark: SparkSession, data_dir: str, sales: DataFrame) -> dict[str, DataFrame]:
+    """Write the star of ``sales`` with its audit, publish it if its rules hold, and return its tables."""
+
+    def write(folder: str) -> None:
+        audit_star(write_star(sales, folder)).write.parquet(f"{folder}/audit")
+        require_clean_audit(spark.read.parquet(f"{folder}/audit"))
+
+    return read_star(spark, publish_version(spark, published_group(spark, data_dir, "star"), write))
 
-    folder = hub_path(spark, data_dir).replace("/hub/cleaned-", "/hub/star-")
-    if _exists(spark, f"{folder}/fact_sales/_SUCCESS"):
-        return read_star(spark, folder)
-    return write_star(cleaned_sales(spark, data_dir), folder)
+
+def shared_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The published star of the feed, published now if there is none."""
+    version = latest_version(spark, published_group(spark, data_dir, "star"))
+    if version is None:
+        return publish_star(spark, data_dir, cleaned_sales(spark, data_dir))
+    return read_star(spark, version)
 
 
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock snapshot."""
-    return read_stock_levels(spark, table_path(data_dir, STOCK_LEVELS))
+    return read_stock_levels(spark, *input_table(spark, data_dir, STOCK_LEVELS))
 
 
 def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from orderlens.operators import reports
 from orderlens.operators.quality import quality_report
 from orderlens.operators.saved_reports import run_reports
-from orderlens.operators.warehouse import flatten_star, read_star, write_star
+from orderlens.operators.warehouse import flatten_star
 from orderlens.operators import saved_reports as sr
-from orderlens.plans.tables import cleaned_sales, raw_feed, shared_star
+from orderlens.plans.tables import publish_cleaned_sales, publish_star, published_group, raw_feed, shared_star
 from orderlens.session import work_dir
 from orderlens.sources.files import write_csv
+from orderlens.storage import latest_version
 
 SUMMARY_EXPORTS = {
     "sales_summary": reports.monthly_sales_trend,
@@ -83,13 +84,13 @@ def run_sql_example(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly batch: profile, clean, star, exports, forecast and recommendations.
 
-    Cleaned lines are written once (the hub table) and every later step reads
-    that table.
+    Every step is done anew. Cleaned lines are published once and every later
+    step reads them.
     Returns one row per output written.
     """
     from orderlens.operators import forecast as fc
     from orderlens.operators import inventory as inv
-    from orderlens.plans.forecasting import HORIZON, champion_forecast, run_company_models
+    from orderlens.plans.forecasting import HORIZON, champion_forecast, fit_company_models
     from orderlens.plans.tables import stock_levels
 
     out = work_dir(spark)
@@ -98,16 +99,17 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     quality_report(raw).write.mode("overwrite").parquet(f"{out}/output/quality_report")
     written.append(("quality_report", f"{out}/output/quality_report", 1))
 
-    sales = cleaned_sales(spark, data_dir)
+    sales = publish_cleaned_sales(spark, data_dir)
     write_csv(sales, f"{out}/output/cleaned_sales")
     written.append(("cleaned_sales", f"{out}/output/cleaned_sales", sales.count()))
 
-    star = write_star(sales, f"{out}/star")
-    written.append(("fact_sales", f"{out}/star/fact_sales", star["fact_sales"].count()))
+    star = publish_star(spark, data_dir, sales)
+    star_folder = latest_version(spark, published_group(spark, data_dir, "star"))
+    written.append(("fact_sales", f"{star_folder}/fact_sales", star["fact_sales"].count()))
     for row in export_summaries_from_star(star, f"{out}/exports").collect():
         written.append((row.output, row.path, row.rows))
 
-    run = run_company_models(spark, data_dir)
+    run = fit_company_models(spark, data_dir)
     run.leaderboard.write.mode("overwrite").parquet(f"{out}/output/model_comparison")
     best = run.leaderboard.where(F.col("rank") == 1).first()
     series = run.series

@@ -8,9 +8,14 @@ a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.storage import remove_made
+
 WORK_DIR_CONF = "orderlens.work.dir"
 
 
@@ -47,35 +52,33 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/orderlens"
 
 
-# Scratch folders created by this process, in creation order.
-_SCRATCH: list[str] = []
+# Scratch folders of the job that runs in the current thread, if it collects them.
+_JOB_SCRATCH: ContextVar[list[str] | None] = ContextVar("job_scratch", default=None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the work folder for one intermediate table."""
     path = f"{work_dir(spark)}/scratch/{name}-{uuid.uuid4().hex[:12]}"
-    _SCRATCH.append(path)
+    made = _JOB_SCRATCH.get()
+    if made is not None:
+        made.append(path)
     return path
 
 
-def scratch_mark() -> int:
-    """A marker for :func:`drop_scratch_since`."""
-    return len(_SCRATCH)
-
-
-def drop_scratch_since(spark: SparkSession, mark: int) -> None:
-    """Delete the scratch folders this process created after ``mark``.
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
 
-    Call it once every table read from those folders has been written out.
+    Everything that reads them must be written by then. Blocks that run side by
+    side in other threads keep their own tables.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in _SCRATCH[mark:]:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
-    del _SCRATCH[mark:]
+    made: list[str] = []
+    token = _JOB_SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _JOB_SCRATCH.reset(token)
+        remove_made(spark, made)
 
 
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:

@@ -56,10 +56,11 @@ def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """Read the order-line feed at ``path`` as text columns bound by name.
 
     ``fmt`` is ``parquet`` or ``csv``. CSV drops are read with a header, all
-    values as strings, and doubled quotes inside quoted fields.
+    values as strings, and doubled quotes and line breaks inside quoted fields;
+    each drop file is read by one task. All drops must have the same header.
     """
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False)
+        df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True, enforceSchema=False)
     elif fmt == "parquet":
         df = spark.read.parquet(path)
     else:

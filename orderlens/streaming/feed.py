@@ -13,13 +13,18 @@ State tables
 ``unpriced`` first-seen lines without a price.
 ``prices``   per-batch counts of (product, price) among first-seen lines: the
              histogram the price medians come from.
-``imputed``  versions of the unpriced lines: each batch rewrites the lines of
-             the products it touched, filled with the product's current
-             median; the newest version per product is current.
+``imputed``  versions of the unpriced lines: a batch rewrites the lines of the
+             products whose median it changed or that gained unpriced lines,
+             filled with the current median; the newest version per product
+             is current.
 ``daily``    additive per-day deltas of units, revenue, price sum and line
              count (new lines, new imputed versions, minus superseded ones).
 ``quality``  per arrival day partial counts of each quality rule.
 ``keys``     the earliest arrival per repeat key seen in each batch.
+``files``    the drop files taken so far; a file that changed since is an error.
+
+After its tables, a batch writes a marker under ``committed``. The read side
+takes committed batches only, so a half-written one is never seen.
 
 Repeats are removed before cleaning by the stream's own ``dropDuplicates``
 on the line key, whose state is kept with the stream's checkpoint, so a batch
@@ -48,11 +53,20 @@ from orderlens.operators.cleaning import (
 )
 from orderlens.operators.quality import QUALITY_COUNT_COLUMNS, line_checks
 from orderlens.sources.feed import BUSINESS_COLUMNS
+from orderlens.storage import names_in, put_marker
 
 FEED_SCHEMA = ", ".join(f"{c} string" for c in BUSINESS_COLUMNS) + ", received_at timestamp, source_file string"
 CLEAN_COLUMNS = [n for n, _ in CLEAN_SCHEMA]
 
 
+# The two streams over the feed: every raw line, and the first of each repeat group.
+RAW, CLEAN = "raw", "clean"
+
+
+class ChangedDropFile(RuntimeError):
+    """A drop file changed after the stream had taken it."""
+
+
 def utc_day(ts: str) -> F.Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
@@ -69,10 +83,15 @@ def _read(spark: SparkSession, path: str, before: int | None = None) -> DataFram
 
 
 class FeedStreamProcessor:
-    """Applies one micro-batch of raw lines to the state under ``state_dir``."""
+    """Applies one micro-batch of raw lines to the state under ``state_dir``.
 
-    def __init__(self, state_dir: str):
+    ``session`` runs the steps that read written state only. A micro-batch has
+    a session without adaptive execution; this one can split hot keys.
+    """
+
+    def __init__(self, state_dir: str, session: SparkSession | None = None):
         self.state_dir = state_dir.rstrip("/")
+        self.session = session
 
     def path(self, table: str) -> str:
         return f"{self.state_dir}/{table}"
@@ -80,6 +99,15 @@ class FeedStreamProcessor:
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
 
+    def commit(self, spark: SparkSession, stream: str, batch_id: int) -> None:
+        """Mark a batch of ``stream`` as complete."""
+        put_marker(spark, f"{self.path('committed')}/{stream}/{batch_id}")
+
+    def committed(self, spark: SparkSession, table: str, stream: str = CLEAN) -> DataFrame | None:
+        """The rows of a state table from committed batches; None if nothing was written to it."""
+        done = [int(name) for name in names_in(spark, f"{self.path('committed')}/{stream}")]
+        return _read(spark, self.path(table), before=max(done, default=-1) + 1)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Quality partials of a batch of raw lines (repeats included)."""
         self._quality(batch, batch_id)
@@ -89,9 +117,10 @@ class FeedStreamProcessor:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            self._clean(spark, batch, batch_id)
+            self._write_lines(batch, batch_id)
         finally:
             batch.unpersist()
+        self._derive(self.session or spark, batch_id)
 
     # quality -----------------------------------------------------------------
 
@@ -111,7 +140,7 @@ class FeedStreamProcessor:
 
     # cleaning and daily deltas -----------------------------------------------
 
-    def _clean(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+    def _write_lines(self, batch: DataFrame, batch_id: int) -> None:
         fresh = keyed_clean_lines(batch)
         priced = fresh.where(F.col("unit_price").isNotNull())
         self._write(priced, "lines", batch_id)
@@ -123,24 +152,34 @@ class FeedStreamProcessor:
             "prices",
             batch_id,
         )
+
+    def _derive(self, spark: SparkSession, batch_id: int) -> None:
         priced = spark.read.parquet(f"{self.path('lines')}/batch_id={batch_id}")
         new_unpriced = spark.read.parquet(f"{self.path('unpriced')}/batch_id={batch_id}")
 
-        touched = (
-            priced.select("product_id").unionByName(new_unpriced.select("product_id"))
-            .where(F.col("product_id").isNotNull())
-            .distinct()
+        unpriced = spark.read.parquet(self.path("unpriced")).where(
+            (F.col("batch_id") <= batch_id) & F.col("product_id").isNotNull()
         )
-        unpriced = spark.read.parquet(self.path("unpriced")).where(F.col("batch_id") <= batch_id)
-        unpriced = unpriced.join(touched, "product_id", "left_semi")
+        repriced = priced.select("product_id").join(unpriced, "product_id", "left_semi")
+        touched = repriced.unionByName(new_unpriced.select("product_id").where(F.col("product_id").isNotNull())).distinct()
         hist = (
             spark.read.parquet(self.path("prices"))
             .where(F.col("batch_id") <= batch_id)
             .join(touched, "product_id", "left_semi")
             .groupBy("product_id", "unit_price")
-            .agg(F.sum("n").alias("n"))
+            .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("batch_id") < batch_id, F.col("n"))).alias("n_before"))
         )
         medians = medians_from_histogram(hist)
+        before = medians_from_histogram(
+            hist.where(F.col("n_before") > 0).select("product_id", "unit_price", F.col("n_before").alias("n"))
+        )
+        changed = (
+            medians.join(before.withColumnRenamed("median_price", "_before"), "product_id", "left")
+            .where(~F.col("median_price").eqNullSafe(F.col("_before")))
+            .select("product_id")
+            .unionByName(new_unpriced.select("product_id"))
+        )
+        unpriced = unpriced.join(changed, "product_id", "left_semi")
         filled = unpriced.drop("unit_price").join(medians, "product_id", "left").withColumnRenamed(
             "median_price", "unit_price"
         )
@@ -150,11 +189,11 @@ class FeedStreamProcessor:
         self._write(versions, "imputed", batch_id)
         current = spark.read.parquet(f"{self.path('imputed')}/batch_id={batch_id}")
 
-        # Previous imputed versions of the touched products, now superseded.
+        # Previous versions of the lines written again, now superseded.
         older = _read(spark, self.path("imputed"), before=batch_id)
         parts = [_day_delta(priced, 1), _day_delta(current, 1)]
         if older is not None:
-            older = older.join(touched, "product_id", "left_semi")
+            older = older.join(current, "product_id", "left_semi")
             latest = older.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
             parts.append(_day_delta(older.join(latest, ["product_id", "batch_id"]), -1))
         delta = parts[0]
@@ -190,16 +229,45 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, name: str, proc: FeedStreamProcessor, handler) -> None:
+    """Hand every available micro-batch of ``stream`` to ``handler`` and commit it."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        proc.commit(batch.sparkSession, name, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{proc.state_dir}/_checkpoint_{name}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
+def note_drop_files(spark: SparkSession, source: str, file_glob: str | None, state_dir: str) -> None:
+    """Record the drop files that lie in ``source``.
+
+    The stream takes a file once, by its path, so lines added to it later would
+    be missed: a recorded file with another size or time raises
+    :class:`ChangedDropFile` with its name.
+    """
+    reader = spark.read.format("binaryFile")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    files = reader.load(source).select("path", "modificationTime", "length")
+    path = f"{state_dir}/files"
+    known = _read(spark, path)
+    if known is not None:
+        pairs = files.alias("f").join(known.alias("k"), "path")
+        same = (F.col("f.length") == F.col("k.length")) & (F.col("f.modificationTime") == F.col("k.modificationTime"))
+        changed = pairs.where(~same).select("path").first()
+        if changed:
+            raise ChangedDropFile(f"{changed.path} changed after the stream had taken it; send the new lines as a new file")
+        files = files.join(known, "path", "left_anti")
+    files.write.mode("append").parquet(path)
+
+
 def feed_stream(spark: SparkSession, source: str, file_glob: str | None, max_files_per_trigger: int | None):
     """The raw feed under ``source`` as a streaming DataFrame."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -226,24 +294,23 @@ def run_feed_stream(
     ``dropDuplicates`` on the line key and cleans the first-seen lines.
     Progress and de-duplication state are kept under ``state_dir``, so calling
     again processes only new files, and a run stopped half-way resumes from
-    its last committed batch.
+    its last committed batch. A file that changed after it was taken is an error.
     """
-    proc = processor or FeedStreamProcessor(state_dir)
+    proc = processor or FeedStreamProcessor(state_dir, spark)
+    note_drop_files(spark, source, file_glob, proc.state_dir)
     use_disk_backed_state(spark)
-    _start(feed_stream(spark, source, file_glob, max_files_per_trigger), proc.process, f"{proc.state_dir}/_checkpoint_raw")
+    _run(feed_stream(spark, source, file_glob, max_files_per_trigger), RAW, proc, proc.process)
     first_seen = line_key(feed_stream(spark, source, file_glob, max_files_per_trigger)).dropDuplicates(["_line_key"])
-    _start(first_seen, proc.process_first_seen, f"{proc.state_dir}/_checkpoint_clean")
+    _run(first_seen, CLEAN, proc, proc.process_first_seen)
     return proc
 
 
 def cleaned_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """The cleaned lines as of the last committed batch."""
     proc = FeedStreamProcessor(state_dir)
-    lines = spark.read.parquet(proc.path("lines"))
+    lines = proc.committed(spark, "lines")
     priced = lines.where(F.col("unit_price") > 0).select(*CLEAN_COLUMNS)
-    imputed = _read(spark, proc.path("imputed"))
-    if imputed is None:
-        return priced
+    imputed = proc.committed(spark, "imputed")
     latest = imputed.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
     current = imputed.join(latest, ["product_id", "batch_id"]).where(F.col("unit_price") > 0)
     return priced.unionByName(current.select(*CLEAN_COLUMNS))
@@ -251,7 +318,7 @@ def cleaned_view(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def daily_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Units, revenue and average price per order day with at least one cleaned line."""
-    daily = spark.read.parquet(FeedStreamProcessor(state_dir).path("daily"))
+    daily = FeedStreamProcessor(state_dir).committed(spark, "daily")
     totals = daily.groupBy("order_date").agg(
         F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
@@ -273,13 +340,13 @@ def daily_view(spark: SparkSession, state_dir: str) -> DataFrame:
 def quality_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Quality counts per arrival day; repeats counted on the days later members arrived."""
     proc = FeedStreamProcessor(state_dir)
-    q = spark.read.parquet(proc.path("quality"))
+    q = proc.committed(spark, "quality", RAW)
     counts = q.groupBy("arrival_date").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ["total_records", "rows_with_missing_values",
                                                      "invalid_quantities", "invalid_unit_prices",
                                                      "invalid_discounts", "invalid_dates"]]
     )
-    keys = spark.read.parquet(proc.path("keys"))
+    keys = proc.committed(spark, "keys", RAW)
     firsts = (
         keys.groupBy("_line_key")
         .agg(F.min("first_received_at").alias("t"))

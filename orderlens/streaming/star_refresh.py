@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.keys import dense_number
 from orderlens.operators.star import product_attributes
-from orderlens.session import drop_scratch_since, scratch_mark
+from orderlens.session import job_scratch
 from orderlens.streaming.feed import FeedStreamProcessor, _read, cleaned_view, run_feed_stream
 
 DIMENSIONS = {
@@ -41,28 +41,27 @@ class StarRefreshProcessor(FeedStreamProcessor):
 
     def process_first_seen(self, batch: DataFrame, batch_id: int) -> None:
         super().process_first_seen(batch, batch_id)
-        self._star(batch.sparkSession, batch_id)
+        self._star(self.session or batch.sparkSession, batch_id)
 
     def _star(self, spark: SparkSession, batch_id: int) -> None:
-        mark = scratch_mark()
         fresh = spark.read.parquet(f"{self.path('lines')}/batch_id={batch_id}").where(F.col("unit_price") > 0)
         versions = spark.read.parquet(f"{self.path('imputed')}/batch_id={batch_id}")
         valid = fresh.select(*versions.columns).unionByName(versions.where(F.col("unit_price") > 0))
-        for dim, (key, natural, source) in DIMENSIONS.items():
-            firsts = (
-                valid.where(F.col(source).isNotNull())
-                .groupBy(F.col(source).alias(natural))
-                .agg(F.min("order_date").alias("_first_date"))
-            )
-            existing = _read(spark, self.path(dim), before=batch_id)
-            if existing is not None:
-                firsts = firsts.join(existing.select(natural), natural, "left_anti")
-                base = existing.agg(F.max(key)).first()[0] or 0
-            else:
-                base = 0
-            numbered = dense_number(firsts, ["_first_date", natural], "_n")
-            self._write(numbered.select((F.col("_n") + F.lit(base)).cast("bigint").alias(key), natural), dim, batch_id)
-        drop_scratch_since(spark, mark)
+        with job_scratch(spark):
+            for dim, (key, natural, source) in DIMENSIONS.items():
+                firsts = (
+                    valid.where(F.col(source).isNotNull())
+                    .groupBy(F.col(source).alias(natural))
+                    .agg(F.min("order_date").alias("_first_date"))
+                )
+                existing = _read(spark, self.path(dim), before=batch_id)
+                if existing is not None:
+                    firsts = firsts.join(existing.select(natural), natural, "left_anti")
+                    base = existing.agg(F.max(key)).first()[0] or 0
+                else:
+                    base = 0
+                numbered = dense_number(firsts, ["_first_date", natural], "_n")
+                self._write(numbered.select((F.col("_n") + F.lit(base)).cast("bigint").alias(key), natural), dim, batch_id)
         keys = {dim: spark.read.parquet(self.path(dim)).where(F.col("batch_id") <= batch_id) for dim in DIMENSIONS}
         self._write(_keyed(fresh, keys), "fact", batch_id)
         self._write(_keyed(versions, keys), "fact_imputed", batch_id)
@@ -90,7 +89,7 @@ def run_star_refresh(
     max_files_per_trigger: int | None = None,
 ) -> StarRefreshProcessor:
     """Merge every arrived drop file into the star under ``state_dir`` and stop."""
-    proc = StarRefreshProcessor(state_dir)
+    proc = StarRefreshProcessor(state_dir, spark)
     run_feed_stream(spark, source, state_dir, file_glob, max_files_per_trigger, processor=proc)
     return proc
 
@@ -98,18 +97,16 @@ def run_star_refresh(
 def star_tables(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
     """Current dimensions and fact rows of an incrementally maintained star."""
     proc = StarRefreshProcessor(state_dir)
-    dims = {dim: spark.read.parquet(proc.path(dim)).drop("batch_id") for dim in DIMENSIONS}
+    dims = {dim: proc.committed(spark, dim).drop("batch_id") for dim in DIMENSIONS}
     attrs = product_attributes(cleaned_view(spark, state_dir)).drop("_first_date")
     dims["dim_product"] = dims["dim_product"].join(attrs, "product_id", "left").select(
         "product_key", "product_id", "product_name", "category", "cost"
     )
-    facts = spark.read.parquet(proc.path("fact")).drop("batch_id")
-    imputed = _read(spark, proc.path("fact_imputed"))
-    if imputed is not None:
-        latest = imputed.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
-        current = imputed.join(latest, ["product_id", "batch_id"]).where(F.col("unit_price") > 0).drop("batch_id")
-        facts = facts.unionByName(current)
-    dims["fact_sales"] = facts.drop("product_id")
+    facts = proc.committed(spark, "fact").drop("batch_id")
+    imputed = proc.committed(spark, "fact_imputed")
+    latest = imputed.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
+    current = imputed.join(latest, ["product_id", "batch_id"]).where(F.col("unit_price") > 0).drop("batch_id")
+    dims["fact_sales"] = facts.unionByName(current).drop("product_id")
     return dims
 
 

@@ -19,11 +19,12 @@ def raw_frame(spark, rows):
     return spark.createDataFrame(rows, RAW_DDL)
 
 
+# Made-up lines: one sound, its exact repeat, one returned (negative) quantity, one discount over 100 percent.
 DIRTY = [
-    ("ORD-001", "2024-05-01", "CUST-101", "PROD-1", "Test Item", "Electronics", "North", "2", "100", "0.10", "50"),
-    ("ORD-001", "2024-05-01", "CUST-101", "PROD-1", "Test Item", "Electronics", "North", "2", "100", "0.10", "50"),
-    ("ORD-002", "2024-05-02", "CUST-102", "PROD-2", "Bad Qty Item", "Apparel", "South", "-1", "40", "0", "20"),
-    ("ORD-003", "2024-05-03", "CUST-103", "PROD-3", "High Disc Item", "Furniture", "East", "1", "200", "1.5", "80"),
+    ("W-71", "2023-11-07", "kim", "TEA-4", "Green tea, loose", "Home & Kitchen", "Central", "4", "12.5", "0.2", "7"),
+    ("W-71", "2023-11-07", "kim", "TEA-4", "Green tea, loose", "Home & Kitchen", "Central", "4", "12.5", "0.2", "7"),
+    ("W-72", "2023-11-09", "ola", "CAP-9", "Rain cap", "Apparel", "West", "-3", "18", "0.05", "6"),
+    ("W-73", "2023-12-01", "ola", "INK-2", "Ink bottle", "Office Supplies", "North", "5", "8", "1.75", "3"),
 ]
 
 
@@ -46,11 +47,13 @@ def test_quality_report_passes_clean_feed(spark):
 
 def test_clean_known_answers(spark):
     out = {r.order_id: r for r in clean_sales(raw_frame(spark, DIRTY)).collect()}
-    assert sorted(out) == ["ORD-001", "ORD-003"]
-    a, c = out["ORD-001"], out["ORD-003"]
-    assert a.sales == Decimal("180.00") and a.profit == Decimal("80.00") and a.profit_margin == 0.4444
-    assert c.discount == Decimal("1.0000") and c.sales == Decimal("0.00")
-    assert c.profit == Decimal("-80.00") and c.profit_margin == 0.0
+    assert sorted(out) == ["W-71", "W-73"]
+    tea, ink = out["W-71"], out["W-73"]
+    # 4 * 12.50 less a fifth is 40; the four cost 28, so 12 of 40 remain
+    assert (tea.sales, tea.profit, tea.profit_margin) == (Decimal("40.00"), Decimal("12.00"), 0.3)
+    # the discount is held at 100 percent: nothing comes in for goods that cost 15
+    assert (ink.discount, ink.sales, ink.profit) == (Decimal("1.0000"), Decimal("0.00"), Decimal("-15.00"))
+    assert ink.profit_margin == 0.0
 
 
 def test_repeats_compare_parsed_numbers_and_null_tokens(spark):

@@ -33,23 +33,24 @@ def line(order_id, day, customer, product, name, category, region, qty, price, d
     return (order_id, day, customer, product, name, category, region, qty, price, disc, cost, sales, profit, margin)
 
 
+# Made-up sales: 6 * 15 = 90 with 30 profit, and 4 * 80 less a quarter = 240 with 40 profit.
 TWO = [
-    line("ORD-1", dt.date(2024, 1, 10), "CUST-A", "P1", "Laptop", "Electronics", "North", 1, 1000, 0, 600),
-    line("ORD-2", dt.date(2024, 1, 15), "CUST-B", "P2", "Desk Chair", "Furniture", "South", 2, 200, "0.10", 100),
+    line("W-1", dt.date(2023, 8, 3), "kim", "MUG", "Mug", "Home & Kitchen", "West", 6, 15, 0, 10),
+    line("W-2", dt.date(2023, 9, 21), "ola", "TENT", "Tent", "Apparel", "East", 4, 80, "0.25", 50),
 ]
 
 
 def test_kpis_products_regions(spark):
     s = sales_frame(spark, TWO)
     k = reports.overall_kpis(s).collect()[0]
-    assert (k.total_revenue, k.total_profit, k.total_orders) == (D("1360.00"), D("560.00"), 2)
-    assert k.total_units_sold == D("3.000") and k.avg_order_value == 680.0 and k.profit_margin_pct == 41.18
+    assert (k.total_revenue, k.total_profit, k.total_orders) == (D("330.00"), D("70.00"), 2)
+    assert k.total_units_sold == D("10.000") and k.avg_order_value == 165.0 and k.profit_margin_pct == 21.21
     top = reports.top_products(s, 1).collect()
-    assert [(r.product_name, r.total_revenue) for r in top] == [("Laptop", D("1000.00"))]
+    assert [(r.product_name, r.total_revenue) for r in top] == [("Tent", D("240.00"))]
     shares = {r.region: r.revenue_share_pct for r in reports.regional_performance(s).collect()}
-    assert shares == {"North": 73.53, "South": 26.47}
+    assert shares == {"West": 27.27, "East": 72.73}
     asp = reports.sales_measures(s, []).collect()[0].avg_selling_price
-    assert asp == pytest.approx(1360 / 3)
+    assert asp == pytest.approx(33.0)
 
 
 def test_empty_and_zero_denominators(spark):
@@ -135,13 +136,15 @@ def test_short_history_fails_clearly(spark):
 
 
 def test_metrics_known_answers(spark):
+    # errors 2, -1, 4, -5: mean 3, mean square 11.5; the actual values vary by 500 around their mean of 25
     preds = spark.createDataFrame(
         [("s", "M", dt.date(2024, 1, i + 1), float(t), float(p)) for i, (t, p) in
-         enumerate([(100, 110), (150, 140), (200, 205), (250, 245)])],
+         enumerate([(10, 12), (20, 19), (30, 34), (40, 35)])],
         "series_id string, model string, order_date date, y_true double, y_pred double",
     )
     r = m.forecast_metrics(preds).collect()[0]
-    assert (r.mae, r.rmse, r.r2, r.mape_pct, r.n) == (7.5, 7.91, 0.98, 5.29, 4)
+    assert (r.mae, r.rmse, r.r2, r.n) == (3.0, 3.39, 0.908, 4)
+    assert r.mape_pct == 12.71  # mean of 20, 5, 13.33 and 12.5 percent
     const = spark.createDataFrame(
         [("a", "M", dt.date(2024, 1, 1), 5.0, 5.0), ("a", "M", dt.date(2024, 1, 2), 5.0, 5.0),
          ("b", "M", dt.date(2024, 1, 1), 5.0, 4.0), ("b", "M", dt.date(2024, 1, 2), 5.0, 5.0),

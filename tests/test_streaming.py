@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,16 @@ from compare import assert_same_rows, rows_of
 from orderlens.operators.cleaning import clean_sales
 from orderlens.operators.quality import line_identity, quality_report
 from orderlens.operators.series import daily_demand
+from orderlens.plans.streaming_jobs import streaming_clean_sales
 from orderlens.sources.feed import read_raw_feed
-from orderlens.streaming.feed import cleaned_view, daily_view, quality_view, run_feed_stream
+from orderlens.streaming.feed import (
+    FEED_SCHEMA,
+    ChangedDropFile,
+    cleaned_view,
+    daily_view,
+    quality_view,
+    run_feed_stream,
+)
 
 
 def _drops(spark, folder: str, n_files: int) -> tuple[str, object]:
@@ -102,3 +112,41 @@ def test_incremental_star_equals_full_rebuild(spark, odd_dir):
         t = inc[dim]
         assert t.select(nat).distinct().count() == t.count()
         assert t.select(t.columns[0]).distinct().count() == t.count()
+
+
+def _feed_file(spark, path: str, rows: list[tuple]) -> None:
+    """Write made-up order lines as one Parquet file at ``path``."""
+    out = tempfile.mkdtemp(prefix="made-")
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("overwrite").parquet(out)
+    part = next(name for name in os.listdir(out) if name.endswith(".parquet"))
+    os.replace(os.path.join(out, part), path)
+
+
+def _line(order: str, price: str | None, discount: str = "0", hour: int = 1) -> tuple:
+    return (order, "2024-03-01", "C", "P", "n", "Apparel", "North", "1", price, discount, "1",
+            dt.datetime(2024, 3, 1, hour), "drop/1.csv")
+
+
+def test_rewritten_table_and_signed_zero(spark):
+    folder = tempfile.mkdtemp(prefix="table-")
+    path = os.path.join(folder, "raw_order_lines.parquet")
+    _feed_file(spark, path, [_line("A", "10"), _line("A", "10", "-0", 2)])
+    assert streaming_clean_sales(spark, folder).count() == 1
+    _feed_file(spark, path, [_line("A", "10"), _line("B", "20"), _line("C", None)])
+    assert_same_rows(rows_of(streaming_clean_sales(spark, folder)), rows_of(clean_sales(spark.read.parquet(path))))
+
+
+def test_changed_drop_file_is_named_and_unfinished_batch_unseen(spark):
+    drops, state = tempfile.mkdtemp(prefix="drops-"), tempfile.mkdtemp(prefix="state-")
+    _feed_file(spark, f"{drops}/a.parquet", [_line("A", "10"), _line("B", None)])
+    run_feed_stream(spark, drops, state)
+    _feed_file(spark, f"{drops}/b.parquet", [_line("C", "30"), _line("D", "50")])
+    run_feed_stream(spark, drops, state)
+    # the median of 10, 30 and 50 now fills B's price
+    assert sorted(float(r.unit_price) for r in cleaned_view(spark, state).collect()) == [10, 30, 30, 50]
+    # as left by a stop half-way: one table of the next batch written, no commit
+    spark.read.parquet(f"{state}/lines/batch_id=1").write.parquet(f"{state}/lines/batch_id=2")
+    assert cleaned_view(spark, state).count() == 4
+    _feed_file(spark, f"{drops}/a.parquet", [_line("A", "10"), _line("B", None), _line("E", "70")])
+    with pytest.raises(ChangedDropFile, match="a.parquet"):
+        run_feed_stream(spark, drops, state)
