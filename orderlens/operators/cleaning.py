@@ -62,7 +62,7 @@ CLEAN_DDL = ", ".join(f"{n} {t}" for n, t in CLEAN_SCHEMA)
 RULES_VERSION = "2"
 
 
-def _typed_numbers() -> list[Column]:
+def typed_numbers() -> list[Column]:
     """Typed values of the numeric columns (step 3 and the discount of step 7)."""
     disc = parse_double("discount")
     clamped = (
@@ -79,7 +79,7 @@ def _typed_numbers() -> list[Column]:
     ]
 
 
-def dedupe_lines(raw: DataFrame) -> DataFrame:
+def dedupe_lines(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Step 1 (with step 3's parsing): one typed line per repeat group.
 
     Lines are equal when their text columns match (missing-value tokens are
@@ -87,16 +87,23 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
     hold the same unparseable text. Every member of a group cleans to the same
     line, so the typed values ride along as grouping keys: the de-duplication
     is a plain hash aggregate with map-side combining, and its shuffle hashes
-    the whole line, so no single key can concentrate the work.
+    the whole line, so no single key can concentrate the work. With
+    ``with_arrival`` the earliest ``received_at`` of the group comes along as
+    ``first_received_at``.
     """
     require_columns(raw)
-    norm = raw.select(*[nullify_tokens(c).alias(c) for c in BUSINESS_COLUMNS])
+    arrival = ["received_at"] if with_arrival else []
+    norm = raw.select(*[nullify_tokens(c).alias(c) for c in BUSINESS_COLUMNS], *arrival)
     identity = []
     for c in NUMERIC_COLUMNS:
         num = parse_double(c)
         identity += [num.alias(f"_num_{c}"), F.when(num.isNull(), F.col(c)).alias(f"_txt_{c}")]
-    typed = norm.select(*TEXT_COLUMNS, *identity, *_typed_numbers())
-    return typed.distinct().select(*TEXT_COLUMNS, "quantity", "unit_price", "discount", "cost")
+    typed = norm.select(*TEXT_COLUMNS, *identity, *typed_numbers(), *arrival)
+    columns = [*TEXT_COLUMNS, "quantity", "unit_price", "discount", "cost"]
+    if with_arrival:
+        group = [c for c in typed.columns if c != "received_at"]
+        return typed.groupBy(*group).agg(F.min("received_at").alias("first_received_at")).select(*columns, "first_received_at")
+    return typed.distinct().select(*columns)
 
 
 def line_key(raw: DataFrame) -> DataFrame:
@@ -121,7 +128,7 @@ def keyed_clean_lines(raw: DataFrame) -> DataFrame:
     measures are added for priced lines.
     """
     norm = line_key(raw).select("_line_key", *[nullify_tokens(c).alias(c) for c in BUSINESS_COLUMNS])
-    typed = norm.select("_line_key", *TEXT_COLUMNS, *_typed_numbers()).distinct()
+    typed = norm.select("_line_key", *TEXT_COLUMNS, *typed_numbers()).distinct()
     parsed = parse_lines(typed)
     return add_line_measures(standardize_labels(parsed))
 

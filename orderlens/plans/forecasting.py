@@ -13,7 +13,7 @@ from orderlens.operators import models as m
 from orderlens.operators.series import daily_demand as build_daily_demand
 from orderlens.operators.series import feature_matrix as build_feature_matrix
 from orderlens.plans.tables import cleaned_sales, model_predictions, published_group
-from orderlens.session import cut_lineage, work_dir
+from orderlens.session import cut_lineage, stage_table, work_dir
 from orderlens.sources.files import write_csv
 from orderlens.storage import latest_version, publish_version
 
@@ -215,6 +215,11 @@ def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON,
     return combined
 
 
+def forecast_offset_variant(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """The company forecast with each day predicted from the features of the day before it."""
+    return demand_forecast_table(spark, data_dir, horizon, feature_offset=1)[0]
+
+
 def moving_average_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Recursive moving-average forecast of company demand with backtest bands."""
     series = cut_lineage(daily_demand(spark, data_dir))
@@ -286,11 +291,24 @@ def demand_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
-    """Per-product forecasts: pooled models, a champion per product, recursive steps with bands."""
+@dataclass
+class ProductModels:
+    """Models fitted over all products' days, and their accuracy on each product's test days."""
+
+    series: DataFrame
+    linear: LinearRegressionModel
+    forest: RandomForestRegressionModel
+    metrics: DataFrame
+    leaderboard: DataFrame
+
+
+def fit_product_models(spark: SparkSession, data_dir: str) -> ProductModels:
+    """Fit the pooled models and rank all three for every product."""
     keys = ["product_id"]
-    series = cut_lineage(daily_demand_by_product(spark, data_dir))
-    split = cut_lineage(m.chronological_split(build_feature_matrix(series, keys), keys=keys, check=False))
+    series = stage_table(daily_demand_by_product(spark, data_dir), "product-series")
+    split = stage_table(
+        m.chronological_split(build_feature_matrix(series, keys), keys=keys, check=False), "product-split"
+    )
     train = split.where(F.col("split") == "train")
     linear = m.fit_linear(train)
     forest = m.fit_forest(train)
@@ -299,7 +317,24 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = H
         .unionByName(m.model_backtest(linear, m.LINEAR_REGRESSION, split, keys))
         .unionByName(m.model_backtest(forest, m.RANDOM_FOREST, split, keys))
     )
-    board = cut_lineage(m.model_leaderboard(m.forecast_metrics(preds, keys=keys), keys=keys))
+    metrics = stage_table(m.forecast_metrics(preds, keys=keys), "product-metrics")
+    return ProductModels(series, linear, forest, metrics, m.model_leaderboard(metrics, keys=keys))
+
+
+def product_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three models ranked for every product by accuracy on its test days, champion marked."""
+    run = fit_product_models(spark, data_dir)
+    days = run.metrics.select("product_id", "model", F.col("n").alias("test_days"))
+    return run.leaderboard.join(days, ["product_id", "model"]).select(
+        "product_id", "model", "test_days", "rank", "is_champion", "mae", "rmse", "r2", "mape_pct"
+    )
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Per-product forecasts: pooled models, a champion per product, recursive steps with bands."""
+    keys = ["product_id"]
+    run = fit_product_models(spark, data_dir)
+    series, linear, forest, board = run.series, run.linear, run.forest, run.leaderboard
     champs = board.where(F.col("rank") == 1).select("product_id", "model", "rmse")
     parts = []
     for name in m.MODEL_ORDER:

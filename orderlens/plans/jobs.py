@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import exploration, periods, reports, slicing
+from orderlens.operators import customers_and_baskets, exploration, late_and_rejected, periods, reports, slicing
 from orderlens.operators.quality import null_profile, quality_report
 from orderlens.operators.star import dim_customer as build_dim_customer
 from orderlens.operators.star import dim_date as build_dim_date
@@ -49,6 +49,19 @@ def clean_and_save_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return hub
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that cleaning drops, with the reason, written to the quarantine folder for repair."""
+    path = f"{work_dir(spark)}/quarantine/rejected_lines"
+    late_and_rejected.rejected_lines(raw_feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's revenue grew after the month had closed."""
+    lines = late_and_rejected.clean_sales_with_arrival(raw_feed(spark, data_dir))
+    return late_and_rejected.month_close_restatement(lines)
+
+
 # Star schema ------------------------------------------------------------------
 
 
@@ -82,6 +95,21 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_star(shared_star(spark, data_dir))
 
 
+def star_lines_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row with its keys beside the dimension values that they point to."""
+    star = shared_star(spark, data_dir)
+    lines = star["fact_sales"]
+    for name in ("date", "customer", "product", "region"):
+        dimension = star[f"dim_{name}"]
+        lines = lines.join(dimension.select(*[c for c in dimension.columns if c not in lines.columns or c == f"{name}_key"]),
+                           f"{name}_key", "left")
+    return lines.select(
+        "sale_id", "order_id", "date_key", "full_date", "customer_key", "customer_id", "product_key", "product_id",
+        "product_name", "category", "region_key", "region_name", "quantity", "unit_price", "discount", "cost", "sales",
+        "profit", "profit_margin",
+    )
+
+
 # Reports ----------------------------------------------------------------------
 
 
@@ -133,3 +161,7 @@ def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 column_overview = _over_cleaned(exploration.column_overview)
 describe_measures = _over_cleaned(exploration.describe_measures)
 approx_measure_quartiles = _over_cleaned(exploration.approx_measure_quartiles)
+
+
+customer_retention = _over_cleaned(customers_and_baskets.customer_retention)
+bought_together = _over_cleaned(customers_and_baskets.bought_together)

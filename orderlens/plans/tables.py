@@ -23,6 +23,7 @@ from orderlens.storage import exists, file_system, latest_version, publish_versi
 RAW_FEED = "raw_order_lines"
 STOCK_LEVELS = "stock_levels"
 MODEL_PREDICTIONS = "model_predictions"
+SUPPLIER_OFFERS = "supplier_offers"
 
 
 def table_path(data_dir: str, name: str) -> str:
