@@ -2,10 +2,11 @@
 
 The words of each source form one stream, cut into blocks of equal length. The
 output consists of shards of equally many slots. Each shard draws how many of
-its slots every source fills from a multinomial distribution; a pseudorandom
-permutation per source then says which block each of these slots takes, so that
-no block is taken twice before all others were taken once. Slots and blocks are
-joined by block number. Only numbers are shuffled, never texts.
+its slots every source fills from a multinomial distribution. The slots of a
+source then pass over its blocks, each pass in a pseudorandom order of its own:
+no block is taken twice before all others were taken once, and a pass that ends
+early has taken blocks from the whole source. Slots and blocks are joined by
+block number. Only numbers are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -102,7 +103,12 @@ class MixPlan:
         taker = np.searchsorted(missing, handed_on, side="right")
         sources[over] = taker
         own[over] = self.quota[taker] - (missing[taker] - handed_on)
-        return sources, own % self.blocks[sources]
+        turns, blocks = own // self.blocks[sources], np.empty(count, np.int64)
+        for taker, turn in np.unique(np.stack([sources, turns]), axis=1).T.tolist():
+            some = (sources == taker) & (turns == turn)
+            size = int(self.blocks[taker])
+            blocks[some] = permute(own[some] % size, size, self.seed + taker + (turn + 1) * len(self.blocks))
+        return sources, blocks
 
 
 def mix_sources(

@@ -160,6 +160,20 @@ def test_sources_get_their_shares(spark):
     assert len(pieces) == len(spans) and all(p.text in texts[p.doc_id] for p in pieces)
 
 
+def test_sources_are_taken_from_all_over(spark):
+    texts = [" ".join(words(i, 32)) for i in range(400)]
+    docs = table(spark, texts, [("a",) if i < 200 else ("b",) for i in range(400)])
+    spans, sizes = mix_sources(docs, weights=(1, 3), block_words=32)
+    taken = dict.fromkeys(range(400), 0)
+    for span in spans.collect():
+        taken[span.doc_id] += span.n_words // 32
+    # Half of "a" is taken once; half of "b" is taken twice, the rest once.
+    for first, least in ((0, 0), (200, 1)):
+        more = [taken[i] - least for i in range(first, first + 200)]
+        assert set(more) == {0, 1} and sum(more) == 100
+        assert all(10 <= sum(more[i : i + 50]) <= 40 for i in range(0, 200, 50))
+
+
 def test_shares_and_permutations():
     assert share_out([10, 100, 0], [5, 1, 1], 3) == [30, 80, 0]
     for size in (1, 2, 7, 1000):
