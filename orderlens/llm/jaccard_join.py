@@ -23,7 +23,7 @@ from itertools import chain, groupby, islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
@@ -46,6 +46,8 @@ PROFILE_CELLS = 1 << 18
 SCREEN_BITS, SCREEN_ROW_BITS = 1 << 27, 1 << 15
 #: Elements that the sets of one block may have together.
 BLOCK_ELEMENTS = 1 << 20
+#: Sets of one block, whose comparison takes a matrix of sets by sets.
+BLOCK_SETS = 2048
 
 
 @dataclass
@@ -83,6 +85,8 @@ class Signatures:
 
     def _in_band(self, elements: np.ndarray, band: int) -> np.ndarray:
         differences = (100 - self.percent) * 2 * self.most[band] // (100 + self.percent)
+        if not differences:  # only equal sets are similar, and these are collapsed without signatures
+            return np.empty(0, np.uint64)
         needed = differences // 2 + 1
         spare = needed // 8
         parts = needed + spare
@@ -261,6 +265,11 @@ def screen_by_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return placed.where(F.getbit(byte, (F.col("map_bit") % 8).cast("int")) == 1).select(docs.columns)
 
 
+def blocks_needed() -> Column:
+    """Of a group's sets: the blocks that hold them within ``BLOCK_ELEMENTS`` and ``BLOCK_SETS``."""
+    return F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_ELEMENTS, F.count("*") / BLOCK_SETS))
+
+
 def similar(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> np.ndarray:
     """Whether each set of ``rows`` (positions) is similar to each of all ``sets``, as a matrix."""
     sizes = np.array([len(own) for own in sets])
@@ -369,7 +378,7 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     sizes = sets.select("node", "n_shingles")
     texts = stage_table(texts.withColumnRenamed("doc_id", "node").join(sizes, "node"), "similar-texts")
     members = members.join(texts.select("node", "n_shingles"), "node")
-    blocks = members.groupBy("center").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
+    blocks = members.groupBy("center").agg(blocks_needed().alias("blocks"))
     members = members.join(blocks, "center").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     members = stage_table(members, "similar-members")
 
@@ -389,7 +398,7 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     wide = wide.withColumn("component", F.coalesce("component", "node"))
     centers = wide.where("center = node").select("center", F.col("component").alias("of_center"))
     wide = wide.join(centers, "center").withColumn("apart", F.col("component") != F.col("of_center"))
-    lefts = wide.where("apart").groupBy("center").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("lefts"))
+    lefts = wide.where("apart").groupBy("center").agg(blocks_needed().alias("lefts"))
     wide = stage_table(wide.join(lefts, "center"), "similar-wide")
     if not wide.isEmpty():
         others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")

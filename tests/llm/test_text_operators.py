@@ -15,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from orderlens.llm.exact_dedup import find_copies, grow_directory
-from orderlens.llm.jaccard_join import screen_by_id, similar_components
+from orderlens.llm.jaccard_join import blocks_needed, candidate_pairs, screen_by_id, similar_components
 from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.packing import best_fit_decreasing, pack_documents
 from orderlens.llm.preferences import format_preferences
@@ -131,6 +131,12 @@ def test_similar_texts_against_all_pairs(spark, width, percent):
     assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == list(zip(map(len, sets), label))
 
 
+def test_short_texts_form_no_large_block(spark):
+    assert candidate_pairs(table(spark, [f"word{i}" for i in range(60)]), 4, 85).count() == 0
+    sets = spark.range(10_000).selectExpr("1L as n_shingles")
+    assert sets.agg(blocks_needed()).first()[0] == 5
+
+
 def test_similar_texts_are_screened_by_id(spark):
     docs = spark.range(-20_000, 20_000).selectExpr("id as doc_id", "'a' as text")
     wanted = docs.where("doc_id % 7 = 0").select("doc_id")
