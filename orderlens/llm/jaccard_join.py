@@ -394,10 +394,12 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     components = connected_components(edges)
 
     # What a block has tied to its group's centre needs no comparison with other blocks.
+    # A centre that is like no other member is in no block; then every member needs it.
     wide = members.where("blocks > 1").join(components, "node", "left")
     wide = wide.withColumn("component", F.coalesce("component", "node"))
     centers = wide.where("center = node").select("center", F.col("component").alias("of_center"))
-    wide = wide.join(centers, "center").withColumn("apart", F.col("component") != F.col("of_center"))
+    wide = wide.join(centers, "center", "left")
+    wide = wide.withColumn("apart", ~F.col("component").eqNullSafe(F.col("of_center")))
     lefts = wide.where("apart").groupBy("center").agg(blocks_needed().alias("lefts"))
     wide = stage_table(wide.join(lefts, "center"), "similar-wide")
     if not wide.isEmpty():

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from orderlens.llm import jaccard_join
 from orderlens.llm.exact_dedup import find_copies, grow_directory
 from orderlens.llm.jaccard_join import blocks_needed, candidate_pairs, screen_by_id, similar_components
 from orderlens.llm.language_id import identify_language, train_language_model
@@ -137,6 +138,20 @@ def test_short_texts_form_no_large_block(spark):
     assert sets.agg(blocks_needed()).first()[0] == 5
 
 
+def test_similar_texts_in_different_blocks_of_an_unlike_centre(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ELEMENTS", 10)
+    draw, base = random.Random(5), [f"w{i}" for i in range(100)]
+    # Every text shares something with the two similar ones, but has 18 of its 100 words for itself.
+    texts = [" ".join(f"own{i}x{w}" if k in away else w for k, w in enumerate(base))
+             for i in range(401) for away in [set(draw.sample(range(100), 18))]]
+    texts[150], texts[400] = " ".join(base), " ".join([*base[1:], "edit"])
+    sets = [set(text.split()) for text in texts]
+    alike = [(a, b) for a, b in combinations(range(401), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert alike == [(150, 400)]
+    got = {r.doc_id: r.component_id for r in similar_components(table(spark, texts), 1, 80).collect()}
+    assert got == {i: i for i in range(401)} | {400: 150}
+
+
 def test_similar_texts_are_screened_by_id(spark):
     docs = spark.range(-20_000, 20_000).selectExpr("id as doc_id", "'a' as text")
     wanted = docs.where("doc_id % 7 = 0").select("doc_id")
