@@ -3,11 +3,14 @@
 ``run(spark, data_dir)`` applies the stages to the documents table of a folder.
 Each stage takes what the one before it kept, and its result is written to the
 shared folder before the next begins, so a lost executor costs one stage at most.
+
+Ids may be missing or repeated. The first stage gives every row a ``row_id`` of its
+own, by which the stages tell rows apart until the mix cuts them into pieces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.exact_dedup import find_copies
@@ -15,35 +18,59 @@ from orderlens.llm.jaccard_join import similar_components
 from orderlens.llm.jobs import documents, tokenizer_file
 from orderlens.llm.quality_rules import judge_quality, train_quality_model
 from orderlens.llm.source_mix import mix_sources, mixed_texts
+from orderlens.llm.texts import text_or_empty
 from orderlens.llm.word_bpe import encode_texts
 from orderlens.session import stage_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in the first column of ``ids``."""
-    return docs.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id``, written once so that every later read finds the same."""
+    if "row_id" in docs.columns:
+        return docs
+    return stage_table(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs``, with ``row_id`` in the place of ``doc_id``."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``row_id`` is in the only column of ``rows``."""
+    return docs.join(rows.toDF("row_id"), "row_id", "left_semi").select(docs.columns)
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """One document for each group of ``groups(row_id, group_id)``: the first by ``order``, then by id, a missing id last."""
+    rank = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "row_id").alias("rank")
+    ranked = docs.select("row_id", rank).join(groups.toDF("row_id", "group_id"), "row_id")
+    return _only(docs, ranked.groupBy("group_id").agg(F.min("rank").alias("rank")).select("rank.row_id"))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    docs = _numbered(docs)
     model = train_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _only(docs, judge_quality(docs, model).where("kept").select("doc_id"))
+    return _only(docs, judge_quality(_by_row(docs), model).where("kept").select("doc_id"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of equal texts."""
-    return _only(docs, find_copies(docs).where("kept").select("doc_id"))
+    """Keep one document of every group of equal texts, the one with the most characters."""
+    docs = _numbered(docs)
+    return _first_of_each(docs, find_copies(_by_row(docs)).select("doc_id", "keep_id"), -F.length(text_or_empty()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of similar texts."""
-    return _only(docs, similar_components(docs).select("component_id"))
+    docs = _numbered(docs)
+    return _first_of_each(docs, similar_components(_by_row(docs)).select("doc_id", "component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the documents into pieces and repeat or leave out pieces until each source has its share."""
+    docs = _numbered(docs)
     spans, _ = mix_sources(docs, block_words=1024)
-    return mixed_texts(docs, spans)
+    return mixed_texts(docs, spans).drop("row_id")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -63,10 +63,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_document_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
-    spans, sizes = mix_sources(documents(spark, data_dir))
-    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken")).hint("merge")
+    docs = documents(spark, data_dir).withColumn("row_id", F.monotonically_increasing_id())
+    spans, sizes = mix_sources(docs)
+    taken = spans.groupBy("row_id").agg(F.sum("n_words").alias("taken")).hint("merge")
     return (
-        sizes.join(taken, "doc_id", "left")
+        sizes.join(taken, "row_id", "left")
         .withColumn("taken", F.coalesce("taken", F.lit(0)))
         .select("doc_id", "size", "source_size", "target", "taken")
     )

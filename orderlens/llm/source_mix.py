@@ -125,7 +125,10 @@ def mix_sources(
     source, and so no document, is repeated more than ``most`` times (a whole
     number); what this keeps from a source goes to the others.
 
-    Returns two tables:
+    Returns two tables.
+
+    Rows that repeat a ``doc_id`` or lack one are told apart by ``row_id``, a
+    column that must differ in every row; both tables have it if ``docs`` does.
 
     * spans, the mix itself: ``shard``, ``slot``, ``source``, ``doc_id``,
       ``first_word`` and ``n_words``. The spans of a slot make up its block;
@@ -137,8 +140,10 @@ def mix_sources(
     row per source; their number must be one that a list of weights can have.
     """
     spark = docs.sparkSession
-    sized = stage_table(docs.select("doc_id", "source", word_count().alias("size")), "mix-sizes")
-    placed = running_total(sized, [F.col("source").asc_nulls_last(), F.col("doc_id"), F.col("size")], "size", "end")
+    ids = [name for name in ("doc_id", "row_id") if name in docs.columns]
+    sized = stage_table(docs.select(*ids, "source", word_count().alias("size")), "mix-sizes")
+    order = [F.col("source").asc_nulls_last(), F.col("doc_id"), F.col("size"), *map(F.col, ids[1:])]
+    placed = running_total(sized, order, "size", "end")
 
     found = {r["source"]: r["size"] for r in placed.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     names = sorted(found, key=lambda s: (s is None, s or ""))
@@ -152,7 +157,7 @@ def mix_sources(
         spark.createDataFrame(table, "number int, name string, source_size bigint, target double, begin bigint")
     )
     placed = placed.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    sizes = placed.select("doc_id", "source", "size", "source_size", "target")
+    sizes = placed.select(*ids, "source", "size", "source_size", "target")
 
     blocks = -(-size // block_words)
     quota = np.rint(target * blocks / np.maximum(size, 1)).astype(np.int64)
@@ -162,15 +167,15 @@ def mix_sources(
     last = F.col("end") - F.col("begin") - 1
     covered = F.sequence(F.floor(start / block_words), F.floor(last / block_words))
     pieces = placed.where("size > 0").select(
-        "doc_id", "source", "number", start.alias("start"), last.alias("last"), F.explode(covered).alias("block")
+        *ids, "source", "number", start.alias("start"), last.alias("last"), F.explode(covered).alias("block")
     )
     first = F.greatest("start", F.col("block") * block_words)
     end = F.least(F.col("last") + 1, (F.col("block") + 1) * block_words)
     pieces = pieces.select(
-        "number", "block", "doc_id", "source", (first - F.col("start")).alias("first_word"), (end - first).alias("n_words")
+        "number", "block", *ids, "source", (first - F.col("start")).alias("first_word"), (end - first).alias("n_words")
     )
     spans = slots.join(pieces, ["number", "block"])
-    return spans.select("shard", "slot", "source", "doc_id", "first_word", "n_words"), sizes
+    return spans.select("shard", "slot", "source", *ids, "first_word", "n_words"), sizes
 
 
 def draw_slots(docs: DataFrame, plan: MixPlan) -> DataFrame:
@@ -220,7 +225,8 @@ def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The texts of ``spans`` cut out of ``docs``, one row per span, with the columns of ``docs``.
 
     White space between the words of a span stays as it is. ``n_chars``, where
-    ``docs`` has it, becomes the length of the piece.
+    ``docs`` has it, becomes the length of the piece. Spans belong to the row with
+    their ``row_id``; without that column every ``doc_id`` must be there only once.
     """
     word = re.compile(WORD_PATTERN)
 
@@ -240,8 +246,9 @@ def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(columns)
 
     names = docs.columns
-    spans = spans.groupBy("doc_id").agg(
+    key = "row_id" if "row_id" in names else "doc_id"
+    spans = spans.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("shard", "slot", F.col("first_word").alias("first"), F.col("n_words").alias("n"))))
         .alias("_spans")
     )
-    return docs.where("text is not null").join(spans.hint("merge"), "doc_id").select(*names, "_spans").mapInArrow(cut, docs.schema)
+    return docs.where("text is not null").join(spans.hint("merge"), key).select(*names, "_spans").mapInArrow(cut, docs.schema)

@@ -14,9 +14,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_copies, drop_near_copies, keep_good_texts, mix
 from orderlens.llm import jaccard_join
 from orderlens.llm.exact_dedup import find_copies, grow_directory
 from orderlens.llm.jaccard_join import blocks_needed, candidate_pairs, screen_by_id, similar_components
+from orderlens.llm.jobs import mixed_document_words
 from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.packing import best_fit_decreasing, pack_documents
 from orderlens.llm.preferences import format_preferences
@@ -195,6 +197,23 @@ def test_sources_are_taken_from_all_over(spark):
         assert all(10 <= sum(more[i : i + 50]) <= 40 for i in range(0, 200, 50))
 
 
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    texts = [" ".join(words(i, 40)) for i in range(4)]
+    rows = [(7, texts[0], "a")] * 3 + [(None, texts[1], "a")] * 2 + [(None, texts[2], "a"), (7, texts[3], "a"), (1, texts[3], "a")]
+    docs, folder = spark.createDataFrame(rows, DOCS + ", source string"), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    good = keep_good_texts(spark, docs, folder)
+    assert good.count() == len(rows)
+    once = {(7, texts[0]), (None, texts[1]), (None, texts[2]), (1, texts[3])}
+    for stage in (drop_copies, drop_near_copies):
+        left = [(r.doc_id, r.text) for r in stage(spark, good, folder).collect()]
+        assert len(left) == 4 and set(left) == once
+    # A single source is taken exactly once.
+    assert sorted(r.text for r in mix(spark, docs, folder).collect()) == sorted(r[1] for r in rows)
+    assert [r.taken for r in mixed_document_words(spark, folder).collect()] == [40] * len(rows)
+
+
 def test_shares_and_permutations():
     assert share_out([10, 100, 0], [5, 1, 1], 3) == [30, 80, 0]
     for size in (1, 2, 7, 1000):
