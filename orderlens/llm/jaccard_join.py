@@ -47,7 +47,9 @@ SCREEN_BITS, SCREEN_ROW_BITS = 1 << 27, 1 << 15
 #: Elements that the sets of one block may have together.
 BLOCK_ELEMENTS = 1 << 20
 #: Sets of one block, whose comparison takes a matrix of sets by sets.
-BLOCK_SETS = 2048
+BLOCK_SETS = 8192
+#: Cells of that matrix that are worked out at once.
+BLOCK_CELLS = 1 << 22
 
 
 @dataclass
@@ -279,22 +281,27 @@ def similar(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> np.ndarra
     owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((len(rows), len(sets)), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        part = np.zeros((len(sets), 4096), np.float32)
-        part[owner[a:b], column[a:b] - start] = 1
-        common += part[rows] @ part.T
-    return 100 * common >= percent * (sizes[rows][:, None] + sizes - common)
+    linked, step = np.empty((len(rows), len(sets)), bool), max(1, BLOCK_CELLS // len(sets))
+    for first in range(0, len(rows), step):
+        some = rows[first : first + step]
+        common = np.zeros((len(some), len(sets)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [start, start + 4096])
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[owner[a:b], column[a:b] - start] = 1
+            common += part[some] @ part.T
+        linked[first : first + step] = 100 * common >= percent * (sizes[some][:, None] + sizes - common)
+    return linked
 
 
 def ties_within(ids: list[int], linked: np.ndarray) -> list[tuple[int, int]]:
     """An edge from each id to the smallest one that ``linked`` reaches from it."""
     linked = linked | np.eye(len(ids), dtype=bool)
-    label, before = np.array(ids), None
+    label, before, step = np.array(ids), None, max(1, BLOCK_CELLS // len(ids))
     while before is None or (label != before).any():
         before = label
-        label = np.where(linked, label, np.iinfo(np.int64).max).min(axis=1)
+        parts = (linked[start : start + step] for start in range(0, len(ids), step))
+        label = np.concatenate([np.where(part, before, np.iinfo(np.int64).max).min(axis=1) for part in parts])
     return [(int(a), int(b)) for a, b in zip(label, ids, strict=True) if a != b]
 
 
@@ -320,8 +327,9 @@ def compare_blocks(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatc
             if len(asked) in (0, len(ids)):
                 edges += ties_within(ids, similar(sets, np.arange(len(ids)), percent))
             else:
-                left, right = np.nonzero(similar(sets, asked, percent))
-                edges += {(ids[asked[a]], components[b]) for a, b in zip(left.tolist(), right.tolist(), strict=True)}
+                reached = np.array(components)
+                for a, linked in zip(asked.tolist(), similar(sets, asked, percent), strict=True):
+                    edges += [(ids[a], b) for b in np.unique(reached[linked]).tolist()]
             if len(edges) > 10_000:
                 yield _pairs(edges, "a", "b")
                 edges = []

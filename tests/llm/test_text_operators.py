@@ -136,7 +136,7 @@ def test_similar_texts_against_all_pairs(spark, width, percent):
 
 def test_short_texts_form_no_large_block(spark):
     assert candidate_pairs(table(spark, [f"word{i}" for i in range(60)]), 4, 85).count() == 0
-    sets = spark.range(10_000).selectExpr("1L as n_shingles")
+    sets = spark.range(40_000).selectExpr("1L as n_shingles")
     assert sets.agg(blocks_needed()).first()[0] == 5
 
 
