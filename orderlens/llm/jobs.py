@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,13 @@ from orderlens.llm.jaccard_join import similar_components
 from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.quality_rules import judge_quality, train_quality_model
+from orderlens.llm.resampling import resample
+from orderlens.llm.rule_ensemble import score_quality
 from orderlens.llm.source_mix import mix_sources
 from orderlens.llm.token_counts import count_tokens
+from orderlens.llm.vector_codes import encode_vectors, fit_codebooks
 from orderlens.llm.word_bpe import encoding_digests
+from orderlens.session import stage_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -81,3 +86,36 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least 85 % of their four-word runs."""
     return similar_components(documents(spark, data_dir), width=4, percent=85)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings, eight parts of four bits each, with their errors by vector and by label."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    books = fit_codebooks(vectors)
+    codes = stage_table(encode_vectors(vectors, books, carried=("vec_id", "label")), "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    components = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("own_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def document_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by rules learned from the labels table.
+
+    The labels of a third of the documents, chosen by a checksum of their id, are
+    held out of training, so that the scores can be judged by them.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = score_quality(documents(spark, data_dir), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents in favour of those that read like the benchmark's texts."""
+    return resample(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
