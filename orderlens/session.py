@@ -8,7 +8,7 @@ a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -100,3 +100,11 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage_result(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``make`` returns like :func:`stage_table`, and remove the intermediate tables that it made."""
+    path = scratch_path(spark, name)
+    with job_scratch(spark):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
