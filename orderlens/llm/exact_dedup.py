@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import text_or_empty
-from orderlens.session import stage_table
+from orderlens.session import stage_result, stage_table
 
 WHITE_SPACE = " \t\n\v\f\r"
 #: Leading key bits that the directory can tell apart, and so the limit of its size.
@@ -129,7 +129,7 @@ def grow_directory(load: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
     return slots, n_buckets
 
 
-def build_index(docs: DataFrame, bucket_bytes: int = 16_000_000) -> DataFrame:
+def index_rows(docs: DataFrame, bucket_bytes: int) -> DataFrame:
     """One row per distinct text of ``docs(key, body, doc_id, n_chars)``: key, text_sha256, group_size, keep_id."""
     spark = docs.sparkSession
     single = docs.select("key", "body", F.lit(1).cast("bigint").alias("copies"), "n_chars", "doc_id")
@@ -153,7 +153,7 @@ def build_index(docs: DataFrame, bucket_bytes: int = 16_000_000) -> DataFrame:
         .select("key", "body", "copies", "n_chars", "doc_id")
     )
     schema = "key bigint, text_sha256 string, group_size bigint, keep_id bigint"
-    return stage_table(owned.mapInArrow(index_texts, schema), "dedup-index")
+    return owned.mapInArrow(index_texts, schema)
 
 
 def find_copies(docs: DataFrame, bucket_bytes: int = 16_000_000) -> DataFrame:
@@ -176,7 +176,8 @@ def find_copies(docs: DataFrame, bucket_bytes: int = 16_000_000) -> DataFrame:
         F.length(text_or_empty()).cast("bigint").alias("n_chars"),
         body.alias("body"),
     ).withColumn("key", F.xxhash64("body"))
-    index = build_index(keyed.withColumn("body", F.col("body").cast("binary")), bucket_bytes)
+    texts = keyed.withColumn("body", F.col("body").cast("binary"))
+    index = stage_result(docs.sparkSession, "dedup-index", lambda: index_rows(texts, bucket_bytes))
     looked_up = keyed.select("doc_id", "key", F.sha2("body", 256).alias("text_sha256")).join(
         index, ["key", "text_sha256"]
     )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.components import connected_components
 from orderlens.llm.features import PLACES, hash_words, ngrams, spread, word_hashes
 from orderlens.llm.texts import each_string
-from orderlens.session import stage_table
+from orderlens.session import stage_result, stage_table
 
 _THIRDS = 3
 #: Sizes of the largest and smallest set of a band differ by about this factor.
@@ -357,14 +357,23 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     result; other columns are left out.
     """
     docs = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text").where("doc_id is not null")
+    spark = docs.sparkSession
+    nodes = stage_result(spark, "shingle-nodes", lambda: equal_sets(docs, width))
+    components = stage_result(spark, "similar-components", lambda: linked_nodes(docs, nodes, width, percent))
+    found = nodes.join(components, "node", "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+
+
+def equal_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``profile``, and ``node``, the smallest id with the same set."""
     sized = stage_table(shingle_sets(docs, width), "shingle-sets")
     first = sized.where("high is not null").groupBy("high", "low").agg(F.min("doc_id").alias("node"))
-    nodes = stage_table(
-        sized.join(first, ["high", "low"], "left").select(
-            "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"), "profile"
-        ),
-        "shingle-nodes",
-    )
+    node = F.coalesce("node", "doc_id").alias("node")
+    return sized.join(first, ["high", "low"], "left").select("doc_id", "n_shingles", node, "profile")
+
+
+def linked_nodes(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of every node of :func:`equal_sets` that links to another."""
 
     def node_of(name: str) -> DataFrame:
         return nodes.select(F.col("doc_id").alias(name), F.col("node").alias(f"{name}_node")).distinct()
@@ -418,6 +427,4 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         every_left = F.explode(F.sequence(F.lit(0), F.col("lefts") - 1)).alias("left")
         every = wide.select("center", every_left, "block", F.lit(False).alias("open"), "node", "component")
         components = connected_components(edges.union(compare(asked.union(every))))
-
-    found = nodes.join(components, "node", "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    return components

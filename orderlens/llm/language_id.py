@@ -17,17 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.features import characters, ngrams
-from orderlens.llm.texts import each_string, map_texts
+from orderlens.llm.texts import each_string, map_texts, slices
 
 UNDETERMINED = "und"
 _has_letter = regex.compile(r"\p{L}").search
 
 
-def ngram_buckets(text: str, bits: int, longest: int = 3) -> np.ndarray:
-    """The hash buckets of all runs of 1 to ``longest`` characters, in lower case."""
-    points = characters(text.lower())
-    grams = [ngrams(points, n) for n in range(1, longest + 1)]
-    return (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int64)
+def bucket_counts(text: str, bits: int, longest: int = 3, step: int = 1 << 20) -> np.ndarray:
+    """How many runs of 1 to ``longest`` characters, in lower case, fall into each hash bucket.
+
+    A very long text is taken ``step`` characters at a time, so memory stays bounded.
+    """
+    text, counts = text.lower(), np.zeros(1 << bits, np.int64)
+    for start in range(0, len(text), step):
+        points = characters(text[start : start + step + longest - 1])
+        for n in range(1, longest + 1):
+            places = ngrams(points[: step + n - 1], n) >> np.uint64(64 - bits)
+            counts += np.bincount(places.astype(np.int64), minlength=len(counts))
+    return counts
 
 
 def train_language_model(labelled: DataFrame, bits: int = 14) -> pd.DataFrame:
@@ -46,7 +53,7 @@ def train_language_model(labelled: DataFrame, bits: int = 14) -> pd.DataFrame:
             for lang, text in zip(batch.column("lang").to_pylist(), each_string(batch.column("text"))):
                 if lang not in totals:
                     totals[lang] = np.zeros(size, np.int64)
-                totals[lang] += np.bincount(ngram_buckets(text, bits), minlength=size)
+                totals[lang] += bucket_counts(text, bits)
         for lang, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "bucket": used, "n": counts[used]})
@@ -68,21 +75,36 @@ def identify_language(docs: DataFrame, model: pd.DataFrame, bits: int = 14) -> D
     ``score`` is the probability of the predicted language, given that it is
     one of the model's. Ties go to the first language in alphabetical order.
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text if the model knows no language. Other columns are left out.
+    text if the model knows no language. Texts are read whole, long ones in parts.
+    Repeated rows get the same answer, an empty table an empty result; other columns
+    are left out.
     """
     languages = model["lang"].tolist()
     matrix = np.stack(model["weights"].tolist(), axis=1).astype(np.float32) if languages else np.empty((0, 0))
     weights = docs.sparkSession.sparkContext.broadcast(matrix)
 
     def score(texts: Iterable[str]) -> dict[str, list]:
-        rows = [best(text) for text in texts]
-        return {"lang_pred": [lang for lang, _ in rows], "score": [p for _, p in rows]}
-
-    def best(text: str) -> tuple[str, float]:
-        if not languages or not _has_letter(text):
-            return UNDETERMINED, 0.0
-        totals = weights.value[ngram_buckets(text, bits)].sum(axis=0, dtype=np.float64)
-        odds = np.exp(totals - totals.max())
-        return languages[int(totals.argmax())], float(odds.max() / odds.sum())
+        found: list[tuple[str, float]] = []
+        for some in slices(texts):
+            known = [i for i, text in enumerate(some) if languages and _has_letter(text)]
+            answers = [(UNDETERMINED, 0.0)] * len(some)
+            for i, answer in zip(known, best([some[i] for i in known]) if known else [], strict=True):
+                answers[i] = answer
+            found += answers
+        return {"lang_pred": [lang for lang, _ in found], "score": [p for _, p in found]}
+
+    def best(texts: list[str]) -> list[tuple[str, float]]:
+        """Multiply the sparse counts of all ``texts`` with the matrix at once."""
+        buckets, counts = [], []
+        for text in texts:
+            own = bucket_counts(text, bits)
+            buckets.append(np.flatnonzero(own))
+            counts.append(own[buckets[-1]])
+        starts = np.cumsum([0, *map(len, buckets[:-1])])
+        terms = weights.value[np.concatenate(buckets)] * np.concatenate(counts)[:, None]
+        totals = np.add.reduceat(terms, starts, axis=0)
+        odds = np.exp(totals - totals.max(axis=1, keepdims=True))
+        chances = odds.max(axis=1) / odds.sum(axis=1)
+        return [(languages[i], p) for i, p in zip(totals.argmax(axis=1).tolist(), chances.tolist(), strict=True)]
 
     return map_texts(docs, score, "lang_pred string, score double")

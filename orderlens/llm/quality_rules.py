@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.features import characters, hash_words, ngrams, word_hashes
 from orderlens.llm.texts import map_texts
+from orderlens.session import stage_table
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
@@ -99,30 +100,28 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8_00
         used, place = np.unique(buckets, return_inverse=True)
         return Vectors.sparse(2 * BUCKETS, used, np.bincount(place, shares, len(used)))
 
-    rows = (
+    labelled = (
         docs.select("doc_id", "text")
         .where("text is not null")
         .join(F.broadcast(chosen), "doc_id")
         .select("good", features("text").alias("features"), (F.crc32(F.col("doc_id").cast("string")) % 5).alias("part"))
-        .persist()
     )
-    try:
-        fit, held = rows.where("part > 0"), rows.where("part = 0")
-        seen = [{r["good"] for r in side.select("good").distinct().collect()} for side in (fit, held)]
-        if len(seen[0]) < 2:
-            return None
-        settings = {"labelCol": "good", "standardization": False, "maxIter": 60}
-        model = LogisticRegression(regParam=1e-5, **settings).fit(fit)
-        slope, offset = 1.0, model.intercept
-        if len(seen[1]) == 2:
-            weights = model.coefficients
-            margin = F.udf(lambda v: Vectors.dense([float(v.dot(weights))]), VectorUDT())
-            scaled = held.select("good", margin("features").alias("features"))
-            calibration = LogisticRegression(regParam=1e-3, **settings).fit(scaled)
-            slope, offset = float(calibration.coefficients[0]), calibration.intercept
-        return QualityModel(model.coefficients.toArray().astype(np.float32), slope, offset)
-    finally:
-        rows.unpersist()
+    # The fit passes over these few rows many times, so they go into a handful of files.
+    rows = stage_table(labelled.repartition(4), "labelled-texts")
+    fit, held = rows.where("part > 0"), rows.where("part = 0")
+    seen = [{r["good"] for r in side.select("good").distinct().collect()} for side in (fit, held)]
+    if len(seen[0]) < 2:
+        return None
+    settings = {"labelCol": "good", "standardization": False, "maxIter": 60}
+    model = LogisticRegression(regParam=1e-5, **settings).fit(fit)
+    slope, offset = 1.0, model.intercept
+    if len(seen[1]) == 2:
+        weights = model.coefficients
+        margin = F.udf(lambda v: Vectors.dense([float(v.dot(weights))]), VectorUDT())
+        scaled = held.select("good", margin("features").alias("features"))
+        calibration = LogisticRegression(regParam=1e-3, **settings).fit(scaled)
+        slope, offset = float(calibration.coefficients[0]), calibration.intercept
+    return QualityModel(model.coefficients.toArray().astype(np.float32), slope, offset)
 
 
 def judge_quality(
@@ -140,7 +139,8 @@ def judge_quality(
     ``min_probability``; the default is low because a good text lost costs more
     than a poor one kept. Without a model ``p_good`` is null and only the base
     rules decide. A null text counts as empty and fails. Repeated rows get the
-    same verdict, an empty table an empty result; other columns are left out.
+    same verdict, an empty table an empty result. Texts are read whole, one at
+    a time. Other columns are left out, but a struct as ``doc_id`` carries them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -156,4 +156,6 @@ def judge_quality(
     percent = round(100 * max_repeated)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > percent * F.col("n_words"))
     good = F.coalesce(F.col("p_good") >= min_probability, F.lit(True))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & good)
+    return judged.select(
+        "doc_id", *STATISTICS, failed.alias("base_failed"), (~failed & good).alias("kept"), "p_good"
+    )

@@ -137,7 +137,7 @@ def fit_rules(
     )
     # Few rows: a handful of files serves all passes of both fits.
     joined = measured.join(F.broadcast(chosen), "doc_id").select("good", *STATISTICS)
-    rows = stage_table(joined.coalesce(4), "labelled-statistics")
+    rows = stage_table(joined.repartition(4), "labelled-statistics")
     found = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
     poor, good = found.get(0.0, 0), found.get(1.0, 0)
     if not poor or not good:

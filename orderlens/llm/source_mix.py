@@ -217,8 +217,10 @@ def draw_slots(docs: DataFrame, plan: MixPlan) -> DataFrame:
                     }
                 )
 
-    # Spark guesses the size of these rows from that of the few draws, and would broadcast them.
-    return numbered.mapInArrow(fill, "shard bigint, slot bigint, number int, block bigint").hint("merge")
+    # The draws are few, but each becomes thousands of slots: deal them out to many tasks.
+    dealt = numbered.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard", "number")
+    # Spark guesses the size of the slots from that of the draws, and would broadcast them.
+    return dealt.mapInArrow(fill, "shard bigint, slot bigint, number int, block bigint").hint("merge")
 
 
 def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -239,8 +241,10 @@ def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
                     bounds = [m.span() for m in word.finditer(text)]
                     pieces += [text[bounds[t["first"]][0] : bounds[t["first"] + t["n"] - 1][1]] for t in takes]
                     rows += [row] * len(takes)
-                own = some.take(pa.array(rows, pa.int32()))
-                columns = {name: own.column(name) for name in names} | {"text": pa.array(pieces, pa.string())}
+                # Whole texts aren't copied for each of their pieces.
+                own = some.select([name for name in names if name != "text"]).take(pa.array(rows, pa.int32()))
+                cut_out = pa.array(pieces, pa.string())
+                columns = {name: cut_out if name == "text" else own.column(name) for name in names}
                 if "n_chars" in names:
                     columns["n_chars"] = pa.array(map(len, pieces), own.column("n_chars").type)
                 yield pa.RecordBatch.from_pydict(columns)

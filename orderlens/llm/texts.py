@@ -9,6 +9,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: One word: a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -79,9 +80,9 @@ def map_texts(docs: DataFrame, score: Callable[[Iterable[str]], dict[str, list]]
 
     ``schema`` names the columns that ``score`` returns; the result has
     ``doc_id`` before them. Nothing is shuffled, and a lost task is simply
-    run again.
+    run again. ``doc_id`` may have any type; as a struct it carries further columns.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    returned = StructType([docs.schema["doc_id"], *StructType.fromDDL(schema)])
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -89,7 +90,7 @@ def map_texts(docs: DataFrame, score: Callable[[Iterable[str]], dict[str, list]]
                 columns = score(text or "" for text in each_string(batch.column("text")))
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | columns)
 
-    return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {id_type}, {schema}")
+    return docs.select("doc_id", "text").mapInArrow(batches, returned)
 
 
 def each_string(column: pa.Array) -> Iterator[str | None]:

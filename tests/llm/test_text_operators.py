@@ -12,14 +12,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_copies, drop_near_copies, keep_good_texts, mix
+from corpus_pipeline import ROW, STAGES, drop_copies, drop_near_copies, keep_good_texts, mix
 from orderlens.llm import jaccard_join
 from orderlens.llm.exact_dedup import find_copies, grow_directory
 from orderlens.llm.jaccard_join import blocks_needed, candidate_pairs, screen_by_id, similar_components
 from orderlens.llm.jobs import mixed_document_words
-from orderlens.llm.language_id import identify_language, train_language_model
+from orderlens.llm.language_id import bucket_counts, identify_language, train_language_model
 from orderlens.llm.packing import best_fit_decreasing, pack_documents
 from orderlens.llm.preferences import format_preferences
 from orderlens.llm.quality_rules import judge_quality, train_quality_model
@@ -214,6 +215,31 @@ def test_repeated_rows_and_missing_ids(spark, tmp_path):
     assert [r.taken for r in mixed_document_words(spark, folder).collect()] == [40] * len(rows)
 
 
+def test_stages_on_an_empty_table_and_with_own_row_numbers(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    texts = [" ".join(words(i, 40)) for i in range(3)]
+    own = "doc_id bigint, text string, source string, n_chars bigint, row_id int, others string"
+    docs = spark.createDataFrame([(i, text, "a", 7, None, "x") for i, text in enumerate([*texts, texts[0]])], own)
+    docs, empty = docs.withColumn(ROW, F.lit(1)), docs.limit(0)
+    for name, stage in STAGES:
+        nothing = stage(spark, empty, str(tmp_path))
+        docs = stage(spark, docs, str(tmp_path))
+        assert nothing.count() == 0 and nothing.columns == [c for c in docs.columns if c != ROW or c in nothing.columns]
+        assert docs.count() == (4 if name == "quality rules" else 3)
+        if name != "word BPE":
+            assert {(r.n_chars, r.others) for r in docs.collect()} == {(7, "x")} if name != "source mix" else {(len(t), "x") for t in texts}
+    letters = {row.decoded.replace("</w>", "").replace(" ", "") for row in docs.collect()}
+    assert letters == {text.replace(" ", "") for text in texts}
+
+
+def test_a_very_long_text_is_cut_in_bounded_memory(spark):
+    long = " ".join(words(1, 200_000))
+    docs = spark.createDataFrame([(1, long, "a"), (2, "short text", "a")], DOCS + ", source string")
+    spans, _ = mix_sources(docs, block_words=64)
+    pieces = mixed_texts(docs, spans).where("doc_id = 1").collect()
+    assert len(pieces) > 3000 and sum(len(p.text.split()) for p in pieces) == 200_000
+
+
 def test_shares_and_permutations():
     assert share_out([10, 100, 0], [5, 1, 1], 3) == [30, 80, 0]
     for size in (1, 2, 7, 1000):
@@ -230,6 +256,23 @@ def test_language_of_held_out_texts(spark):
     assert [r.lang_pred for r in found if r.doc_id >= 80] == ["und", "und"]
 
 
+def test_language_counts_against_brute_force(spark):
+    text = "Ein Satz, ÄÖ 漢字!" * 9
+    whole = bucket_counts(text, 8)
+    assert whole.sum() == sum(len(text) - n + 1 for n in (1, 2, 3))
+    assert all((bucket_counts(text, 8, step=step) == whole).all() for step in (1, 5, 64))
+    rows = spark.createDataFrame([(1, "ab", "x"), (2, "abab ab", "y"), (3, "ab", None)], DOCS + ", lang string")
+    model = train_language_model(rows, bits=8)
+    chances = []
+    for lang, own in (("x", "ab"), ("y", "abab ab")):
+        counts = bucket_counts(own, 8) + 1
+        chances.append((np.log(counts / counts.sum()) * bucket_counts("ab", 8)).sum())
+    (found,) = identify_language(rows.where("doc_id = 3"), model, bits=8).collect()
+    assert found.lang_pred == "xy"[int(np.argmax(chances))]
+    assert found.score == pytest.approx(1 / np.exp(np.array(chances) - max(chances)).sum(), rel=1e-4)
+    assert identify_language(rows.limit(0), model, bits=8).count() == 0
+
+
 def test_quality_statistics_and_verdict(spark):
     good = [" ".join(words(i, 60)) for i in range(120)]
     poor = [" ".join(w + "#%" for w in words(i, 60)) for i in range(120)]
