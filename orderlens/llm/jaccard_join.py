@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ _BAND = 1.25
 FEW = 8
 #: Parts of the domain that a set's profile counts.
 PROFILE = 128
+#: The name of the group that all frequent signatures with one centre form together.
+FREQUENT = -1
 #: Sets of a group up to which profiles are compared before texts are fetched.
 SCREENED = 4096
 #: Differences of profiles that are worked out at once, few enough for a processor's cache.
@@ -213,39 +215,56 @@ def drop_unlike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ``pairs`` has ``center``, ``node`` and ``grouped``. A pair that isn't part
     of a frequent signature's group stands for itself. The centre is a member
-    of its own group. Groups of more than ``SCREENED`` sets stay as they are.
+    of its own group.
+
+    The members of a large family of copies share signatures in many ways, and so
+    belong to many groups. Two members with the same ``home``, the first of all
+    frequent groups that a set is in, are compared there and don't keep each
+    other in any further group. Groups of more than ``SCREENED`` sets stay as they
+    are, unless all of their members have the same home elsewhere.
     """
 
     def check(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by group, so each group is in memory for itself."""
         rows = (row for batch in source for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         kept: list[tuple[int, int]] = []
-        for (center, _), group in groupby(rows, key=lambda row: row[:2]):
+        for (center, name), group in groupby(rows, key=lambda row: row[:2]):
+            home = center if name == FREQUENT else None
             members = list(islice(group, SCREENED + 1))
             if len(members) > SCREENED:
-                for member in chain(members, group):
-                    kept.append((center, member[2]))
-                    if len(kept) > 50_000:
-                        yield _pairs(kept, "center", "node")
-                        kept = []
-                continue
-            sizes = np.array([member[3] for member in members])
-            profiles = np.frombuffer(b"".join(member[4] for member in members), np.uint8)
-            profiles = profiles.reshape(-1, PROFILE).astype(np.int16)
-            step = max(1, PROFILE_CELLS // profiles.size)
-            for start in range(0, len(members), step):
-                some = slice(start, start + step)
-                company = may_be_similar(profiles, sizes, some, percent).sum(axis=1) > 1  # each is like itself
-                kept += [(center, members[start + i][2]) for i in np.flatnonzero(company).tolist()]
+                waiting = [(center, member[2]) for member in members]
+                homes = {member[3] for member in members}
+                for member in group:
+                    waiting.append((center, member[2]))
+                    homes.add(member[3])
+                    if len(waiting) > 1_000_000 or len(waiting) > 50_000 and homes != {member[3]}:
+                        yield _pairs(waiting, "center", "node")
+                        waiting, homes = [], {None}
+                if len(homes) > 1 or homes & {home, None}:
+                    kept += waiting
+            else:
+                homes = np.array([member[3] for member in members])
+                sizes = np.array([member[4] for member in members])
+                profiles = np.frombuffer(b"".join(member[5] for member in members), np.uint8)
+                profiles = profiles.reshape(-1, PROFILE).astype(np.int16)
+                step = max(1, PROFILE_CELLS // profiles.size)
+                for start in range(0, len(members), step):
+                    some = slice(start, start + step)
+                    company = may_be_similar(profiles, sizes, some, percent)
+                    company &= (homes[some, None] != homes) | (homes == home)
+                    np.fill_diagonal(company[:, start:], False)
+                    kept += [(center, members[start + i][2]) for i in np.flatnonzero(company.any(axis=1)).tolist()]
             if len(kept) > 50_000:
                 yield _pairs(kept, "center", "node")
                 kept = []
         yield _pairs(kept, "center", "node")
 
-    # A single pair is a group under its node's name; the sets of a centre's frequent signatures are one under -1.
-    groups = pairs.select("center", F.when(F.col("grouped"), -1).otherwise(F.col("node")).alias("name"), "node")
+    # A single pair is a group under its node's name; the sets of a centre's frequent signatures are one group.
+    groups = pairs.select("center", F.when(F.col("grouped"), FREQUENT).otherwise(F.col("node")).alias("name"), "node")
     groups = groups.union(groups.select("center", "name", F.col("center").alias("node")).distinct())
-    keyed = groups.join(sets, "node").select("center", "name", "node", "n_shingles", "profile")
+    homes = groups.where(F.col("name") == FREQUENT).groupBy("node").agg(F.min("center").alias("home"))
+    known = sets.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
+    keyed = groups.join(known, "node").select("center", "name", "node", "home", "n_shingles", "profile")
     sorted_groups = keyed.repartition("center", "name").sortWithinPartitions("center", "name")
     return sorted_groups.mapInArrow(check, "center bigint, node bigint").distinct()
 
@@ -378,14 +397,15 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     def node_of(name: str) -> DataFrame:
         return nodes.select(F.col("doc_id").alias(name), F.col("node").alias(f"{name}_node")).distinct()
 
-    pairs = (
+    pairs = stage_table(
         candidate_pairs(docs, width, percent)
         .join(node_of("center"), "center")
         .withColumnRenamed("doc_id", "member")
         .join(node_of("member"), "member")
         .where("center_node != member_node")
         .groupBy(F.col("center_node").alias("center"), F.col("member_node").alias("node"))
-        .agg(F.max("grouped").alias("grouped"))
+        .agg(F.max("grouped").alias("grouped")),
+        "candidate-pairs",
     )
     sets = nodes.where("doc_id = node").select("node", "n_shingles", "profile").dropDuplicates(["node"])
     members = stage_table(drop_unlike(pairs, sets, percent), "similar-stars")
