@@ -300,13 +300,13 @@ def similar(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> np.ndarra
     owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    linked, step = np.empty((len(rows), len(sets)), bool), max(1, BLOCK_CELLS // len(sets))
+    linked, step = np.empty((len(rows), len(sets)), bool), max(1, min(4096, BLOCK_CELLS // len(sets)))
     for first in range(0, len(rows), step):
         some = rows[first : first + step]
         common = np.zeros((len(some), len(sets)), np.float32)
-        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-            a, b = np.searchsorted(column, [start, start + 4096])
-            part = np.zeros((len(sets), 4096), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+            a, b = np.searchsorted(column, [start, start + step])
+            part = np.zeros((len(sets), step), np.float32)
             part[owner[a:b], column[a:b] - start] = 1
             common += part[some] @ part.T
         linked[first : first + step] = 100 * common >= percent * (sizes[some][:, None] + sizes - common)
@@ -314,8 +314,8 @@ def similar(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> np.ndarra
 
 
 def ties_within(ids: list[int], linked: np.ndarray) -> list[tuple[int, int]]:
-    """An edge from each id to the smallest one that ``linked`` reaches from it."""
-    linked = linked | np.eye(len(ids), dtype=bool)
+    """An edge from each id to the smallest one that ``linked`` reaches from it; its diagonal is filled."""
+    np.fill_diagonal(linked, True)
     label, before, step = np.array(ids), None, max(1, BLOCK_CELLS // len(ids))
     while before is None or (label != before).any():
         before = label
