@@ -42,7 +42,10 @@ def forecast_state(series: DataFrame, keys: list[str], target: str = "demand") -
     """One row per series: ``_last`` (its last day) and ``_hist`` (last demands, oldest first).
 
     Only the last ``STATE_DAYS`` days are gathered per series, a bounded list.
+    Rows that are states already stay as they are.
     """
+    if "_hist" in series.columns:
+        return series
     last = series.agg(F.max("order_date")).scalar()
     recent = series.where(F.col("order_date") > F.date_sub(last, STATE_DAYS))
     gathered = recent.groupBy(*keys).agg(

@@ -1,8 +1,8 @@
-"""The twenty saved reports, run as one batch over a shared star.
+"""The twenty saved reports, one by one.
 
 Each report is a function of the flattened star (fact rows with their natural
-keys and first-line product attributes). A batch run isolates failures: a
-report that raises is recorded and the others still run.
+keys and first-line product attributes). ``orderlens.operators.report_batch``
+runs all of them together.
 """
 
 from __future__ import annotations
@@ -77,12 +77,19 @@ def category_profit(star: DataFrame) -> DataFrame:
     )
 
 
+def _product_totals(star: DataFrame) -> DataFrame:
+    sold = star.where(F.col("product_id").isNotNull())
+    return sold.groupBy("product_id", "product_name", "category").agg(
+        F.sum("quantity").alias("total_units"), F.sum("sales").alias("total_revenue"), F.sum("profit").alias("total_profit")
+    )
+
+
 def top10_products(star: DataFrame) -> DataFrame:
-    return reports.top_products(star.where(F.col("product_id").isNotNull()), 10)
+    return _product_totals(star).orderBy(F.desc("total_revenue"), "product_id").limit(10)
 
 
 def bottom10_products(star: DataFrame) -> DataFrame:
-    return reports.bottom_products(star.where(F.col("product_id").isNotNull()), 10)
+    return _product_totals(star).orderBy("total_revenue", "product_id").limit(10)
 
 
 def top10_customers(star: DataFrame) -> DataFrame:
@@ -140,35 +147,6 @@ SAVED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_reports(
-    star: DataFrame, out_dir: str, names: list[str] | None = None
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Run the named reports (all by default) over one flattened star.
-
-    Each report is written once as Parquet under ``out_dir/<name>`` and read
-    back, so results never pass through the driver. Returns the results by
-    name and a status table ``report, status, rows, error``. Unknown names and
-    failing reports are recorded as errors without stopping the batch.
-    """
-    spark = star.sparkSession
-    results: dict[str, DataFrame] = {}
-    status = []
-    for name in names or list(SAVED_REPORTS):
-        fn = SAVED_REPORTS.get(name)
-        if fn is None:
-            status.append((name, "error", None, "unknown report"))
-            continue
-        try:
-            path = f"{out_dir}/{name}"
-            fn(star).write.mode("overwrite").parquet(path)
-            results[name] = spark.read.parquet(path)
-            status.append((name, "ok", results[name].count(), None))
-        except Exception as exc:  # a failing report is recorded; the batch goes on
-            status.append((name, "error", None, f"{type(exc).__name__}: {exc}"[:500]))
-    table = spark.createDataFrame(status, "report string, status string, rows bigint, error string")
-    return results, table
-
-
 # DuckDB SQL stating the saved reports, over cleaned_sales and its first_line
 # relation (each product's first line), through the star's view of the lines.
 _FLAT = """WITH star_flat AS (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import forecast as fc
 from orderlens.operators import models as m
+from orderlens.operators.horizon_backtest import horizon_accuracy
 from orderlens.operators.series import daily_demand as build_daily_demand
 from orderlens.operators.series import feature_matrix as build_feature_matrix
 from orderlens.plans.tables import cleaned_sales, model_predictions, published_group
@@ -330,6 +331,18 @@ def product_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the three company models 7, 30 and 60 days ahead, from every start day of the test period."""
+    run = company_models(spark, data_dir)
+    rmse = {row["model"]: float(row["rmse"]) for row in run.leaderboard.collect()}
+
+    def forecaster(name: str):
+        return lambda states, days: champion_forecast(states, name, run.linear, run.forest, ["origin"], days)
+
+    last_training_day = run.split.where(F.col("split") == "train").agg(F.max("order_date")).scalar()
+    return horizon_accuracy(run.series, last_training_day, {name: (rmse[name], forecaster(name)) for name in m.MODEL_ORDER})
+
+
 def product_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Per-product forecasts: pooled models, a champion per product, recursive steps with bands."""
     keys = ["product_id"]

@@ -15,7 +15,16 @@ from orderlens.operators import cleaning
 from orderlens.plans.tables import RAW_FEED, input_fingerprint, table_path
 from orderlens.session import work_dir
 from orderlens.storage import is_folder
-from orderlens.streaming.feed import cleaned_view, daily_view, quality_view, run_feed_stream
+from orderlens.streaming.feed import (
+    FEED_SCHEMA,
+    SLICE_FILES,
+    cleaned_view,
+    daily_view,
+    lay_out_by_arrival,
+    quality_view,
+    run_feed_stream,
+)
+from orderlens.streaming.star_refresh import audit_history, run_star_refresh, star_as_lines, star_tables
 
 
 def feed_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
@@ -38,11 +47,24 @@ def stream_state_dir(spark: SparkSession, source: str, glob: str | None) -> str:
     return f"{work_dir(spark)}/streams/feed-{tag}"
 
 
-def process_feed(spark: SparkSession, data_dir: str) -> str:
-    """Process every arrived file of the feed in ``data_dir``; return the state folder."""
+def drops_by_arrival(spark: SparkSession, data_dir: str) -> tuple[str, str, int | None]:
+    """For the feed of ``data_dir``: the folder of drop files to stream, the state folder, and the files per batch.
+
+    A folder of drops is streamed as it is, since its files land as they arrive. A
+    table in one file is laid out as drops first, in the order of ``received_at``.
+    """
     source, glob = feed_source(spark, data_dir)
     state = stream_state_dir(spark, source, glob)
-    run_feed_stream(spark, source, state, glob)
+    if glob is None:
+        return source, state, None
+    lay_out_by_arrival(spark.read.schema(FEED_SCHEMA).parquet(f"{source}/{glob}"), f"{state}-drops")
+    return f"{state}-drops", state, SLICE_FILES
+
+
+def process_feed(spark: SparkSession, data_dir: str) -> str:
+    """Process every arrived file of the feed in ``data_dir``; return the state folder."""
+    source, state, n_files = drops_by_arrival(spark, data_dir)
+    run_feed_stream(spark, source, state, max_files_per_trigger=n_files)
     return state
 
 
@@ -63,9 +85,16 @@ def streaming_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the arriving feed into the star batch by batch; return the fact joined back to its dimensions."""
-    from orderlens.streaming.star_refresh import run_star_refresh, star_as_lines, star_tables
+    source, state, n_files = drops_by_arrival(spark, data_dir)
+    run_star_refresh(spark, source, f"{state}-star", max_files_per_trigger=n_files)
+    return star_as_lines(star_tables(spark, f"{state}-star"))
 
-    source, glob = feed_source(spark, data_dir)
-    state = stream_state_dir(spark, source, glob) + "-star"
-    run_star_refresh(spark, source, state, glob)
-    return star_as_lines(star_tables(spark, state))
+
+def stream_star_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the star current from the arriving feed and check its rules after every batch.
+
+    Returns for every rule the violations after the last batch and the most after any.
+    """
+    source, state, n_files = drops_by_arrival(spark, data_dir)
+    run_star_refresh(spark, source, f"{state}-audited", max_files_per_trigger=n_files, audited=True)
+    return audit_history(spark, f"{state}-audited")

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import reports
 from orderlens.operators.quality import quality_report
-from orderlens.operators.saved_reports import run_reports
+from orderlens.operators.published_audit import audit_output
+from orderlens.operators.report_batch import REPORTS, run_report_batch
 from orderlens.operators.warehouse import flatten_star
 from orderlens.operators import saved_reports as sr
-from orderlens.plans.tables import publish_cleaned_sales, publish_star, published_group, raw_feed, shared_star
+from orderlens.plans.tables import cleaned_sales, publish_cleaned_sales, publish_star, published_group, raw_feed, shared_star
 from orderlens.session import work_dir
-from orderlens.sources.files import write_csv
+from orderlens.sources.files import read_csv_table, write_csv
 from orderlens.storage import latest_version
 
+
+def _sold_categories(star: DataFrame) -> DataFrame:
+    """Category performance without lines that have no product."""
+    return reports.category_performance(star.where(F.col("product_id").isNotNull()))
+
+
+# For each standing summary its report, the dimensions that this needs, and its column of revenue.
 SUMMARY_EXPORTS = {
-    "sales_summary": reports.monthly_sales_trend,
-    "product_summary": reports.category_performance,
-    "customer_summary": reports.customer_summary,
-    "regional_summary": reports.regional_performance,
+    "sales_summary": (reports.monthly_sales_trend, ["date"], "monthly_revenue"),
+    "product_summary": (_sold_categories, ["product"], "total_revenue"),
+    "customer_summary": (reports.customer_summary, ["customer"], "total_spend"),
+    "regional_summary": (reports.regional_performance, ["region"], "total_revenue"),
 }
 
 
@@ -30,11 +40,10 @@ def _status_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def export_summaries_from_star(star: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write the four standing summaries of a star as CSV files; return what was written."""
     spark = star["fact_sales"].sparkSession
-    flat = flatten_star(star)
     written = []
-    for name, report in SUMMARY_EXPORTS.items():
+    for name, (report, dimensions, _) in SUMMARY_EXPORTS.items():
         path = f"{folder}/{name}"
-        write_csv(report(flat), path)
+        write_csv(report(flatten_star(star, dimensions)), path)
         written.append((name, path, spark.read.option("header", True).csv(path).count()))
     return _status_frame(spark, written)
 
@@ -47,11 +56,16 @@ def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_saved_reports(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     """Run the saved reports over one shared star; returns one status row per report."""
-    out = work_dir(spark)
-    _, status = run_reports(flatten_star(shared_star(spark, data_dir)), f"{out}/reports", names)
+    _, status = run_report_batch(shared_star(spark, data_dir), f"{work_dir(spark)}/reports", names or REPORTS)
     return status
 
 
+def saved_report_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result rows of all saved reports, run as one batch, in one table: a row per report, item and measure."""
+    results, _ = run_report_batch(shared_star(spark, data_dir), f"{work_dir(spark)}/report_outputs")
+    return results
+
+
 def register_star_views(spark: SparkSession, star: dict[str, DataFrame]) -> None:
     """Register the five star tables as temporary views under their names."""
     for name, df in star.items():
@@ -130,6 +144,29 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _status_frame(spark, written)
 
 
+def published_outputs_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the nightly run, read its seven CSV outputs back and compare them with what was computed.
+
+    One row per output: rows read, a control total, and the rows that only the
+    file or only the computed table holds.
+    """
+    out = work_dir(spark)
+    paths = {row.output: row.path for row in full_run(spark, data_dir).collect()}
+    star = shared_star(spark, data_dir)
+    computed = {
+        "cleaned_sales": (cleaned_sales(spark, data_dir), "sales"),
+        "forecast_results": (spark.read.parquet(f"{out}/forecast_results"), "actual_demand"),
+        "inventory_recommendations": (spark.read.parquet(f"{out}/recommendations"), "current_stock"),
+    }
+    for name, (report, dimensions, revenue) in SUMMARY_EXPORTS.items():
+        computed[name] = (report(flatten_star(star, dimensions)), revenue)
+    audits = [
+        audit_output(name, table, read_csv_table(spark, paths[name], table.schema), total)
+        for name, (table, total) in computed.items()
+    ]
+    return reduce(DataFrame.unionByName, audits)
+
+
 STAR_KEYS = {
     "dim_customer": "customer_key",
     "dim_product": "product_key",
@@ -194,7 +231,6 @@ __all__ = [
     "export_summaries",
     "full_run",
     "jdbc_star_sync",
-    "read_star",
     "register_star_views",
     "run_saved_reports",
     "run_sql",

@@ -7,8 +7,13 @@ bad values can be counted and handled instead of failing the read.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The eleven business columns of an order line, in feed order.
 BUSINESS_COLUMNS = [
@@ -52,15 +57,54 @@ def as_text_feed(df: DataFrame) -> DataFrame:
     return df.select(*cols, *rest)
 
 
+def read_csv_drops(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV drop files as text, with columns found by the names in each file's header.
+
+    Drops may order their columns differently and have further ones. Files with the
+    same header are read together, and these groups are stacked by column name, so
+    there are as many scans as different headers. Finding the headers reads the
+    drops once before. A header without one of the business columns is an error
+    that names the column and a file.
+
+    Values may hold doubled quotes and, with ``multi_line``, line breaks; each file
+    is then read by one task. Turn it off for large drops without line breaks in values.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    # The lines from a file's beginning stay in order inside one task.
+    headers = (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.first("value").alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file")).alias("files"))
+        .collect()
+    )
+    if not headers:
+        raise ValueError(f"no order lines and no header in {path}")
+    groups = []
+    for header, files in sorted(headers):
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        missing = [name for name in BUSINESS_COLUMNS if name not in names]
+        if missing:
+            raise ValueError(f"order-line feed is missing required columns: {', '.join(missing)} (in {files[0]})")
+        known = [*BUSINESS_COLUMNS, *INGEST_COLUMNS]
+        # Further columns are skipped; their names may repeat or be empty.
+        fields = [name if name in known and names.index(name) == i else f"_other{i}" for i, name in enumerate(names)]
+        schema = StructType([StructField(name, StringType()) for name in fields])
+        rows = spark.read.schema(schema).csv(
+            [unquote(file) for file in files], header=True, escape='"', multiLine=multi_line, enforceSchema=True
+        )
+        groups.append(rows.select([name for name in known if name in fields]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+
+
 def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the order-line feed at ``path`` as text columns bound by name.
 
-    ``fmt`` is ``parquet`` or ``csv``. CSV drops are read with a header, all
-    values as strings, and doubled quotes and line breaks inside quoted fields;
-    each drop file is read by one task. All drops must have the same header.
+    ``fmt`` is ``parquet`` or ``csv``; see :func:`read_csv_drops`.
     """
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True, enforceSchema=False)
+        df = read_csv_drops(spark, path)
     elif fmt == "parquet":
         df = spark.read.parquet(path)
     else:

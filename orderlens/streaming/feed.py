@@ -52,7 +52,7 @@ from orderlens.operators.cleaning import (
     medians_from_histogram,
 )
 from orderlens.operators.quality import QUALITY_COUNT_COLUMNS, line_checks
-from orderlens.sources.feed import BUSINESS_COLUMNS
+from orderlens.sources.feed import BUSINESS_COLUMNS, INGEST_COLUMNS
 from orderlens.storage import names_in, put_marker
 
 FEED_SCHEMA = ", ".join(f"{c} string" for c in BUSINESS_COLUMNS) + ", received_at timestamp, source_file string"
@@ -268,6 +268,37 @@ def note_drop_files(spark: SparkSession, source: str, file_glob: str | None, sta
     files.write.mode("append").parquet(path)
 
 
+#: Files of one slice of a table that is laid out by arrival.
+SLICE_FILES = 4
+
+
+def lay_out_by_arrival(lines: DataFrame, folder: str, most_lines: int = 5_000_000, least_slices: int = 4) -> None:
+    """Write a table of raw lines as drop files under ``folder``, oldest ``received_at`` first.
+
+    A stream takes files in the order in which they were written, so with
+    ``SLICE_FILES`` files per trigger each slice is a batch. Whole arrival days are
+    put together until a slice holds ``most_lines``, or its share of
+    ``least_slices`` if that is less. A slice that is complete stays as it is, so a
+    run that was stopped goes on after the last one.
+    """
+    spark = lines.sparkSession
+    days = lines.groupBy(utc_day("received_at").alias("day")).count().orderBy("day").collect()
+    target = min(most_lines, -(-sum(day["count"] for day in days) // least_slices))
+    slices, size = [], target
+    for day in days:
+        if size >= target:
+            slices.append([day["day"], day["day"]])
+            size = 0
+        slices[-1][1] = day["day"]
+        size += day["count"]
+    done = names_in(spark, f"{folder}/_complete")
+    for number, (first, last) in enumerate(slices):
+        if f"{number:06d}" not in done:
+            own = lines.where(utc_day("received_at").between(F.lit(first), F.lit(last)))
+            own.repartition(SLICE_FILES).write.mode("overwrite").parquet(f"{folder}/slice={number:06d}")
+            put_marker(spark, f"{folder}/_complete/{number:06d}")
+
+
 def feed_stream(spark: SparkSession, source: str, file_glob: str | None, max_files_per_trigger: int | None):
     """The raw feed under ``source`` as a streaming DataFrame."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -275,7 +306,7 @@ def feed_stream(spark: SparkSession, source: str, file_glob: str | None, max_fil
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(source).select(*BUSINESS_COLUMNS, *INGEST_COLUMNS)
 
 
 def run_feed_stream(

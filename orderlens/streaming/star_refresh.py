@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.keys import dense_number
-from orderlens.operators.star import product_attributes
+from orderlens.operators.star import dim_date, product_attributes, star_integrity
 from orderlens.session import job_scratch
-from orderlens.streaming.feed import FeedStreamProcessor, _read, cleaned_view, run_feed_stream
+from orderlens.streaming.feed import CLEAN, FeedStreamProcessor, _read, cleaned_view, run_feed_stream
 
 DIMENSIONS = {
     "dim_customer": ("customer_key", "customer_id", "customer_id"),
@@ -37,7 +37,21 @@ FACT_VALUES = ["order_id", "quantity", "unit_price", "discount", "cost", "sales"
 
 
 class StarRefreshProcessor(FeedStreamProcessor):
-    """Keeps the cleaned-line state and the star current, one micro-batch at a time."""
+    """Keeps the cleaned-line state and the star current, one micro-batch at a time.
+
+    With ``audited`` the rules of the whole star are checked after every batch, and
+    their counts are kept. That reads the current star once more per batch.
+    """
+
+    def __init__(self, state_dir: str, session: SparkSession | None = None, audited: bool = False):
+        super().__init__(state_dir, session)
+        self.audited = audited
+
+    def commit(self, spark: SparkSession, stream: str, batch_id: int) -> None:
+        super().commit(spark, stream, batch_id)
+        # A stop before the audit is written repeats the batch, and so the audit.
+        if self.audited and stream == CLEAN:
+            self._write(star_integrity(star_tables(self.session or spark, self.state_dir)), "audit", batch_id)
 
     def process_first_seen(self, batch: DataFrame, batch_id: int) -> None:
         super().process_first_seen(batch, batch_id)
@@ -63,12 +77,15 @@ class StarRefreshProcessor(FeedStreamProcessor):
                 numbered = dense_number(firsts, ["_first_date", natural], "_n")
                 self._write(numbered.select((F.col("_n") + F.lit(base)).cast("bigint").alias(key), natural), dim, batch_id)
         keys = {dim: spark.read.parquet(self.path(dim)).where(F.col("batch_id") <= batch_id) for dim in DIMENSIONS}
-        self._write(_keyed(fresh, keys), "fact", batch_id)
-        self._write(_keyed(versions, keys), "fact_imputed", batch_id)
+        self._write(_keyed(fresh, keys, 2 * batch_id), "fact", batch_id)
+        self._write(_keyed(versions, keys, 2 * batch_id + 1), "fact_imputed", batch_id)
+
 
+def _keyed(lines: DataFrame, keys: dict[str, DataFrame], write: int) -> DataFrame:
+    """Swap natural keys for surrogate keys (the product id is kept to version re-priced rows).
 
-def _keyed(lines: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
-    """Swap natural keys for surrogate keys (the product id is kept to version re-priced rows)."""
+    Each ``write`` numbers its rows in a range of its own, for up to 16,384 tasks.
+    """
     c = keys["dim_customer"].select("customer_id", "customer_key")
     p = keys["dim_product"].select("product_id", "product_key")
     r = keys["dim_region"].select(F.col("region_name").alias("region"), "region_key")
@@ -76,6 +93,7 @@ def _keyed(lines: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
     d = F.col("order_date")
     return joined.select(
         "product_id",
+        (F.monotonically_increasing_id() + F.lit(write << 47)).alias("sale_id"),
         (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int").alias("date_key"),
         "customer_key",
         "product_key",
@@ -86,10 +104,10 @@ def _keyed(lines: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
 
 def run_star_refresh(
     spark: SparkSession, source: str, state_dir: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, audited: bool = False,
 ) -> StarRefreshProcessor:
-    """Merge every arrived drop file into the star under ``state_dir`` and stop."""
-    proc = StarRefreshProcessor(state_dir, spark)
+    """Merge every arrived drop file into the star under ``state_dir`` and stop; check its rules if ``audited``."""
+    proc = StarRefreshProcessor(state_dir, spark, audited)
     run_feed_stream(spark, source, state_dir, file_glob, max_files_per_trigger, processor=proc)
     return proc
 
@@ -98,7 +116,9 @@ def star_tables(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
     """Current dimensions and fact rows of an incrementally maintained star."""
     proc = StarRefreshProcessor(state_dir)
     dims = {dim: proc.committed(spark, dim).drop("batch_id") for dim in DIMENSIONS}
-    attrs = product_attributes(cleaned_view(spark, state_dir)).drop("_first_date")
+    cleaned = cleaned_view(spark, state_dir)
+    dims["dim_date"] = dim_date(cleaned)
+    attrs = product_attributes(cleaned).drop("_first_date")
     dims["dim_product"] = dims["dim_product"].join(attrs, "product_id", "left").select(
         "product_key", "product_id", "product_name", "category", "cost"
     )
@@ -110,6 +130,14 @@ def star_tables(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
     return dims
 
 
+def audit_history(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Violations of every rule of an audited star: after the last batch, and the most after any batch."""
+    counts = StarRefreshProcessor(state_dir).committed(spark, "audit")
+    return counts.groupBy("table_name", "rule").agg(
+        F.max_by("violations", "batch_id").alias("violations"), F.max("violations").alias("worst_violations")
+    )
+
+
 def star_as_lines(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows joined back to their dimensions, natural keys in place of surrogate keys."""
     f = tables["fact_sales"]

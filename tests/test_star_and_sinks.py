@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of
 from orderlens.operators.cleaning import CLEAN_COLUMNS, CLEAN_DDL, clean_sales
-from orderlens.operators.saved_reports import SAVED_REPORTS, run_reports
+from orderlens.operators.saved_reports import SAVED_REPORTS
 from orderlens.operators.warehouse import build_star, flatten_star, read_star, require_clean_star, write_star
 from orderlens.plans.warehouse_jobs import REGION_YEAR_SQL, run_sql
 from orderlens.sources import read_raw_feed
@@ -66,13 +66,12 @@ def test_keys_follow_first_appearance(small):
     assert [keys[r.region] for r in firsts] == list(range(1, len(firsts) + 1))
 
 
-def test_saved_reports_batch_isolates_failures(small, spark):
-    _, star, folder = small
-    results, status = run_reports(flatten_star(star), f"{folder}/reports", ["total_revenue", "nope", "top10_products"])
-    got = {r.report: r.status for r in status.collect()}
-    assert got == {"total_revenue": "ok", "nope": "error", "top10_products": "ok"}
-    assert results["top10_products"].count() == 10
-    assert len(SAVED_REPORTS) == 20
+def test_products_are_ranked_without_order_dates(small):
+    _, star, _ = small
+    for name in ("top10_products", "bottom10_products"):
+        only_products = SAVED_REPORTS[name](flatten_star(star, ["product"]))
+        assert len(rows := rows_of(only_products)) == 10
+        assert_same_rows(rows, rows_of(SAVED_REPORTS[name](flatten_star(star))), ordered=True)
 
 
 def test_run_sql_binds_parameters(small, spark):
