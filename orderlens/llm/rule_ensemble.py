@@ -29,7 +29,7 @@ from orderlens.session import stage_table
 STATISTICS = (
     "log_words", "word_bytes", "capitals", "digits", "symbols", "stops", "marked_words",
     "distinct_words", "top_word", "repeated_runs", "repeated_lines",
-)
+)
 _GROUPS = {"capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "symbols": b"#*$%&|<>{}[]=_~^@\\/+", "stops": b".,;:!?"}
 _BLANKS = b" \t\n\v\f\r"
 _CONDITION = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", re.MULTILINE)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import round_half_even
 from orderlens.operators.cleaning import CLEAN_SCHEMA
-from orderlens.operators.keys import running_total
 
 MEASURES = ["quantity", "unit_price", "discount", "cost", "sales", "profit", "profit_margin"]
 QUARTILES = [0.25, 0.5, 0.75]
@@ -34,11 +33,6 @@ def column_overview(sales: DataFrame) -> DataFrame:
     )
 
 
-def preview(sales: DataFrame, rows: int = 5) -> DataFrame:
-    """The first ``rows`` lines in date order, for a look at the data beside the overview."""
-    return sales.orderBy("order_date", *[c for c in sales.columns if c != "order_date"]).limit(rows)
-
-
 def _long_measures(sales: DataFrame) -> DataFrame:
     values = sales.select(*[F.col(m).cast("double").alias(m) for m in MEASURES])
     return values.unpivot([], MEASURES, "measure", "value").where(F.col("value").isNotNull())
@@ -50,44 +44,58 @@ def _every_measure(described: DataFrame) -> DataFrame:
     return names.join(described, "measure", "left").fillna(0, subset=["count"])
 
 
-def exact_quantiles(long: DataFrame, probs: list[float] = QUARTILES) -> DataFrame:
-    """Exact quantiles per ``measure`` by linear interpolation between order statistics.
+#: Accuracy of the sketches that bracket a quantile, and the distance of the brackets from it.
+ACCURACY, MARGIN = 10_000, 5e-4
+
 
-    Position ``(n - 1) * q`` counting from 0. Values are first reduced to a
-    histogram of distinct values (combined map-side); cumulative counts follow
-    from a range-partitioned running total, so no task ever holds a whole
-    measure. Returns ``measure, p<q>...`` with one column per probability.
+def exact_quantiles(values: DataFrame, probs: list[float] = QUARTILES) -> DataFrame:
+    """Exact quantiles of every column of ``values`` (doubles), by linear interpolation between order statistics.
+
+    The quantile q of n values lies at position ``(n - 1) * q``, counting from 0.
+    Mergeable sketches first bracket each quantile within a thousandth of the
+    values. One pass then counts what lies below each bracket, and another keeps
+    only the values inside, as counts of distinct values. So no measure is sorted,
+    and what is shuffled is a small part of the values. Returns ``measure``,
+    ``prob`` and ``quantile``; a column without values has none.
     """
-    hist = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_total(hist, ["measure", "value"], "_n", "_cum")
-    totals = hist.groupBy("measure").agg(F.sum("_n").alias("_total"))
-    # Cumulative counts are global; subtract the rows of earlier measures.
-    first_cum = cum.groupBy("measure").agg(F.min(F.col("_cum") - F.col("_n")).alias("_base"))
-    ranked = cum.join(F.broadcast(first_cum), "measure").join(F.broadcast(totals), "measure").select(
-        "measure",
-        "value",
-        (F.col("_cum") - F.col("_n") - F.col("_base")).alias("_start"),
-        (F.col("_cum") - F.col("_base") - 1).alias("_end"),
-        "_total",
-    )
-    out = None
-    for q in probs:
-        pos = (F.col("_total") - 1) * F.lit(q)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        hit = ranked.where(
-            ((F.col("_start") <= lo) & (lo <= F.col("_end"))) | ((F.col("_start") <= hi) & (hi <= F.col("_end")))
-        )
-        picked = hit.groupBy("measure", "_total").agg(
-            F.max(F.when((F.col("_start") <= lo) & (lo <= F.col("_end")), F.col("value"))).alias("_lo"),
-            F.max(F.when((F.col("_start") <= hi) & (hi <= F.col("_end")), F.col("value"))).alias("_hi"),
+    names = values.columns
+    limits = [p for q in probs for p in (max(0.0, q - MARGIN), min(1.0, q + MARGIN))]
+    sketches = values.agg(*(F.percentile_approx(c, limits, ACCURACY).alias(c) for c in names)).first()
+    brackets = [
+        (c, q, sketches[c][2 * i], sketches[c][2 * i + 1]) for c in names if sketches[c] for i, q in enumerate(probs)
+    ]
+    if not brackets:
+        return values.sparkSession.createDataFrame([], "measure string, prob double, quantile double")
+
+    # The nearest values outside: with few values, a position may lie just beyond the bracket.
+    around = [
+        F.struct(
+            F.lit(c).alias("measure"), F.lit(q).alias("prob"), F.count(c).alias("n"),
+            F.count_if(F.col(c) < low).alias("below"), F.count_if(F.col(c).between(low, high)).alias("inside"),
+            F.max(F.when(F.col(c) < low, F.col(c))).alias("before"), F.min(F.when(F.col(c) > high, F.col(c))).alias("after"),
         )
-        frac = pos - F.floor(pos)
-        name = f"p{int(round(q * 100))}"
-        value = picked.select(
-            "measure", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias(name)
-        )
-        out = value if out is None else out.join(value, "measure")
-    return out
+        for c, q, low, high in brackets
+    ]
+    counts = values.agg(F.array(*around).alias("b")).select(F.inline("b"))
+    held = F.array(*(
+        F.when(F.col(c).between(low, high), F.struct(F.lit(c).alias("measure"), F.lit(q).alias("prob"), F.col(c).alias("value")))
+        for c, q, low, high in brackets
+    ))
+    histogram = values.select(F.explode(F.array_compact(held)).alias("v")).groupBy("v.measure", "v.prob", "v.value").count()
+    through = F.sum("count").over(Window.partitionBy("measure", "prob").orderBy("value"))
+    ranked = histogram.withColumn("through", through).join(F.broadcast(counts), ["measure", "prob"])
+
+    position = (F.col("n") - 1) * F.col("prob")
+
+    def at(rank: Column) -> Column:
+        """The value of a rank: the first inside that reaches it, or a neighbour of the bracket."""
+        inside = F.min(F.when(F.col("below") + F.col("through") > rank, F.col("value")))
+        return F.when(F.first(rank < F.col("below")), F.first("before")).otherwise(F.coalesce(inside, F.first("after")))
+
+    picked = ranked.groupBy("measure", "prob").agg(
+        at(F.floor(position)).alias("low"), at(F.ceil(position)).alias("high"), F.first(position - F.floor(position)).alias("part")
+    )
+    return picked.select("measure", "prob", (F.col("low") + (F.col("high") - F.col("low")) * F.col("part")).alias("quantile"))
 
 
 def describe_measures(sales: DataFrame) -> DataFrame:
@@ -95,18 +103,20 @@ def describe_measures(sales: DataFrame) -> DataFrame:
 
     All but the count are rounded to 2 places.
     """
-    long = _long_measures(sales)
-    stats = long.groupBy("measure").agg(
-        F.count(F.lit(1)).cast("bigint").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    values = sales.select(*(F.col(m).cast("double").alias(m) for m in MEASURES))
+    described = F.array(*(
+        F.struct(
+            F.lit(m).alias("measure"), F.count(m).alias("count"), F.avg(m).alias("mean"), F.stddev_samp(m).alias("std"),
+            F.min(m).alias("min"), F.max(m).alias("max"),
+        )
+        for m in MEASURES
+    ))
+    stats = values.agg(described.alias("d")).select(F.inline("d"))
+    quartiles = exact_quantiles(values).groupBy("measure").agg(
+        *(F.max(F.when(F.col("prob") == q, F.col("quantile"))).alias(f"p{round(100 * q)}") for q in QUARTILES)
     )
-    quarts = exact_quantiles(long)
-    joined = stats.join(quarts, "measure", "left")
-    r = [round_half_even(c, 2).alias(c) for c in ["mean", "std", "min", "p25", "p50", "p75", "max"]]
-    return _every_measure(joined.select("measure", "count", *r))
+    rounded = [round_half_even(c, 2).alias(c) for c in ["mean", "std", "min", "p25", "p50", "p75", "max"]]
+    return stats.join(quartiles, "measure", "left").select("measure", "count", *rounded)
 
 
 def approx_measure_quartiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:

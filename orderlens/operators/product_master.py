@@ -48,7 +48,7 @@ def product_master(sales: DataFrame, stock: DataFrame, offers: DataFrame) -> Dat
         F.struct(F.lit(name).alias("attribute"), F.col(name).cast("string").alias("text"),
                  (F.col(name) if name == "cost" else F.lit(None)).cast("decimal(14,4)").alias("number"))
         for name in ATTRIBUTES
-    ))
+    ))
     counted = (
         stacked.select("product_id", "n", *SOURCES, F.explode(values).alias("v"))
         .groupBy("product_id", "v")

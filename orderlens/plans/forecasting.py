@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from orderlens.operators import forecast as fc
 from orderlens.operators import models as m
 from orderlens.operators.horizon_backtest import horizon_accuracy
+from orderlens.operators.revenue_outlook import revenue_outlook as build_revenue_outlook
 from orderlens.operators.series import daily_demand as build_daily_demand
 from orderlens.operators.series import feature_matrix as build_feature_matrix
+from orderlens.operators.star import product_attributes
 from orderlens.plans.tables import cleaned_sales, model_predictions, published_group
 from orderlens.session import cut_lineage, stage_table, work_dir
 from orderlens.sources.files import write_csv
@@ -362,3 +364,11 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = H
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected units, revenue and profit of the next 30 days for the company, each category and each product."""
+    sales = cleaned_sales(spark, data_dir)
+    forecast = stage_table(product_demand_forecast(spark, data_dir), "product-forecast")
+    total = forecast_scorecard(spark, data_dir).first()["total_forecast_demand"]
+    return build_revenue_outlook(sales, forecast, total, product_attributes(sales))

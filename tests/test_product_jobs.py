@@ -6,8 +6,11 @@ import datetime as dt
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
+from orderlens.operators.exploration import exact_quantiles
+from orderlens.operators.revenue_outlook import revenue_outlook
 from orderlens.plans.forecasting import product_moving_average_forecast
 from orderlens.plans.inventory import product_master, stock_outlook
 from orderlens.plans.jobs import profit_bridge
@@ -97,3 +100,28 @@ def test_stock_outlook(spark, odd_dir):
         assert found.idle_value == (None if price is None else pytest.approx(float(found.idle_units) * float(price)))
         if days:
             assert (found.lost_units > 0) == (out is not None and found.order_by < days[0][0] - dt.timedelta(1))
+
+
+def test_quantiles_of_few_and_of_tied_values(spark):
+    for values in ([5.0], [1.0, 2.0], [3.0, 1.0, 2.0, 9.0, 4.0, 4.0], [0.0] * 60 + [7.0], [float(i * i % 997) for i in range(5000)]):
+        table = spark.createDataFrame([(v, None) for v in values], "x double, nothing double")
+        got = {(row.measure, row.prob): row.quantile for row in exact_quantiles(table, [0.25, 0.5, 0.75, 1.0]).collect()}
+        assert got == pytest.approx({("x", q): np.quantile(values, q) for q in (0.25, 0.5, 0.75, 1.0)})
+
+
+def test_revenue_outlook_adds_up(spark):
+    day = dt.date(2024, 5, 31)  # made-up lines: product, days before the end, units, revenue, profit
+    rows = [("A", 0, 2, 20, 5), ("A", 40, 2, 100, 50), ("B", 45, 1, 7, None), ("B", 50, 3, 9, 3), ("C", 10, 1, 4, None)]
+    lines = [(p, day - dt.timedelta(n), Decimal(q), Decimal(s), None if g is None else Decimal(g)) for p, n, q, s, g in rows]
+    sales = spark.createDataFrame(lines, "product_id string, order_date date, quantity decimal(12,3), sales decimal(18,2), profit decimal(18,2)")
+    products = spark.createDataFrame([("A", "x"), ("B", "x"), ("C", "y")], "product_id string, category string")
+    ahead = spark.createDataFrame([("A", 3.0), ("A", 3.0), ("B", 2.0), ("C", 0.0)], "product_id string, predicted_demand double")
+    got = {(r.level, r.category, r.product_id): tuple(r)[3:] for r in revenue_outlook(sales, ahead, 16, products).collect()}
+    assert got == {
+        ("product", "x", "A"): (6, 12, 10, 2.5, 120, 30), ("product", "x", "B"): (2, 4, 4, 1, 16, 4),
+        ("product", "y", "C"): (0, 0, 4, None, 0, None), ("category", "x", None): (8, 16, None, None, 136, 34),
+        ("category", "y", None): (0, 0, None, None, 0, None), ("total", None, None): (8, 16, None, None, 136, 34),
+    }
+    none = ahead.withColumn("predicted_demand", ahead.predicted_demand * 0)
+    equal = revenue_outlook(sales, none, 9, products).where("level = 'product'").collect()
+    assert [row.expected_units for row in equal] == pytest.approx([3, 3, 3])
