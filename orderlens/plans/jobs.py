@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import customers_and_baskets, exploration, late_and_rejected, periods, reports, slicing
+from orderlens.operators import customers_and_baskets, exploration, late_and_rejected, periods, reports, return_scores, slicing
 from orderlens.operators import profit_bridge as bridge
 from orderlens.operators.quality import null_profile, quality_report
 from orderlens.operators.star import dim_customer as build_dim_customer
@@ -167,3 +167,4 @@ approx_measure_quartiles = _over_cleaned(exploration.approx_measure_quartiles)
 customer_retention = _over_cleaned(customers_and_baskets.customer_retention)
 bought_together = _over_cleaned(customers_and_baskets.bought_together)
 profit_bridge = _over_cleaned(bridge.profit_bridge)
+customer_return_scores = _over_cleaned(return_scores.customer_return_scores)
