@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -169,33 +169,30 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 )
 
     def pair(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by signature and id. The last ``FEW`` rows are carried into the next batch."""
-        signature, doc_id, place, center = (np.empty(0, np.int64) for _ in range(4))
-        for batch in source:
-            old = len(signature)
-            signature = np.append(signature, batch.column("signature").to_numpy())
-            doc_id = np.append(doc_id, batch.column("doc_id").to_numpy())
-            row = np.arange(len(signature))
-            first = np.append(True, signature[1:] != signature[:-1])
-            start = np.maximum.accumulate(np.where(first, row, 0))
-            if old:  # the carried rows may begin inside a run of one signature
-                carried = signature == signature[0]
-                place = np.where(carried, place[0] + row, row - start)
-                center = np.where(carried, center[0], doc_id[start])
-            else:
-                place, center = row - start, doc_id[start]
-            pairs = []
+        """Rows come sorted by signature and id. A batch's last signature waits for the next batch, unless it is frequent."""
+        signature, doc_id, frequent, center = np.empty(0, np.int64), np.empty(0, np.int64), None, 0
+        for batch in chain(source, [None]):
+            if batch is not None:
+                signature = np.append(signature, batch.column("signature").to_numpy())
+                doc_id = np.append(doc_id, batch.column("doc_id").to_numpy())
+            if not len(signature):
+                continue
+            start = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+            length = np.diff(np.append(start, len(signature)))
+            many, centers = length > FEW, doc_id[start]
+            if signature[0] == frequent:
+                many[0], centers[0] = True, center
+            done = len(signature) if batch is None or many[-1] else start[-1]
+            frequent, center = (signature[-1], centers[-1]) if many[-1] else (None, 0)
+            many, centers, start = (np.repeat(own, length)[:done] for own in (many, centers, start))
+            row = np.arange(done)
+            pairs = [np.stack([centers[many], doc_id[:done][many], np.ones(many.sum(), np.int64)])]
             for back in range(1, FEW):
-                later = row[max(old, back) :]
-                later = later[signature[later] == signature[later - back]]
+                later = row[~many & (row - start >= back)]
                 pairs.append(np.stack([doc_id[later - back], doc_id[later], np.zeros(len(later), np.int64)]))
-            many = row[old:][place[old:] >= FEW]
-            begun = many[place[many] == FEW]
-            many = np.concatenate([many, *(begun - back for back in range(1, FEW))])
-            pairs.append(np.stack([center[many], doc_id[many], np.ones(len(many), np.int64)]))
             found = np.unique(np.concatenate(pairs, axis=1), axis=1)
             yield pa.RecordBatch.from_pydict({"center": found[0], "doc_id": found[1], "grouped": found[2] == 1})
-            signature, doc_id, place, center = (own[-FEW:] for own in (signature, doc_id, place, center))
+            signature, doc_id = signature[done:], doc_id[done:]
 
     signed = docs.mapInArrow(sign, "signature bigint, doc_id bigint")
     by_signature = signed.repartition(F.col("signature")).sortWithinPartitions("signature", "doc_id")
