@@ -5,7 +5,8 @@ is handed to :class:`FeedStreamProcessor` through ``foreachBatch``. The
 processor keeps its state as Parquet tables under one state folder, each
 partitioned by ``batch_id``; a batch only ever overwrites its own partitions,
 so re-running a batch after a failure gives the same state (exactly once
-together with the stream's checkpoint).
+together with the stream's checkpoint). Partitions are merged into longer runs
+as they grow in number, see :mod:`orderlens.streaming.state`.
 
 State tables
 ------------
@@ -42,7 +43,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators.cleaning import (
     CLEAN_SCHEMA,
@@ -54,6 +54,7 @@ from orderlens.operators.cleaning import (
 from orderlens.operators.quality import QUALITY_COUNT_COLUMNS, line_checks
 from orderlens.sources.feed import BUSINESS_COLUMNS, INGEST_COLUMNS
 from orderlens.storage import names_in, put_marker
+from orderlens.streaming.state import BatchTables, added_up, all_rows, earliest, latest_versions
 
 FEED_SCHEMA = ", ".join(f"{c} string" for c in BUSINESS_COLUMNS) + ", received_at timestamp, source_file string"
 CLEAN_COLUMNS = [n for n, _ in CLEAN_SCHEMA]
@@ -72,33 +73,29 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def _read(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
-
-
-class FeedStreamProcessor:
+class FeedStreamProcessor(BatchTables):
     """Applies one micro-batch of raw lines to the state under ``state_dir``.
 
     ``session`` runs the steps that read written state only. A micro-batch has
     a session without adaptive execution; this one can split hot keys.
     """
 
+    #: For each stream, its tables and how their batches are merged.
+    merges = {
+        RAW: {"quality": added_up("arrival_date"), "keys": earliest("_line_key", "first_received_at")},
+        CLEAN: {
+            "lines": all_rows,
+            "unpriced": all_rows,
+            "prices": added_up("product_id", "unit_price"),
+            "imputed": latest_versions,
+            "daily": added_up("order_date"),
+        },
+    }
+
     def __init__(self, state_dir: str, session: SparkSession | None = None):
-        self.state_dir = state_dir.rstrip("/")
+        super().__init__(state_dir)
         self.session = session
 
-    def path(self, table: str) -> str:
-        return f"{self.state_dir}/{table}"
-
-    def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
-
     def commit(self, spark: SparkSession, stream: str, batch_id: int) -> None:
         """Mark a batch of ``stream`` as complete."""
         put_marker(spark, f"{self.path('committed')}/{stream}/{batch_id}")
@@ -106,7 +103,7 @@ class FeedStreamProcessor:
     def committed(self, spark: SparkSession, table: str, stream: str = CLEAN) -> DataFrame | None:
         """The rows of a state table from committed batches; None if nothing was written to it."""
         done = [int(name) for name in names_in(spark, f"{self.path('committed')}/{stream}")]
-        return _read(spark, self.path(table), before=max(done, default=-1) + 1)
+        return self.read(spark, table, max(done, default=-1) + 1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Quality partials of a batch of raw lines (repeats included)."""
@@ -134,18 +131,18 @@ class FeedStreamProcessor:
             F.sum("_bad_discount").alias("invalid_discounts"),
             F.sum("_bad_date").alias("invalid_dates"),
         )
-        self._write(checks, "quality", batch_id)
+        self.write(checks, "quality", batch_id)
         keys = line_key(batch).groupBy("_line_key").agg(F.min("received_at").alias("first_received_at"))
-        self._write(keys, "keys", batch_id)
+        self.write(keys, "keys", batch_id)
 
     # cleaning and daily deltas -----------------------------------------------
 
     def _write_lines(self, batch: DataFrame, batch_id: int) -> None:
         fresh = keyed_clean_lines(batch)
         priced = fresh.where(F.col("unit_price").isNotNull())
-        self._write(priced, "lines", batch_id)
-        self._write(fresh.where(F.col("unit_price").isNull()), "unpriced", batch_id)
-        self._write(
+        self.write(priced, "lines", batch_id)
+        self.write(fresh.where(F.col("unit_price").isNull()), "unpriced", batch_id)
+        self.write(
             priced.where(F.col("product_id").isNotNull())
             .groupBy("product_id", "unit_price")
             .agg(F.count(F.lit(1)).alias("n")),
@@ -157,14 +154,11 @@ class FeedStreamProcessor:
         priced = spark.read.parquet(f"{self.path('lines')}/batch_id={batch_id}")
         new_unpriced = spark.read.parquet(f"{self.path('unpriced')}/batch_id={batch_id}")
 
-        unpriced = spark.read.parquet(self.path("unpriced")).where(
-            (F.col("batch_id") <= batch_id) & F.col("product_id").isNotNull()
-        )
+        unpriced = self.read(spark, "unpriced", batch_id + 1).where(F.col("product_id").isNotNull())
         repriced = priced.select("product_id").join(unpriced, "product_id", "left_semi")
         touched = repriced.unionByName(new_unpriced.select("product_id").where(F.col("product_id").isNotNull())).distinct()
         hist = (
-            spark.read.parquet(self.path("prices"))
-            .where(F.col("batch_id") <= batch_id)
+            self.read(spark, "prices", batch_id + 1)
             .join(touched, "product_id", "left_semi")
             .groupBy("product_id", "unit_price")
             .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("batch_id") < batch_id, F.col("n"))).alias("n_before"))
@@ -186,21 +180,19 @@ class FeedStreamProcessor:
         versions = add_line_measures(filled.drop("sales", "profit", "profit_margin").drop("batch_id")).select(
             "_line_key", *CLEAN_COLUMNS
         )
-        self._write(versions, "imputed", batch_id)
+        self.write(versions, "imputed", batch_id)
         current = spark.read.parquet(f"{self.path('imputed')}/batch_id={batch_id}")
 
         # Previous versions of the lines written again, now superseded.
-        older = _read(spark, self.path("imputed"), before=batch_id)
+        older = self.read(spark, "imputed", batch_id)
         parts = [_day_delta(priced, 1), _day_delta(current, 1)]
         if older is not None:
-            older = older.join(current, "product_id", "left_semi")
-            latest = older.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
-            parts.append(_day_delta(older.join(latest, ["product_id", "batch_id"]), -1))
+            parts.append(_day_delta(latest_versions(older.join(current, "product_id", "left_semi")), -1))
         delta = parts[0]
         for p in parts[1:]:
             delta = delta.unionByName(p)
         daily = delta.groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ["units", "revenue", "price_sum", "lines"]])
-        self._write(daily, "daily", batch_id)
+        self.write(daily, "daily", batch_id)
 
 
 def _day_delta(rows: DataFrame, sign: int) -> DataFrame:
@@ -233,12 +225,13 @@ def _run(stream: DataFrame, name: str, proc: FeedStreamProcessor, handler) -> No
     """Hand every available micro-batch of ``stream`` to ``handler`` and commit it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        proc.merge_before(proc.session or batch.sparkSession, batch_id, proc.merges[name])
         handler(batch, batch_id)
         proc.commit(batch.sparkSession, name, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{proc.state_dir}/_checkpoint_{name}")
+        .option("checkpointLocation", f"{proc.folder}/_checkpoint_{name}")
         .trigger(availableNow=True)
         .start()
     )
@@ -257,8 +250,8 @@ def note_drop_files(spark: SparkSession, source: str, file_glob: str | None, sta
         reader = reader.option("pathGlobFilter", file_glob)
     files = reader.load(source).select("path", "modificationTime", "length")
     path = f"{state_dir}/files"
-    known = _read(spark, path)
-    if known is not None:
+    if any(name.startswith("part-") for name in names_in(spark, path)):
+        known = spark.read.parquet(path)
         pairs = files.alias("f").join(known.alias("k"), "path")
         same = (F.col("f.length") == F.col("k.length")) & (F.col("f.modificationTime") == F.col("k.modificationTime"))
         changed = pairs.where(~same).select("path").first()
@@ -328,7 +321,7 @@ def run_feed_stream(
     its last committed batch. A file that changed after it was taken is an error.
     """
     proc = processor or FeedStreamProcessor(state_dir, spark)
-    note_drop_files(spark, source, file_glob, proc.state_dir)
+    note_drop_files(spark, source, file_glob, proc.folder)
     use_disk_backed_state(spark)
     _run(feed_stream(spark, source, file_glob, max_files_per_trigger), RAW, proc, proc.process)
     first_seen = line_key(feed_stream(spark, source, file_glob, max_files_per_trigger)).dropDuplicates(["_line_key"])
@@ -342,8 +335,7 @@ def cleaned_view(spark: SparkSession, state_dir: str) -> DataFrame:
     lines = proc.committed(spark, "lines")
     priced = lines.where(F.col("unit_price") > 0).select(*CLEAN_COLUMNS)
     imputed = proc.committed(spark, "imputed")
-    latest = imputed.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
-    current = imputed.join(latest, ["product_id", "batch_id"]).where(F.col("unit_price") > 0)
+    current = latest_versions(imputed).where(F.col("unit_price") > 0)
     return priced.unionByName(current.select(*CLEAN_COLUMNS))
 
 

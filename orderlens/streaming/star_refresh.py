@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from orderlens.operators.keys import dense_number
 from orderlens.operators.star import dim_date, product_attributes, star_integrity
 from orderlens.session import job_scratch
-from orderlens.streaming.feed import CLEAN, FeedStreamProcessor, _read, cleaned_view, run_feed_stream
+from orderlens.streaming.feed import CLEAN, FeedStreamProcessor, cleaned_view, run_feed_stream
+from orderlens.streaming.state import all_rows, latest_versions
 
 DIMENSIONS = {
     "dim_customer": ("customer_key", "customer_id", "customer_id"),
@@ -43,6 +44,12 @@ class StarRefreshProcessor(FeedStreamProcessor):
     their counts are kept. That reads the current star once more per batch.
     """
 
+    merges = FeedStreamProcessor.merges | {
+        CLEAN: FeedStreamProcessor.merges[CLEAN]
+        | dict.fromkeys([*DIMENSIONS, "fact"], all_rows)
+        | {"fact_imputed": latest_versions}
+    }
+
     def __init__(self, state_dir: str, session: SparkSession | None = None, audited: bool = False):
         super().__init__(state_dir, session)
         self.audited = audited
@@ -51,7 +58,7 @@ class StarRefreshProcessor(FeedStreamProcessor):
         super().commit(spark, stream, batch_id)
         # A stop before the audit is written repeats the batch, and so the audit.
         if self.audited and stream == CLEAN:
-            self._write(star_integrity(star_tables(self.session or spark, self.state_dir)), "audit", batch_id)
+            self.write(star_integrity(star_tables(self.session or spark, self.folder)), "audit", batch_id)
 
     def process_first_seen(self, batch: DataFrame, batch_id: int) -> None:
         super().process_first_seen(batch, batch_id)
@@ -68,17 +75,17 @@ class StarRefreshProcessor(FeedStreamProcessor):
                     .groupBy(F.col(source).alias(natural))
                     .agg(F.min("order_date").alias("_first_date"))
                 )
-                existing = _read(spark, self.path(dim), before=batch_id)
+                existing = self.read(spark, dim, batch_id)
                 if existing is not None:
                     firsts = firsts.join(existing.select(natural), natural, "left_anti")
                     base = existing.agg(F.max(key)).first()[0] or 0
                 else:
                     base = 0
                 numbered = dense_number(firsts, ["_first_date", natural], "_n")
-                self._write(numbered.select((F.col("_n") + F.lit(base)).cast("bigint").alias(key), natural), dim, batch_id)
-        keys = {dim: spark.read.parquet(self.path(dim)).where(F.col("batch_id") <= batch_id) for dim in DIMENSIONS}
-        self._write(_keyed(fresh, keys, 2 * batch_id), "fact", batch_id)
-        self._write(_keyed(versions, keys, 2 * batch_id + 1), "fact_imputed", batch_id)
+                self.write(numbered.select((F.col("_n") + F.lit(base)).cast("bigint").alias(key), natural), dim, batch_id)
+        keys = {dim: self.read(spark, dim, batch_id + 1) for dim in DIMENSIONS}
+        self.write(_keyed(fresh, keys, 2 * batch_id), "fact", batch_id)
+        self.write(_keyed(versions, keys, 2 * batch_id + 1), "fact_imputed", batch_id)
 
 
 def _keyed(lines: DataFrame, keys: dict[str, DataFrame], write: int) -> DataFrame:
@@ -124,8 +131,7 @@ def star_tables(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
     )
     facts = proc.committed(spark, "fact").drop("batch_id")
     imputed = proc.committed(spark, "fact_imputed")
-    latest = imputed.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
-    current = imputed.join(latest, ["product_id", "batch_id"]).where(F.col("unit_price") > 0).drop("batch_id")
+    current = latest_versions(imputed).where(F.col("unit_price") > 0).drop("batch_id")
     dims["fact_sales"] = facts.unionByName(current).drop("product_id")
     return dims
 
