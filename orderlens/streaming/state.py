@@ -9,8 +9,8 @@ superseded versions fall out.
 
 A merge happens before a batch starts, and takes earlier batches only; the stream
 has recorded these as done and never repeats them. Merged partitions stay where they
-are, since readers may still be on them. Those older than the longest reader can be
-left to the retention rule of the storage.
+are, since readers may still be on them. Only what a longer run covers may be removed
+later: a rule that goes by age alone would also take runs that are still needed.
 """
 
 from __future__ import annotations
