@@ -31,3 +31,10 @@ def test_only_lines_with_repeats_are_compared(spark, monkeypatch):
     assert part_by_repeats(lines)[1].count() > 8
     assert_same_rows(rows_of(cleaning.clean_sales(lines)), expected)
     assert sorted(r.reason for r in rejected_lines(lines).collect()) == ["invalid_date"] + ["repeat"] * 4
+
+
+def test_staged_lines_lie_in_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_FILE", 10)
+    assert cleaning.clean_sales(made_up_lines(spark).coalesce(1), str(tmp_path / "staged")).count() == 40
+    sizes = spark.read.parquet(str(tmp_path / "staged")).groupBy("_metadata.file_path").count().collect()
+    assert max(row["count"] for row in sizes) <= 10
