@@ -6,7 +6,7 @@ import datetime as dt
 
 from compare import assert_same_rows, rows_of
 from orderlens.operators import cleaning
-from orderlens.operators.cleaning import part_by_repeats
+from orderlens.operators.cleaning import keyed_clean_lines, line_key, part_by_repeats
 from orderlens.operators.late_and_rejected import rejected_lines
 from orderlens.streaming.feed import FEED_SCHEMA
 
@@ -33,6 +33,13 @@ def test_only_lines_with_repeats_are_compared(spark, monkeypatch):
     assert sorted(r.reason for r in rejected_lines(lines).collect()) == ["invalid_date"] + ["repeat"] * 4
 
 
+def test_first_seen_lines_are_cleaned_without_a_shuffle(spark):
+    keyed = line_key(made_up_lines(spark))
+    assert keyed.selectExpr("max(length(_line_key))").first()[0] == 16
+    plan = keyed_clean_lines(keyed)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_staged_lines_lie_in_small_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cleaning, "LINES_PER_FILE", 10)
     assert cleaning.clean_sales(made_up_lines(spark).coalesce(1), str(tmp_path / "staged")).count() == 40
