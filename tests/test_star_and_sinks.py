@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, rows_of
 from orderlens.operators.cleaning import CLEAN_COLUMNS, CLEAN_DDL, clean_sales
 from orderlens.operators.saved_reports import SAVED_REPORTS
+from orderlens.operators.star import fact_sales
 from orderlens.operators.warehouse import build_star, flatten_star, read_star, require_clean_star, write_star
 from orderlens.plans.warehouse_jobs import REGION_YEAR_SQL, run_sql
 from orderlens.sources import read_raw_feed
@@ -38,6 +39,21 @@ def test_fact_rows_equal_cleaned_rows(small):
     assert_same_rows(rows_of(flatten_star(star).select(*cols)), rows_of(expected))
 
 
+def test_lines_stay_in_place_for_dimensions_too_large_to_broadcast_unasked(spark, small):
+    cleaned, star, _ = small
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        built = fact_sales(cleaned, star["dim_customer"], star["dim_product"], star["dim_region"])
+        for lines in (built, flatten_star(star)):
+            plan = lines._jdf.queryExecution().sparkPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert_same_rows(rows_of(built), rows_of(star["fact_sales"]))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_reports_join_only_their_dimensions(small):
     _, star, _ = small
     every = flatten_star(star)
