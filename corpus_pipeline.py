@@ -52,8 +52,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Drop documents that the quality rules reject, in one pass over the texts."""
     model = train_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     rows = docs.withColumn(ROW, F.monotonically_increasing_id())
-    judged = judge_quality(rows.select(F.struct("*").alias("doc_id"), "text"), model)
-    return judged.where("kept").select("doc_id.*")
+    others = F.struct(*(name for name in rows.columns if name != "text")).alias("doc_id")
+    judged = judge_quality(rows.select(others, "text"), model, keep_text=True)
+    return judged.where("kept").select("doc_id.*", "text").select(rows.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -75,20 +75,25 @@ def slices(texts: Iterable[str], chars: int = 1_000_000) -> Iterator[list[str]]:
         yield run
 
 
-def map_texts(docs: DataFrame, score: Callable[[Iterable[str]], dict[str, list]], schema: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, score: Callable[[Iterable[str]], dict[str, list]], schema: str, keep_text: bool = False
+) -> DataFrame:
     """Apply ``score`` to the texts of ``(doc_id, text)`` rows, one Arrow batch at a time.
 
     ``schema`` names the columns that ``score`` returns; the result has
     ``doc_id`` before them. Nothing is shuffled, and a lost task is simply
     run again. ``doc_id`` may have any type; as a struct it carries further columns.
+    With ``keep_text`` the text follows ``doc_id``; in that struct it would be sent
+    to Python a second time.
     """
-    returned = StructType([docs.schema["doc_id"], *StructType.fromDDL(schema)])
+    kept = ["doc_id", "text"] if keep_text else ["doc_id"]
+    returned = StructType([*(docs.schema[name] for name in kept), *StructType.fromDDL(schema)])
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             if batch.num_rows:
                 columns = score(text or "" for text in each_string(batch.column("text")))
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | columns)
+                yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in kept} | columns)
 
     return docs.select("doc_id", "text").mapInArrow(batches, returned)
 

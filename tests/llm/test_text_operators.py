@@ -284,6 +284,8 @@ def test_quality_statistics_and_verdict(spark):
     assert rows[240].n_words == 0 and rows[240].base_failed and rows[241].base_failed
     assert rows[242].n_repeat_words == 40 and rows[242].base_failed and rows[243].n_dup_lines == 1
     assert judge_quality(docs, None).where("p_good is null and kept").count() > 0
+    texts = {r.doc_id: r.text for r in judge_quality(docs, None, keep_text=True).collect()}
+    assert texts == {r.doc_id: r.text for r in docs.collect()}
 
 
 def test_preferences_share_their_prompt(spark):
