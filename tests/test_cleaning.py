@@ -8,6 +8,7 @@ import pytest
 
 from compare import assert_same_rows, rows_of
 from conftest import duck_for
+from orderlens.functions import strip_space, tidy_label, title_case
 from orderlens.operators.cleaning import CLEANED_SALES_SQL, clean_sales
 from orderlens.operators.quality import null_profile, quality_report
 from orderlens.sources.feed import BUSINESS_COLUMNS, read_raw_feed, require_columns
@@ -123,3 +124,10 @@ def test_clean_matches_sql(spark, request, folder):
     actual = rows_of(clean_sales(read_raw_feed(spark, f"{path}/raw_order_lines.parquet")))
     expected = duck_for(path).sql(CLEANED_SALES_SQL).fetchall()
     assert_same_rows(actual, [tuple(float(v) if isinstance(v, Decimal) else v for v in r) for r in expected])
+
+
+def test_tidy_labels_equal_the_full_rule(spark):
+    labels = ["North", "Home & Kitchen", "O'Neil 4k", "North ", "north-EAST", "A", "", "NorthEast", "Nord-Ost\n", "Éclair", "Ab  Cd"]
+    rows = spark.createDataFrame([(label,) for label in labels], "label string")
+    for row in rows.select("label", tidy_label("label").alias("a"), title_case(strip_space("label")).alias("b")).collect():
+        assert row.a == row.b, row.label
