@@ -19,6 +19,7 @@ from orderlens.sources.feed import read_raw_feed
 from orderlens.streaming.feed import (
     FEED_SCHEMA,
     ChangedDropFile,
+    FeedStreamProcessor,
     cleaned_view,
     daily_view,
     quality_view,
@@ -150,3 +151,21 @@ def test_changed_drop_file_is_named_and_unfinished_batch_unseen(spark):
     _feed_file(spark, f"{drops}/a.parquet", [_line("A", "10"), _line("B", None), _line("E", "70")])
     with pytest.raises(ChangedDropFile, match="a.parquet"):
         run_feed_stream(spark, drops, state)
+
+
+def test_a_batch_is_not_held_in_memory(spark):
+    cache = spark._jsparkSession.sharedState().cacheManager()
+    held = []
+
+    class Watched(FeedStreamProcessor):
+        def write(self, rows, table, batch_id):
+            held.append(not cache.isEmpty())
+            super().write(rows, table, batch_id)
+
+    spark.catalog.clearCache()
+    source = tempfile.mkdtemp(prefix="src-")
+    _feed_file(spark, f"{source}/a.parquet", [_line("A", "10"), _line("B", None), _line("B", None)])
+    state = tempfile.mkdtemp(prefix="state-")
+    run_feed_stream(spark, source, state, processor=Watched(state, spark))
+    assert cleaned_view(spark, state).count() == 2
+    assert held and not any(held)
