@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.keys import dense_number
+from orderlens.operators.keys import dense_number, lookup
 from orderlens.operators.star import dim_date, product_attributes, star_integrity
 from orderlens.session import job_scratch
 from orderlens.streaming.feed import CLEAN, FeedStreamProcessor, cleaned_view, run_feed_stream
@@ -96,7 +96,9 @@ def _keyed(lines: DataFrame, keys: dict[str, DataFrame], write: int) -> DataFram
     c = keys["dim_customer"].select("customer_id", "customer_key")
     p = keys["dim_product"].select("product_id", "product_key")
     r = keys["dim_region"].select(F.col("region_name").alias("region"), "region_key")
-    joined = lines.join(c, "customer_id", "left").join(p, "product_id", "left").join(r, "region", "left")
+    joined = (
+        lines.join(lookup(c), "customer_id", "left").join(lookup(p), "product_id", "left").join(lookup(r), "region", "left")
+    )
     d = F.col("order_date")
     return joined.select(
         "product_id",
@@ -150,7 +152,9 @@ def star_as_lines(tables: dict[str, DataFrame]) -> DataFrame:
     c = tables["dim_customer"].select("customer_key", "customer_id")
     p = tables["dim_product"].select("product_key", "product_id")
     r = tables["dim_region"].select("region_key", "region_name")
-    joined = f.join(c, "customer_key", "left").join(p, "product_key", "left").join(r, "region_key", "left")
+    joined = (
+        f.join(lookup(c), "customer_key", "left").join(lookup(p), "product_key", "left").join(lookup(r), "region_key", "left")
+    )
     return joined.select(
         "order_id",
         F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("full_date"),
