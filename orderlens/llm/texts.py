@@ -75,10 +75,14 @@ def slices(texts: Iterable[str], chars: int = 1_000_000) -> Iterator[list[str]]:
         yield run
 
 
+#: Texts whose results a worker holds together. Spark's own batches may have five times as many.
+TEXTS_AT_ONCE = 2_000
+
+
 def map_texts(
     docs: DataFrame, score: Callable[[Iterable[str]], dict[str, list]], schema: str, keep_text: bool = False
 ) -> DataFrame:
-    """Apply ``score`` to the texts of ``(doc_id, text)`` rows, one Arrow batch at a time.
+    """Apply ``score`` to the texts of ``(doc_id, text)`` rows, ``TEXTS_AT_ONCE`` at a time.
 
     ``schema`` names the columns that ``score`` returns; the result has
     ``doc_id`` before them. Nothing is shuffled, and a lost task is simply
@@ -90,8 +94,9 @@ def map_texts(
     returned = StructType([*(docs.schema[name] for name in kept), *StructType.fromDDL(schema)])
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            if batch.num_rows:
+        for whole in source:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
                 columns = score(text or "" for text in each_string(batch.column("text")))
                 yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in kept} | columns)
 

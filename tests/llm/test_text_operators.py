@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import ROW, STAGES, drop_copies, drop_near_copies, keep_good_texts, mix
-from orderlens.llm import jaccard_join
+from orderlens.llm import jaccard_join, texts
 from orderlens.llm.exact_dedup import find_copies, grow_directory
 from orderlens.llm.jaccard_join import blocks_needed, candidate_pairs, screen_by_id, similar_components
 from orderlens.llm.jobs import mixed_document_words
@@ -314,3 +314,14 @@ def test_lists_apply_as_of_the_fetch(spark):
     found = judge_captures(spark.createDataFrame(pages, "page_id int, url string, fetched_at int"), entries)
     got = {r.page_id: r.matched_domain if r.blocked else None for r in found.collect()}
     assert got == {1: None, 2: "example.com", 3: "a.example.com", 4: None, 5: None, 6: None}
+
+
+def test_a_worker_holds_few_results_at_once(spark, monkeypatch):
+    monkeypatch.setattr(texts, "TEXTS_AT_ONCE", 2)
+    docs = spark.createDataFrame([(i, "made up") for i in range(5)], "doc_id bigint, text string").coalesce(1)
+
+    def score(given):
+        n = len(list(given))
+        return {"n": [n] * n}
+
+    assert sorted(tuple(row) for row in texts.map_texts(docs, score, "n bigint").collect()) == [(0, 2), (1, 2), (2, 2), (3, 2), (4, 1)]
