@@ -16,7 +16,9 @@ from orderlens.plans.tables import RAW_FEED, input_fingerprint, table_path
 from orderlens.session import work_dir
 from orderlens.storage import is_folder
 from orderlens.streaming.feed import (
+    CLEAN,
     FEED_SCHEMA,
+    RAW,
     SLICE_FILES,
     cleaned_view,
     daily_view,
@@ -61,26 +63,26 @@ def drops_by_arrival(spark: SparkSession, data_dir: str) -> tuple[str, str, int
     return f"{state}-drops", state, SLICE_FILES
 
 
-def process_feed(spark: SparkSession, data_dir: str) -> str:
-    """Process every arrived file of the feed in ``data_dir``; return the state folder."""
+def process_feed(spark: SparkSession, data_dir: str, stream: str) -> str:
+    """Process every arrived file of the feed in ``data_dir`` in one of its streams; return the state folder."""
     source, state, n_files = drops_by_arrival(spark, data_dir)
-    run_feed_stream(spark, source, state, max_files_per_trigger=n_files)
+    run_feed_stream(spark, source, state, max_files_per_trigger=n_files, streams=[stream])
     return state
 
 
 def streaming_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines kept current from the arriving feed."""
-    return cleaned_view(spark, process_feed(spark, data_dir))
+    return cleaned_view(spark, process_feed(spark, data_dir, CLEAN))
 
 
 def streaming_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units, revenue and average price kept current from the arriving feed."""
-    return daily_view(spark, process_feed(spark, data_dir))
+    return daily_view(spark, process_feed(spark, data_dir, CLEAN))
 
 
 def streaming_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts per arrival day of the feed."""
-    return quality_view(spark, process_feed(spark, data_dir))
+    return quality_view(spark, process_feed(spark, data_dir, RAW))
 
 
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from compare import assert_same_rows, rows_of
 from orderlens.operators.cleaning import clean_sales
 from orderlens.operators.quality import line_identity, quality_report
 from orderlens.operators.series import daily_demand
-from orderlens.plans.streaming_jobs import streaming_clean_sales
+from orderlens.plans.streaming_jobs import stream_state_dir, streaming_clean_sales, streaming_quality_counts
 from orderlens.sources.feed import read_raw_feed
+from orderlens.storage import exists
 from orderlens.streaming.feed import (
     FEED_SCHEMA,
     ChangedDropFile,
@@ -169,3 +170,15 @@ def test_a_batch_is_not_held_in_memory(spark):
     run_feed_stream(spark, source, state, processor=Watched(state, spark))
     assert cleaned_view(spark, state).count() == 2
     assert held and not any(held)
+
+
+def test_quality_counts_leave_the_stream_of_cleaned_lines_for_later(spark, tmp_path):
+    day = dt.datetime(2024, 3, 1)
+    row = ("O1", "2024-03-01", "C", "P", "n", "Apparel", "North", "2", "5", "0", "1")
+    drops = str(tmp_path / "raw_order_lines.parquet")
+    spark.createDataFrame([(*row, day, "a"), (*row, day + dt.timedelta(days=1), "b")], FEED_SCHEMA).write.parquet(drops)
+    counts = [(r.total_records, r.duplicate_records) for r in streaming_quality_counts(spark, str(tmp_path)).collect()]
+    assert counts == [(1, 0), (1, 1)]
+    state = stream_state_dir(spark, drops, None)
+    assert exists(spark, f"{state}/keys") and not exists(spark, f"{state}/lines")
+    assert streaming_clean_sales(spark, str(tmp_path)).count() == 1
