@@ -28,3 +28,16 @@ def test_lines_are_published_in_small_parts(spark, small_dir, monkeypatch):
     monkeypatch.setattr(tables, "clean_sales", lambda *args, **kw: used.append(spark.conf.get(ADVISORY)) or clean(*args, **kw))
     assert tables.publish_cleaned_sales(spark, small_dir).count() > 0
     assert used == [str(session.PART_BYTES)]
+
+
+def test_reports_group_in_small_parts_unless_the_session_chose_a_size(spark, small_dir):
+    before = spark.conf.get(ADVISORY, None)
+    try:
+        spark.conf.unset(ADVISORY)
+        tables.cleaned_sales(spark, small_dir)
+        assert spark.conf.get(ADVISORY) == str(session.PART_BYTES)
+        spark.conf.set(ADVISORY, "32m")
+        tables.cleaned_sales(spark, small_dir)
+        assert spark.conf.get(ADVISORY) == "32m"
+    finally:
+        spark.conf.unset(ADVISORY) if before is None else spark.conf.set(ADVISORY, before)
