@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from orderlens import session
-from orderlens.plans import tables
+from orderlens.plans import jobs, tables
 
 ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+INITIAL = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def test_short_rows_are_grouped_in_small_parts(spark, monkeypatch):
@@ -30,6 +31,14 @@ def test_lines_are_published_in_small_parts(spark, small_dir, monkeypatch):
     assert used == [str(session.PART_BYTES)]
 
 
+def test_restated_months_are_worked_out_in_small_parts(spark, small_dir, monkeypatch):
+    used = []
+    clean = jobs.late_and_rejected.clean_sales_with_arrival
+    monkeypatch.setattr(jobs.late_and_rejected, "clean_sales_with_arrival", lambda raw: used.append(spark.conf.get(INITIAL, None)) or clean(raw))
+    assert jobs.month_close_restatement(spark, small_dir).count() > 0
+    assert used != [None]
+
+
 def test_reports_group_in_small_parts_unless_the_session_chose_a_size(spark, small_dir):
     before = spark.conf.get(ADVISORY, None)
     try:
