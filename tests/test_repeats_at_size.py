@@ -8,6 +8,7 @@ from compare import assert_same_rows, rows_of
 from orderlens.operators import cleaning
 from orderlens.operators.cleaning import keyed_clean_lines, line_key, part_by_repeats
 from orderlens.operators.late_and_rejected import rejected_lines
+from orderlens.operators.quality import quality_report
 from orderlens.streaming.feed import FEED_SCHEMA
 
 
@@ -45,3 +46,12 @@ def test_staged_lines_lie_in_small_files(spark, tmp_path, monkeypatch):
     assert cleaning.clean_sales(made_up_lines(spark).coalesce(1), str(tmp_path / "staged")).count() == 40
     sizes = spark.read.parquet(str(tmp_path / "staged")).groupBy("_metadata.file_path").count().collect()
     assert max(row["count"] for row in sizes) <= 10
+
+
+def test_quality_profile_compares_only_lines_that_may_have_repeats(spark, monkeypatch):
+    parts = []
+    part = cleaning.part_by_repeats
+    monkeypatch.setattr(cleaning, "part_by_repeats", lambda raw: parts.append(part(raw)) or parts[0])
+    profile = quality_report(made_up_lines(spark)).first()
+    assert (profile.total_records, profile.duplicate_records, profile.invalid_dates) == (45, 4, 1)
+    assert parts[0][1].count() == 8
