@@ -117,7 +117,8 @@ def run_star_refresh(
 ) -> StarRefreshProcessor:
     """Merge every arrived drop file into the star under ``state_dir`` and stop; check its rules if ``audited``."""
     proc = StarRefreshProcessor(state_dir, spark, audited)
-    run_feed_stream(spark, source, state_dir, file_glob, max_files_per_trigger, processor=proc)
+    # The star is made of cleaned lines; counts of quality have a state folder of their own.
+    run_feed_stream(spark, source, state_dir, file_glob, max_files_per_trigger, processor=proc, streams=[CLEAN])
     return proc
 
 

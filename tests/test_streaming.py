@@ -102,6 +102,8 @@ def test_incremental_star_equals_full_rebuild(spark, odd_dir):
             if name.endswith(".parquet"):
                 os.symlink(f"{folder}/{name}", f"{src}/drop-{i:03d}.parquet")
     run_star_refresh(spark, src, state, max_files_per_trigger=2)
+    # no state is kept that the star doesn't read
+    assert not exists(spark, f"{state}/keys")
     inc = star_tables(spark, state)
 
     full = build_star(clean_sales(read_raw_feed(spark, os.path.join(odd_dir, "raw_order_lines.parquet"))))
